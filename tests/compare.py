@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -34,8 +35,15 @@ def _cell(value, digits: int):
         value = value.tolist()
     if isinstance(value, (list, tuple)):
         return tuple(_cell(v, digits) for v in value)
-    if isinstance(value, pd.Timestamp):
-        return value.to_pydatetime()
+    if isinstance(value, (pd.Timestamp, datetime.datetime)):
+        value = pd.Timestamp(value)
+        if value.tzinfo is not None:
+            value = value.tz_convert("UTC").tz_localize(None)
+        if value == value.normalize():
+            return value.date().isoformat()
+        return value.isoformat()
+    if isinstance(value, datetime.date):
+        return value.isoformat()
     if hasattr(value, "item"):
         return _cell(value.item(), digits)
     return value
