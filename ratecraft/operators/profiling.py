@@ -36,20 +36,14 @@ def _comparable(field: T.StructField) -> Column:
     return c
 
 
-def column_profile(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
-    """Per column: Spark type, non-NULL count, NULL percentage and distinct non-NULL count.
-
-    ``exact=False`` swaps the exact distinct count for a HyperLogLog++ estimate with relative
-    standard deviation ``rsd``, which needs no shuffle of values.
-    """
+def column_profile(df: DataFrame) -> DataFrame:
+    """Per column: Spark type, non-NULL count, NULL percentage and exact distinct non-NULL count."""
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = _comparable(f)
         aggs.append(F.count(c).alias(f"nn_{i}"))
-        aggs.append(
-            (F.count_distinct(c) if exact else F.approx_count_distinct(c, rsd)).alias(f"dc_{i}")
-        )
+        aggs.append(F.count_distinct(c).alias(f"dc_{i}"))
     row = df.agg(*aggs)
     structs = [
         F.struct(
@@ -64,6 +58,59 @@ def column_profile(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> Data
     return row.select(F.inline(F.array(*structs)))
 
 
+def _long_hashes(df: DataFrame) -> DataFrame:
+    """One narrow row per (row, column): the column's position and a 64-bit hash of its value.
+
+    NULL values keep a NULL hash. Hashing gives every column the same type, so a single
+    grouped aggregate serves all columns and each group carries one small buffer.
+    """
+    pairs = [
+        F.struct(F.lit(i).alias("pos"), F.when(_comparable(f).isNotNull(), F.xxhash64(_comparable(f))).alias("h"))
+        for i, f in enumerate(df.schema.fields)
+    ]
+    return df.select(F.inline(F.array(*pairs)))
+
+
+def approx_column_profile(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+    """Per column: non-NULL count and NULL percentage (exact) and an approximate distinct count.
+
+    Distinct counts come from HyperLogLog++ sketches (relative standard deviation ``rsd``),
+    one per column in a grouped aggregate, so only one small sketch per column and partition
+    crosses the shuffle. Columns whose estimate is below ``exact_below`` are then counted
+    exactly over their value hashes; those columns have few values, so the second pass
+    shuffles at most about ``exact_below`` keys per column and partition.
+    """
+    fields = df.schema.fields
+    long = _long_hashes(df)
+    sketch = {
+        r["pos"]: r
+        for r in long.groupBy("pos").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count("h").alias("non_null"),
+            F.approx_count_distinct("h", rsd).alias("estimate"),
+        ).collect()
+    }
+    small = sorted(pos for pos, r in sketch.items() if r["estimate"] < exact_below)
+    exact = {}
+    if small:
+        exact = {
+            r["pos"]: r["exact"]
+            for r in long.where(F.col("pos").isin(small) & F.col("h").isNotNull())
+            .groupBy("pos").agg(F.count_distinct("h").alias("exact")).collect()
+        }
+    rows = []
+    for i, f in enumerate(fields):
+        r = sketch.get(i)
+        total = r["rows"] if r else 0
+        non_null = r["non_null"] if r else 0
+        distinct = exact.get(i, 0) if i in small else (r["estimate"] if r else 0)
+        null_pct = 100.0 * (total - non_null) / total if total else None
+        rows.append((f.name, f.dataType.simpleString(), int(non_null), null_pct, int(distinct)))
+    return df.sparkSession.createDataFrame(
+        rows, "column_name string, data_type string, non_null bigint, null_pct double, approx_distinct bigint"
+    )
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """Per column: NULL count and percentage of rows (one aggregate, then unpivoted)."""
     names = df.columns

@@ -233,8 +233,8 @@ def column_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def column_profile_approx(spark: SparkSession, base: str) -> DataFrame:
     """Completeness and approximate distinct count of every catalog column."""
-    return prof.column_profile(_catalog(spark, base), exact=False).select(
-        "column_name", "non_null", "null_pct", F.col("distinct_count").alias("approx_distinct"))
+    return prof.approx_column_profile(_catalog(spark, base)).select(
+        "column_name", "non_null", "null_pct", "approx_distinct")
 
 
 # Quality -------------------------------------------------------------------------------
