@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.functions.distributions import normal_quantile
+from ratecraft.operators.joins import join_figures
 from ratecraft.operators.ordering import seeded_sample
 
 
@@ -42,7 +43,7 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 40) -> DataFram
         .when(F.col("v") >= edge(raw + F.lit(1)), raw + F.lit(1))
         .otherwise(raw)
     )
-    binned = rows.join(stats, "_k").select(
+    binned = join_figures(rows, stats, ["_k"], "inner", max_rows=1).select(
         F.when(F.col("hi") == F.col("lo"), F.lit(0))
         .otherwise(F.least(F.greatest(fixed, F.lit(0)), F.lit(bins - 1))).alias("bin")
     )
@@ -57,7 +58,8 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 40) -> DataFram
     )
 
 
-def density_curve(df: DataFrame, value: str, group: str, grid: int = 200, cut: float = 3.0) -> DataFrame:
+def density_curve(df: DataFrame, value: str, group: str, grid: int = 200, cut: float = 3.0,
+                  max_groups: int | None = None) -> DataFrame:
     """Gaussian kernel density per group on an evenly spaced grid, Scott's bandwidth ``s n^(-1/5)``.
 
     Groups with fewer than two values or no spread give no rows. Identical values are
@@ -73,7 +75,7 @@ def density_curve(df: DataFrame, value: str, group: str, grid: int = 200, cut: f
     stats = stats.withColumn("x0", F.col("lo") - F.lit(cut) * F.col("h")).withColumn(
         "step", ((F.col("hi") + F.lit(cut) * F.col("h")) - F.col("x0")) / F.lit(float(grid - 1)))
     values = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("cnt"))
-    pts = values.join(stats, group).select(
+    pts = join_figures(values, stats, [group], "inner", max_groups).select(
         group, value, "cnt", "n", "h", "x0", "step", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("k"))
     x = F.col("x0") + F.col("k") * F.col("step")
     z = (x - F.col(value)) / F.col("h")

@@ -14,7 +14,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ratecraft.operators.joins import join_figures
 from ratecraft.session import shuffle_partitions
 
 
@@ -27,43 +29,50 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
 _ALL = "_all"
 
 
-def _grouped(df: DataFrame, groups: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Give ungrouped input one constant group so every step is an equi-keyed plan."""
+def _grouped(df: DataFrame, groups: Sequence[str], max_groups: int | None = None
+             ) -> tuple[DataFrame, list[str], int | None]:
+    """Give ungrouped input one constant group so every step is an equi-keyed plan.
+
+    Returns the frame, the key columns and the known bound on the number of groups (one for
+    ungrouped input, else the caller's ``max_groups``).
+    """
     if groups:
-        return df, list(groups)
-    return df.withColumn(_ALL, F.lit(0)), [_ALL]
+        return df, list(groups), max_groups
+    return df.withColumn(_ALL, F.lit(0)), [_ALL], 1
 
 
-def bucketed(df: DataFrame, value: str, groups: Sequence[str], buckets: int | None = None) -> DataFrame:
+def bucketed(df: DataFrame, value: str, groups: Sequence[str], buckets: int | None = None,
+             max_groups: int | None = None) -> DataFrame:
     """Add ``bucket``: the index of the approximate-quantile range of ``value`` within its group.
 
     Equal values always share a bucket; NULL values get bucket -1. The edge table has one
-    row per group, so the join to it is planned as a broadcast when groups are few.
+    row per group; it is broadcast when ``max_groups`` bounds the groups.
     """
     b = _bucket_count(df, buckets)
     probs = F.array(*[F.lit(i / b) for i in range(1, b)]) if b > 1 else F.array().cast("array<double>")
     edges_agg = F.percentile_approx(F.col(value).cast("double"), probs, max(10_000, 10 * b)) if b > 1 else probs
     edges = df.groupBy(*groups).agg(edges_agg.alias("_edges"))
-    joined = df.join(edges, list(groups), "left")
+    joined = join_figures(df, edges, groups, "left", max_groups)
     v = F.col(value).cast("double")
     bucket = F.when(v.isNull(), F.lit(-1)).otherwise(F.size(F.filter("_edges", lambda e: e < v)))
     return joined.withColumn("bucket", bucket.cast("int")).drop("_edges")
 
 
-def value_ranks(df: DataFrame, value: str, groups: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
+def value_ranks(df: DataFrame, value: str, groups: Sequence[str] = (), buckets: int | None = None,
+                max_groups: int | None = None) -> DataFrame:
     """Distinct non-NULL values of ``value`` per group with their rank span.
 
     Returns ``groups..., value, cnt, start, n`` where ``start`` is the 1-based rank of the
     value's first copy among the group's ``n`` sorted values; copies occupy
     ``start .. start + cnt - 1``.
     """
-    df, groups = _grouped(df, groups)
+    df, groups, max_groups = _grouped(df, groups, max_groups)
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(*groups, value)
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    counts = bucketed(counts, value, groups, buckets)
+    counts = bucketed(counts, value, groups, buckets, max_groups)
     # Offsets of each bucket inside its group: a small table of groups x buckets.
     totals = counts.groupBy(*groups, "bucket").agg(F.sum("cnt").alias("bucket_cnt"))
     by_group = Window.partitionBy(*groups).orderBy("bucket")
@@ -83,7 +92,8 @@ def value_ranks(df: DataFrame, value: str, groups: Sequence[str] = (), buckets:
         "bucket",
         F.coalesce(F.sum("cnt").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
     )
-    return local.join(totals, [*groups, "bucket"]).select(
+    table_rows = None if max_groups is None else max_groups * (_bucket_count(df, buckets) + 1)
+    return join_figures(local, totals, [*groups, "bucket"], "inner", table_rows).select(
         *groups,
         value,
         "cnt",
@@ -93,10 +103,14 @@ def value_ranks(df: DataFrame, value: str, groups: Sequence[str] = (), buckets:
 
 
 def average_ranks(df: DataFrame, value: str, groups: Sequence[str] = (), out: str = "rank",
-                  buckets: int | None = None) -> DataFrame:
-    """Join each row to the mean rank of its value (ties share the mean of their ranks)."""
-    df, keys = _grouped(df, groups)
-    ranks = value_ranks(df, value, keys, buckets).select(
+                  buckets: int | None = None, max_groups: int | None = None) -> DataFrame:
+    """Join each row to the mean rank of its value (ties share the mean of their ranks).
+
+    The rank table has one row per distinct value, so it is joined by a shuffle join; a hot
+    value is one row on the rank side, and adaptive execution splits its partition.
+    """
+    df, keys, max_groups = _grouped(df, groups, max_groups)
+    ranks = value_ranks(df, value, keys, buckets, max_groups).select(
         *keys, value, (F.col("start") + (F.col("cnt") - F.lit(1)) / F.lit(2.0)).alias(out)
     )
     joined = df.join(ranks, [*keys, value], "left")
@@ -104,15 +118,15 @@ def average_ranks(df: DataFrame, value: str, groups: Sequence[str] = (), out: st
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (),
-                    buckets: int | None = None) -> DataFrame:
+                    buckets: int | None = None, max_groups: int | None = None) -> DataFrame:
     """Exact quantiles by linear interpolation at position ``(n - 1) p`` of the sorted values.
 
     Returns one row per group with ``n`` and one column ``q<i>`` per probability, plus
     ``min`` and ``max``. Only the values at the needed positions are pulled out of the
     ranked table, through an equi-join on the group and a range filter.
     """
-    df, keys = _grouped(df, groups)
-    ranked = value_ranks(df, value, keys, buckets)
+    df, keys, max_groups = _grouped(df, groups, max_groups)
+    ranked = value_ranks(df, value, keys, buckets, max_groups)
     v = F.col(value).cast("double")
     last = F.col("start") + F.col("cnt") - F.lit(1)
     aggs = [F.first("n").alias("n"), F.min(v).alias("min"), F.max(v).alias("max")]
@@ -132,14 +146,15 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: S
     return res.select(*cols, *out)
 
 
-def box_summary(df: DataFrame, value: str, groups: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
+def box_summary(df: DataFrame, value: str, groups: Sequence[str] = (), buckets: int | None = None,
+                max_groups: int | None = None) -> DataFrame:
     """Box-plot figures per group: n, quartiles, whiskers within 1.5 IQR, outlier count.
 
     Quartiles interpolate at ``(n - 1) p``; the whiskers are the most extreme values still
     inside the fences; outliers are values beyond the whiskers (copies counted).
     """
-    df, keys = _grouped(df, groups)
-    q = exact_quantiles(df, value, (0.25, 0.5, 0.75), keys, buckets).select(
+    df, keys, max_groups = _grouped(df, groups, max_groups)
+    q = exact_quantiles(df, value, (0.25, 0.5, 0.75), keys, buckets, max_groups).select(
         *keys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
     )
     fences = q.select(
@@ -149,7 +164,7 @@ def box_summary(df: DataFrame, value: str, groups: Sequence[str] = (), buckets:
     )
     v = F.col(value).cast("double")
     values = df.where(F.col(value).isNotNull())
-    joined = values.join(fences, keys, "inner")
+    joined = join_figures(values, fences, keys, "inner", max_groups)
     res = joined.groupBy(*keys).agg(
         F.first("n").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
         F.first("q3").alias("q3"),
@@ -161,34 +176,59 @@ def box_summary(df: DataFrame, value: str, groups: Sequence[str] = (), buckets:
                       "whisker_low", "whisker_high", F.col("outliers").cast("bigint").alias("outliers"))
 
 
-def ranked_rows(df: DataFrame, primary: str, descending: bool, order: Sequence[Column],
-                buckets: int | None = None) -> DataFrame:
+def _ascending_key(df: DataFrame, order: Sequence[tuple[str, bool]]) -> Column:
+    """A struct whose ascending order is ``order`` (NULLs last); descending keys must be numeric."""
+    parts = []
+    for i, (name, descending) in enumerate(order):
+        c = F.col(name)
+        if descending and not isinstance(df.schema[name].dataType, T.NumericType):
+            raise TypeError(f"descending rank key {name!r} must be numeric")
+        parts.append(c.isNull().alias(f"n{i}"))
+        parts.append((-c if descending else c).alias(f"v{i}"))
+    return F.struct(*parts)
+
+
+def ranked_rows(df: DataFrame, order: Sequence[tuple[str, bool]], buckets: int | None = None,
+                sample_per_bucket: int = 20, seed: int = 17) -> DataFrame:
     """Add ``rank``: the 1-based global position of each row in ``order``.
 
-    ``order`` must start with ``primary`` (NULLs last). Rows are cut into range buckets of
-    ``primary``; each bucket is numbered by its own window and shifted by the sizes of the
-    buckets before it.
+    ``order`` lists ``(column, descending)`` pairs, NULLs last, and should be a total order
+    up to identical rows. Bucket boundaries are whole sort-key tuples picked from a sample
+    of about ``sample_per_bucket`` rows per bucket (collected once, so the boundaries are
+    constants of the plan). Because the boundaries include the tie-breaking columns, a hot
+    leading value is spread over several buckets. Each bucket is numbered by its own window
+    and shifted by the sizes of the buckets before it (a broadcast table of one row per
+    bucket).
     """
-    b = bucketed(df.withColumn(_ALL, F.lit(0)), primary, [_ALL], buckets).drop(_ALL)
     nb = _bucket_count(df, buckets)
-    # Position of the bucket in the requested direction; NULLs (bucket -1) always last.
-    key = F.when(F.col("bucket") < F.lit(0), F.lit(nb + 1)).otherwise(
-        F.lit(nb) - F.col("bucket") if descending else F.col("bucket")
+    key = _ascending_key(df, order)
+    total = df.count()
+    fraction = min(1.0, sample_per_bucket * nb / max(total, 1))
+    sample = sorted(
+        (tuple(r[0]) for r in df.select(key.alias("k")).sample(fraction=fraction, seed=seed).collect()),
+        key=lambda t: tuple((v is None, v) for v in t),
     )
-    b = b.withColumn("_bkey", key.cast("int"))
-    sizes = b.groupBy("_bkey").agg(F.count(F.lit(1)).alias("_size"))
+    step = max(1, len(sample) // nb)
+    bounds = [sample[i] for i in range(step, len(sample), step)][: nb - 1]
+    key_type = df.select(key.alias("k")).schema["k"].dataType
+    literal = F.array(*[F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
+                                   for v, f in zip(b, key_type.fields)]) for b in bounds])
+    bucket = F.size(F.filter(literal, lambda e: e <= key)) if bounds else F.lit(0)
+    b = df.withColumn("_bucket", bucket.cast("int"))
+    sizes = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
-        "_bkey",
+        "_bucket",
         F.coalesce(
-            F.sum("_size").over(Window.partitionBy(F.lit(0)).orderBy("_bkey").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_offset"),
     )
-    local = b.withColumn("_local", F.row_number().over(Window.partitionBy("_bkey").orderBy(*order)))
+    sort_cols = [(F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_last()) for c, d in order]
+    local = b.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*sort_cols)))
     return (
-        local.join(offsets, "_bkey")
+        join_figures(local, offsets, ["_bucket"], "inner", max_rows=nb)
         .withColumn("rank", (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_bkey", "_offset", "_local", "bucket")
+        .drop("_bucket", "_offset", "_local")
     )
 
 

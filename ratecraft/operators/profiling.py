@@ -158,7 +158,7 @@ def describe(df: DataFrame, columns: Sequence[str], buckets: int | None = None)
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
     )
-    q = exact_quantiles(long, "value", (0.25, 0.5, 0.75), ["column_name"], buckets)
+    q = exact_quantiles(long, "value", (0.25, 0.5, 0.75), ["column_name"], buckets, max_groups=len(columns))
     return moments.join(q, "column_name").select(
         "column_name", F.col("count").cast("bigint").alias("count"), "mean", "std",
         F.col("min").cast("double").alias("min"), F.col("q0").alias("p25"), F.col("q1").alias("p50"),

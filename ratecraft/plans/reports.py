@@ -134,10 +134,7 @@ def top_developers_by_count(spark: SparkSession, base: str, k: int = 5) -> DataF
 def ranked_catalog(spark: SparkSession, base: str) -> DataFrame:
     """The full catalog ranked by Wilson score (ties by id, then vote total)."""
     df = with_total_ratings(_catalog(spark, base)).select("appid", "name", "wilson_score", "total_ratings", "price")
-    ranked = order.ranked_rows(
-        df, "wilson_score", True,
-        [F.col("wilson_score").desc_nulls_last(), F.col("appid").asc(), F.col("total_ratings").desc()],
-    )
+    ranked = order.ranked_rows(df, [("wilson_score", True), ("appid", False), ("total_ratings", True)])
     return ranked.select("rank", "appid", "name", "wilson_score", "total_ratings", "price")
 
 
@@ -207,13 +204,13 @@ def curated_price_box(spark: SparkSession, base: str, cap: float = 200.0) -> Dat
 def box_summary_by_tier(spark: SparkSession, base: str) -> DataFrame:
     """Box figures of Wilson score per popularity tier."""
     df = _catalog(spark, base).select(_tier().alias("tier"), "wilson_score")
-    return order.box_summary(df, "wilson_score", ["tier"])
+    return order.box_summary(df, "wilson_score", ["tier"], max_groups=len(presets.POPULARITY_TIER_LABELS))
 
 
 def box_summary_by_free_flag(spark: SparkSession, base: str) -> DataFrame:
     """Box figures of Wilson score for free and paid items."""
     df = _catalog(spark, base).where(F.col("is_free").isin(0, 1)).select("is_free", "wilson_score")
-    return order.box_summary(df, "wilson_score", ["is_free"])
+    return order.box_summary(df, "wilson_score", ["is_free"], max_groups=2)
 
 
 def describe_numeric(spark: SparkSession, base: str) -> DataFrame:

@@ -190,3 +190,16 @@ def test_detail_stream_equals_batch(spark, sf001):
     streamed = detail_stream.stream_detail_job(spark, sf001).toPandas()
     batch = integration.ingest_detail_job(spark, sf001).toPandas()
     assert normalise(streamed, 9) == normalise(batch, 9)
+
+
+def test_ranking_with_a_hot_value(spark):
+    # Made-up rows: a third of them share one score, the rest are distinct; NULL scores rank last.
+    rows = [(i, 0.5 if i % 3 == 0 else i / 1000.0, i % 7) for i in range(3000)] + [(5000 + i, None, 1) for i in range(50)]
+    df = spark.createDataFrame(rows, "id bigint, score double, votes bigint")
+    ranked = ordering.ranked_rows(df, [("score", True), ("id", False)], buckets=16).toPandas()
+    expected = pd.DataFrame(rows, columns=["id", "score", "votes"]).sort_values(
+        ["score", "id"], ascending=[False, True], na_position="last").reset_index(drop=True)
+    expected["rank"] = range(1, len(expected) + 1)
+    got = ranked.sort_values("rank").reset_index(drop=True)
+    assert got["rank"].tolist() == list(range(1, len(rows) + 1))
+    assert got["id"].tolist() == expected["id"].tolist()
