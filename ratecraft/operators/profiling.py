@@ -166,6 +166,21 @@ def describe(df: DataFrame, columns: Sequence[str], buckets: int | None = None)
     )
 
 
+def describe_by(df: DataFrame, value: str, group: str, max_groups: int | None = None,
+                buckets: int | None = None) -> DataFrame:
+    """Count, mean, sample std, min, exact quartiles and max of ``value`` per non-NULL group."""
+    rows = df.where(F.col(value).isNotNull() & F.col(group).isNotNull()).select(
+        group, F.col(value).cast("double").alias("value"))
+    moments = rows.groupBy(group).agg(
+        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"))
+    q = exact_quantiles(rows, "value", (0.25, 0.5, 0.75), [group], buckets, max_groups=max_groups)
+    return moments.join(q, group).select(
+        group, F.col("count").cast("bigint").alias("count"), "mean", "std",
+        F.col("min").cast("double").alias("min"), F.col("q0").alias("p25"), F.col("q1").alias("p50"),
+        F.col("q2").alias("p75"), F.col("max").cast("double").alias("max"),
+    )
+
+
 def approx_quantiles(df: DataFrame, columns: Sequence[str],
                      probs: Sequence[float] = (0.1, 0.25, 0.5, 0.75, 0.9),
                      accuracy: int = 10_000) -> DataFrame:

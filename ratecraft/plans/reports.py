@@ -213,6 +213,19 @@ def box_summary_by_free_flag(spark: SparkSession, base: str) -> DataFrame:
     return order.box_summary(df, "wilson_score", ["is_free"], max_groups=2)
 
 
+def box_summary_by_band(spark: SparkSession, base: str) -> DataFrame:
+    """Box figures of Wilson score per price band."""
+    df = _catalog(spark, base).where(F.col("price_group").isNotNull()).select("price_group", "wilson_score")
+    return order.box_summary(df, "wilson_score", ["price_group"])
+
+
+def describe_score_free_paid(spark: SparkSession, base: str) -> DataFrame:
+    """Describe Wilson score of free and of paid items, side by side as the statistics page shows."""
+    df = _catalog(spark, base).where(F.col("is_free").isin(0, 1)).select(
+        F.when(F.col("is_free") == F.lit(1), F.lit("free")).otherwise(F.lit("paid")).alias("grp"), "wilson_score")
+    return prof.describe_by(df, "wilson_score", "grp", max_groups=2)
+
+
 def describe_numeric(spark: SparkSession, base: str) -> DataFrame:
     """Count, mean, std, extremes and exact quartiles of numeric catalog columns."""
     return prof.describe(_catalog(spark, base), presets.DESCRIBE_COLUMNS)
@@ -357,6 +370,16 @@ def price_histogram(spark: SparkSession, base: str, bins: int = 40) -> DataFrame
     return dist.equal_width_histogram(_catalog(spark, base), "price", bins)
 
 
+def score_histograms(spark: SparkSession, base: str, bins: int = 50) -> DataFrame:
+    """Equal-width histograms of the raw ratio and the Wilson score, each over its own range."""
+    df = _catalog(spark, base)
+    parts = [
+        dist.equal_width_histogram(df, metric, bins).select(F.lit(metric).alias("metric"), "*")
+        for metric in ("rating_ratio", "wilson_score")
+    ]
+    return parts[0].unionByName(parts[1])
+
+
 def density_curves(spark: SparkSession, base: str) -> DataFrame:
     """Kernel density of score per price band."""
     return dist.density_curve(_catalog(spark, base), "wilson_score", "price_group")

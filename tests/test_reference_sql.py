@@ -71,6 +71,9 @@ JOBS = {
     "test_summary": reports.test_summary,
     "drilldown_year_overview": reports.drilldown_year_overview,
     "tag_vif": reports.tag_vif,
+    "box_summary_by_band": reports.box_summary_by_band,
+    "describe_score_free_paid": reports.describe_score_free_paid,
+    "score_histograms": reports.score_histograms,
 }
 
 
