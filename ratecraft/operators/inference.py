@@ -313,38 +313,43 @@ def shape_statistics(df: DataFrame, variables: dict[str, Column]) -> DataFrame:
 # Collinearity ----------------------------------------------------------------------------
 
 
-def gram_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One-row table of the uncentred cross products ``sum(x_i * x_j)`` for i <= j."""
-    aggs = []
-    for i, a in enumerate(columns):
-        for j in range(i + 1):
-            aggs.append(F.sum(quoted(a).cast("double") * quoted(columns[j]).cast("double")).alias(f"g_{i}_{j}"))
-    return df.agg(*aggs)
+def gram_entries(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Uncentred cross products ``sum(x_i * x_j)`` for ``j <= i`` as ``(i, j, g)`` rows.
+
+    Rows are counted per distinct value vector first (a map-side combined aggregate), and
+    only the distinct vectors are expanded into their ``k (k + 1) / 2`` products.
+    """
+    vec = F.array(*[quoted(c).cast("double") for c in columns])
+    vectors = df.select(vec.alias("_v")).groupBy("_v").agg(F.count(F.lit(1)).alias("_rows"))
+    cells = vectors.select(
+        "_rows", "_v", F.posexplode("_v").alias("i", "vi")
+    ).select(
+        "i", "_rows", "vi", F.posexplode(F.slice("_v", 1, F.col("i") + F.lit(1))).alias("j", "vj")
+    )
+    return cells.groupBy("i", "j").agg(F.sum(F.col("vi") * F.col("vj") * F.col("_rows")).alias("g"))
 
 
 def _vif_from_gram(k: int, tags: list[str], rel_tol: float = 1e-9):
     def run(batches):
         for pdf in batches:
-            for _, row in pdf.iterrows():
-                g = np.zeros((k, k))
-                for i in range(k):
-                    for j in range(i + 1):
-                        v = row[f"g_{i}_{j}"]
-                        v = 0.0 if v is None or pd.isna(v) else float(v)
-                        g[i, j] = g[j, i] = v
-                out = []
-                for i in range(k):
-                    gii = g[i, i]
-                    if gii <= 0.0:
-                        out.append((tags[i], None))
-                        continue
-                    others = [j for j in range(k) if j != i]
-                    a = g[np.ix_(others, others)]
-                    c = g[others, i]
-                    coef = np.linalg.lstsq(a, c, rcond=None)[0]
-                    rss = gii - float(c @ coef)
-                    out.append((tags[i], float("inf") if rss <= rel_tol * gii else gii / rss))
-                yield pd.DataFrame(out, columns=["tag", "vif"])
+            g = np.zeros((k, k))
+            for cells in pdf["cells"]:
+                for cell in cells:
+                    v = 0.0 if cell["g"] is None or pd.isna(cell["g"]) else float(cell["g"])
+                    g[cell["i"], cell["j"]] = g[cell["j"], cell["i"]] = v
+            out = []
+            for i in range(k):
+                gii = g[i, i]
+                if gii <= 0.0:
+                    out.append((tags[i], None))
+                    continue
+                others = [j for j in range(k) if j != i]
+                a = g[np.ix_(others, others)]
+                c = g[others, i]
+                coef = np.linalg.lstsq(a, c, rcond=None)[0]
+                rss = gii - float(c @ coef)
+                out.append((tags[i], float("inf") if rss <= rel_tol * gii else gii / rss))
+            yield pd.DataFrame(out, columns=["tag", "vif"])
     return run
 
 
@@ -352,17 +357,17 @@ def variance_inflation(df: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Variance inflation factor of each tag indicator on the others, without an intercept.
 
     ``R2_i`` is uncentred; VIF is +Infinity for an exact linear combination and NULL for an
-    all-zero indicator. Spark builds the k x k Gram matrix in one aggregate; only that
-    matrix (bounded by the number of tags) is solved, in one small Python task.
+    all-zero indicator. Spark builds the k x k Gram matrix; only that matrix (bounded by the
+    number of tags) is gathered into one row and solved in one small Python task.
     """
     cols = indicator_columns(df)
     tags = [tag_name(c) for c in cols]
     complete = df
     for c in cols:
         complete = complete.where(quoted(c).isNotNull())
-    gram = gram_matrix(complete, cols)
+    gram = gram_entries(complete, cols).agg(F.collect_list(F.struct("i", "j", "g")).alias("cells"))
     vifs = gram.mapInPandas(_vif_from_gram(len(cols), tags), "tag string, vif double")
-    w = Window.partitionBy(F.lit(0)).orderBy(F.col("vif").desc_nulls_last(), F.col("tag").asc())
+    w = Window.orderBy(F.col("vif").desc_nulls_last(), F.col("tag").asc())
     return vifs.select("tag", "vif", F.coalesce(F.col("vif") > F.lit(threshold), F.lit(False)).alias("flagged"),
                        F.row_number().over(w).cast("int").alias("rank"))
 

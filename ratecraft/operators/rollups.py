@@ -1,8 +1,9 @@
 """Catalog rollups: headline figures, counts, tag and developer rankings, co-occurrence.
 
-Tag statistics read the 0/1 indicator columns. Instead of exploding rows per tag, every
-tag's figures are computed as conditional aggregates in one pass (one partial-aggregate
-row per partition), and the single result row is unpivoted into one row per tag.
+Tag statistics read the 0/1 indicator columns. Rows are first grouped by the set of tags
+they carry, a hash aggregate that combines map-side, so a hot tag set is one partial row
+per partition. Only the distinct tag sets, few compared with the rows, are then expanded
+into tags or tag pairs and summed.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ratecraft import presets
 from ratecraft.functions.scoring import category_order
-from ratecraft.operators.catalog import indicator_columns, quoted, tag_name
+from ratecraft.operators.catalog import carried_tags, indicator_columns, quoted, tag_name
+from ratecraft.operators.joins import join_figures
 
 
 
@@ -65,6 +67,18 @@ def tag_counts(df: DataFrame) -> DataFrame:
     )
 
 
+def _tag_sets(df: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    """Per distinct carried-tag set: ``_rows`` and, per measure, ``_sum_<m>`` and ``_cnt_<m>``.
+
+    Sums and counts skip NULLs, so means and weighted means can be rebuilt exactly per tag.
+    """
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for name in measures:
+        aggs += [F.sum(name).alias(f"_sum_{name}"), F.count(name).alias(f"_cnt_{name}")]
+    projected = df.select(carried_tags(df).alias("_tags"), *[e.alias(n) for n, e in measures.items()])
+    return projected.groupBy("_tags").agg(*aggs)
+
+
 def tag_performance(df: DataFrame, min_support: int = 30, weight: Column | None = None) -> DataFrame:
     """Per tag with at least ``min_support`` member rows: count, mean and vote-weighted scores.
 
@@ -72,24 +86,21 @@ def tag_performance(df: DataFrame, min_support: int = 30, weight: Column | None
     ranked by weighted score descending, ties by tag.
     """
     weight = vote_total() if weight is None else weight
-    cols = indicator_columns(df)
-    tags = [tag_name(c) for c in cols]
-    aggs = []
-    for i, c in enumerate(cols):
-        member = quoted(c) == F.lit(1)
-        w = F.when(member, weight)
-        aggs += [
-            F.count_if(member).alias(f"games_{i}"),
-            F.avg(F.when(member, F.col("wilson_score"))).alias(f"avgw_{i}"),
-            F.try_divide(F.sum(w * F.col("wilson_score")), F.sum(w)).alias(f"ww_{i}"),
-            F.try_divide(F.sum(w * F.col("rating_ratio")), F.sum(w)).alias(f"wr_{i}"),
-            F.avg(F.when(member, F.col("price"))).alias(f"avgp_{i}"),
-        ]
-    long = _unpivot_row(
-        df.agg(*aggs), tags,
-        {"games": "games", "avg_wilson": "avgw", "weighted_wilson": "ww", "weighted_ratio": "wr", "avg_price": "avgp"},
+    sets = _tag_sets(df, {
+        "w": weight,
+        "ws": weight * F.col("wilson_score"),
+        "wr": weight * F.col("rating_ratio"),
+        "s": F.col("wilson_score"),
+        "p": F.col("price"),
+    })
+    per_tag = sets.select(F.explode("_tags").alias("tag"), "*").groupBy("tag").agg(
+        F.sum("_rows").alias("games"),
+        F.try_divide(F.sum("_sum_s"), F.sum("_cnt_s")).alias("avg_wilson"),
+        F.try_divide(F.sum("_sum_ws"), F.sum("_sum_w")).alias("weighted_wilson"),
+        F.try_divide(F.sum("_sum_wr"), F.sum("_sum_w")).alias("weighted_ratio"),
+        F.try_divide(F.sum("_sum_p"), F.sum("_cnt_p")).alias("avg_price"),
     )
-    kept = long.where(F.col("games") >= F.lit(min_support))
+    kept = per_tag.where(F.col("games") >= F.lit(min_support))
     return kept.select(
         "tag", F.col("games").cast("bigint").alias("games"), "avg_wilson", "weighted_wilson",
         "weighted_ratio", "avg_price",
@@ -161,20 +172,26 @@ def leaderboard_shares(df: DataFrame, key: str = "developer", min_support: int =
 def tag_cooccurrence(df: DataFrame) -> DataFrame:
     """Rows carrying both tags, for every pair ``tag_a >= tag_b`` (diagonal and zeros included).
 
-    One aggregate of pair counters; the k x k matrix is bounded by the number of tags.
+    Rows are counted per distinct tag set; each distinct set is expanded into its own tag
+    pairs, and the full pair grid (bounded by the vocabulary) supplies the zero cells.
     """
-    cols = indicator_columns(df)
-    tagged = sorted((tag_name(c), c) for c in cols)
-    pairs = [(a, b) for ia, a in enumerate(tagged) for b in tagged[: ia + 1]]
-    aggs = [
-        F.count_if((quoted(a[1]) == F.lit(1)) & (quoted(b[1]) == F.lit(1))).alias(f"items_{i}")
-        for i, (a, b) in enumerate(pairs)
-    ]
-    structs = [
-        F.struct(F.lit(a[0]).alias("tag_a"), F.lit(b[0]).alias("tag_b"), F.col(f"items_{i}").cast("bigint").alias("items"))
-        for i, (a, b) in enumerate(pairs)
-    ]
-    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+    tags = sorted(tag_name(c) for c in indicator_columns(df))
+    sets = df.select(F.array_sort(carried_tags(df)).alias("_tags")).groupBy("_tags").agg(
+        F.count(F.lit(1)).alias("_rows"))
+    pairs = sets.select(
+        F.explode(F.flatten(F.transform(
+            "_tags", lambda a: F.transform(F.filter("_tags", lambda b: b <= a),
+                                           lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b")))
+        ))).alias("_pair"),
+        "_rows",
+    ).groupBy(F.col("_pair.tag_a").alias("tag_a"), F.col("_pair.tag_b").alias("tag_b")).agg(
+        F.sum("_rows").alias("items"))
+    grid_cells = [F.struct(F.lit(a).alias("tag_a"), F.lit(b).alias("tag_b"))
+                  for i, a in enumerate(tags) for b in tags[: i + 1]]
+    grid = df.sparkSession.range(1).select(F.inline(F.array(*grid_cells))) if grid_cells else \
+        df.sparkSession.createDataFrame([], "tag_a string, tag_b string")
+    return join_figures(grid, pairs, ["tag_a", "tag_b"], "left", max_rows=len(grid_cells)).select(
+        "tag_a", "tag_b", F.coalesce(F.col("items"), F.lit(0)).cast("bigint").alias("items"))
 
 
 def untagged_count(df: DataFrame) -> DataFrame:
