@@ -25,35 +25,36 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 40) -> DataFram
     """Counts in ``bins`` equal-width bins over [min, max]; the last bin also holds the max.
 
     Every bin is listed, empty ones with count 0. When all values are equal every value is
-    in bin 0 and all edges equal that value.
+    in bin 0 and all edges equal that value. The range is found first (one small job) and
+    enters the plan as constants, so the binning is one narrow scan and a tiny aggregate.
     """
     v = F.col(value).cast("double")
-    rows = df.select(v.alias("v")).where(F.col("v").isNotNull()).withColumn("_k", F.lit(0))
-    stats = rows.groupBy("_k").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    raw = F.floor((F.col("v") - F.col("lo")) / width).cast("int")
-    # Guard floating error at bin edges so that bin i is exactly [lo + i w, lo + (i + 1) w).
+    rows = df.select(v.alias("v")).where(F.col("v").isNotNull())
+    lo, hi = rows.agg(F.min("v"), F.max("v")).first()
+    spark = df.sparkSession
+    if lo is None:
+        return spark.createDataFrame([], "bin int, bin_lo double, bin_hi double, count bigint")
+    width = (hi - lo) / bins
+    lo_c, width_c = F.lit(float(lo)), F.lit(float(width))
+    raw = F.floor((F.col("v") - lo_c) / width_c).cast("int")
 
     def edge(i: Column) -> Column:
-        return F.col("lo") + i * width
+        return lo_c + i * width_c
 
+    # Guard floating error at bin edges so that bin i is exactly [lo + i w, lo + (i + 1) w).
     fixed = (
-        F.when(raw.isNull(), F.lit(0))
-        .when(F.col("v") < edge(raw), raw - F.lit(1))
+        F.when(F.col("v") < edge(raw), raw - F.lit(1))
         .when(F.col("v") >= edge(raw + F.lit(1)), raw + F.lit(1))
         .otherwise(raw)
     )
-    binned = join_figures(rows, stats, ["_k"], "inner", max_rows=1).select(
-        F.when(F.col("hi") == F.col("lo"), F.lit(0))
-        .otherwise(F.least(F.greatest(fixed, F.lit(0)), F.lit(bins - 1))).alias("bin")
-    )
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    grid = stats.select("lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    return grid.join(counts, "bin", "left").select(
-        F.col("bin").cast("int").alias("bin"),
-        (F.col("lo") + F.col("bin") * w).alias("bin_lo"),
-        F.when(F.col("bin") == F.lit(bins - 1), F.col("hi")).otherwise(F.col("lo") + (F.col("bin") + F.lit(1)) * w).alias("bin_hi"),
+    bin_of = F.lit(0) if hi == lo else F.least(F.greatest(fixed, F.lit(0)), F.lit(bins - 1))
+    counts = rows.select(bin_of.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    return join_figures(grid, counts, ["bin"], "left", max_rows=bins).select(
+        "bin",
+        (lo_c + F.col("bin") * width_c).alias("bin_lo"),
+        F.when(F.col("bin") == F.lit(bins - 1), F.lit(float(hi))).otherwise(
+            lo_c + (F.col("bin") + F.lit(1)) * width_c).alias("bin_hi"),
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
     )
 

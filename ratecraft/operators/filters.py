@@ -41,35 +41,48 @@ def tag_predicate(df: DataFrame, tags: tuple[str, ...], prefix: str = presets.TA
     cols = [known[t] for t in dict.fromkeys(tags) if t in known]
     if not cols:
         return None
-    pred = F.lit(False)
-    for c in cols:
-        pred = pred | F.coalesce(quoted(c) == F.lit(1), F.lit(False))
+    pred = quoted(cols[0]) == F.lit(1)
+    for c in cols[1:]:
+        pred = pred | (quoted(c) == F.lit(1))
     return pred
 
 
-def spec_predicate(df: DataFrame, spec: FilterSpec) -> Column:
-    """Compile a filter spec into one predicate (TRUE when nothing is selected)."""
-    pred = F.lit(True)
+def spec_conditions(df: DataFrame, spec: FilterSpec) -> list[Column]:
+    """The selections of ``spec`` as filter conditions (a NULL result drops the row).
+
+    Conditions are plain comparisons, so Spark pushes them into the Parquet scan.
+    """
+    conds = []
     if spec.years:
-        pred = pred & F.coalesce(F.col("year").isin(list(spec.years)), F.lit(False))
+        conds.append(F.col("year").isin(list(spec.years)))
     if spec.price_range is not None:
         lo, hi = spec.price_range
-        pred = pred & F.coalesce(F.col("price").between(float(lo), float(hi)), F.lit(False))
+        conds.append(F.col("price").between(float(lo), float(hi)))
     tags = tag_predicate(df, tuple(spec.tags)) if spec.tags else None
     if tags is not None:
-        pred = pred & tags
+        conds.append(tags)
     if spec.developer is not None and spec.developer != ALL:
-        pred = pred & F.coalesce(F.col("developer") == F.lit(spec.developer), F.lit(False))
+        conds.append(F.col("developer") == F.lit(spec.developer))
     if spec.is_free is not None:
-        pred = pred & F.coalesce(F.col("is_free") == F.lit(spec.is_free), F.lit(False))
+        conds.append(F.col("is_free") == F.lit(spec.is_free))
     if spec.owners_known is not None:
-        pred = pred & F.coalesce(F.col("owners_min_known") == F.lit(spec.owners_known), F.lit(False))
+        conds.append(F.col("owners_min_known") == F.lit(spec.owners_known))
+    return conds
+
+
+def spec_predicate(df: DataFrame, spec: FilterSpec) -> Column:
+    """One boolean per row: TRUE exactly when the row matches ``spec`` (never NULL)."""
+    pred = F.lit(True)
+    for cond in spec_conditions(df, spec):
+        pred = pred & F.coalesce(cond, F.lit(False))
     return pred
 
 
 def apply_filters(df: DataFrame, spec: FilterSpec) -> DataFrame:
     """Rows matching every selection of ``spec`` (repeats kept, order unchanged)."""
-    return df.where(spec_predicate(df, spec))
+    for cond in spec_conditions(df, spec):
+        df = df.where(cond)
+    return df
 
 
 def name_matches(col: Column, pattern: str) -> Column:
@@ -85,5 +98,5 @@ def search_names(df: DataFrame, pattern: str, developer: str | None = None, colu
     """Rows whose ``column`` matches ``pattern`` (empty pattern: every row), optionally one developer."""
     out = df if not pattern else df.where(name_matches(F.col(column), pattern))
     if developer is not None and developer != ALL:
-        out = out.where(F.coalesce(F.col("developer") == F.lit(developer), F.lit(False)))
+        out = out.where(F.col("developer") == F.lit(developer))
     return out
