@@ -60,27 +60,41 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 40) -> DataFram
 
 
 def density_curve(df: DataFrame, value: str, group: str, grid: int = 200, cut: float = 3.0,
-                  max_groups: int | None = None) -> DataFrame:
+                  max_groups: int | None = None, cells_per_bandwidth: int = 1000) -> DataFrame:
     """Gaussian kernel density per group on an evenly spaced grid, Scott's bandwidth ``s n^(-1/5)``.
 
-    Groups with fewer than two values or no spread give no rows. Identical values are
-    counted first, so the kernel sum runs over distinct values, and the (value, grid point)
-    products are summed per (group, point) with map-side combining.
+    Groups with fewer than two values or no spread give no rows. Values are first gathered
+    into cells of width ``h / cells_per_bandwidth`` keeping, per cell, the count and the first
+    two moments of the offsets ``d`` from the cell centre ``c``. The kernel sum over a cell
+    uses the second-order expansion
+    ``K((x - v)/h) = K(z) (1 + z d/h + (z^2 - 1) d^2 / (2 h^2))`` with ``z = (x - c)/h``,
+    whose error is of order ``(d/h)^3`` (below 1e-10 here). The (cell, grid point) work is
+    therefore bounded by the value range over the bandwidth, not by the number of rows,
+    and every aggregate combines map-side.
     """
-    rows = df.where(F.col(value).isNotNull() & F.col(group).isNotNull())
+    rows = df.where(F.col(value).isNotNull() & F.col(group).isNotNull()).select(
+        group, F.col(value).cast("double").alias("_v"))
     stats = rows.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp(value).alias("s"),
-        F.min(value).alias("lo"), F.max(value).alias("hi"),
+        F.count(F.lit(1)).alias("n"), F.stddev_samp("_v").alias("s"),
+        F.min("_v").alias("lo"), F.max("_v").alias("hi"),
     ).where((F.col("n") >= F.lit(2)) & (F.col("s") > F.lit(0.0)))
     stats = stats.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     stats = stats.withColumn("x0", F.col("lo") - F.lit(cut) * F.col("h")).withColumn(
-        "step", ((F.col("hi") + F.lit(cut) * F.col("h")) - F.col("x0")) / F.lit(float(grid - 1)))
-    values = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("cnt"))
-    pts = join_figures(values, stats, [group], "inner", max_groups).select(
-        group, value, "cnt", "n", "h", "x0", "step", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("k"))
+        "step", ((F.col("hi") + F.lit(cut) * F.col("h")) - F.col("x0")) / F.lit(float(grid - 1))
+    ).withColumn("cell", F.col("h") / F.lit(float(cells_per_bandwidth)))
+    with_cell = join_figures(rows, stats, [group], "inner", max_groups)
+    centre = F.floor((F.col("_v") - F.col("lo")) / F.col("cell")) * F.col("cell") + F.col("lo") + F.col("cell") / F.lit(2.0)
+    d = F.col("_v") - F.col("_c")
+    cells = with_cell.withColumn("_c", centre).groupBy(group, "_c").agg(
+        F.count(F.lit(1)).alias("cnt"), F.sum(d).alias("s1"), F.sum(d * d).alias("s2"),
+        F.first("n").alias("n"), F.first("h").alias("h"), F.first("x0").alias("x0"), F.first("step").alias("step"))
+    pts = cells.select(group, "_c", "cnt", "s1", "s2", "n", "h", "x0", "step",
+                       F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("k"))
     x = F.col("x0") + F.col("k") * F.col("step")
-    z = (x - F.col(value)) / F.col("h")
-    kern = F.col("cnt") * F.exp(-(z * z) / F.lit(2.0))
+    z = (x - F.col("_c")) / F.col("h")
+    h = F.col("h")
+    kern = F.exp(-(z * z) / F.lit(2.0)) * (
+        F.col("cnt") + z * F.col("s1") / h + (z * z - F.lit(1.0)) * F.col("s2") / (F.lit(2.0) * h * h))
     dens = pts.groupBy(group, "k").agg(
         F.sum(kern).alias("_s"), F.first("n").alias("n"), F.first("h").alias("h"),
         F.first("x0").alias("x0"), F.first("step").alias("step"))

@@ -203,3 +203,21 @@ def test_ranking_with_a_hot_value(spark):
     got = ranked.sort_values("rank").reset_index(drop=True)
     assert got["rank"].tolist() == list(range(1, len(rows) + 1))
     assert got["id"].tolist() == expected["id"].tolist()
+
+
+def test_density_cells_match_exact_kernel_sum(spark):
+    from ratecraft.operators.distributions import density_curve
+
+    # Made-up values: 20,000 normal draws in two groups, dense enough that many share a cell.
+    rng = np.random.default_rng(5)
+    values = np.concatenate([rng.normal(0.6, 0.1, 12000), rng.normal(0.3, 0.05, 8000)])
+    groups = ["a"] * 12000 + ["b"] * 8000
+    df = spark.createDataFrame(pd.DataFrame({"g": groups, "v": values}))
+    out = density_curve(df, "v", "g", cells_per_bandwidth=20).toPandas()
+    for g, part in out.groupby("g"):
+        v = values[np.array(groups) == g]
+        h = v.std(ddof=1) * len(v) ** -0.2
+        x = part.sort_values("k")["x"].to_numpy()
+        exact = np.exp(-((x[:, None] - v[None, :]) ** 2) / (2 * h * h)).sum(axis=1) / (len(v) * h * math.sqrt(2 * math.pi))
+        assert part["bandwidth"].iloc[0] == pytest.approx(h, rel=1e-9)
+        assert np.allclose(part.sort_values("k")["density"].to_numpy(), exact, rtol=1e-5, atol=1e-8)
