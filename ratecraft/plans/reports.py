@@ -21,7 +21,7 @@ from ratecraft.operators import ordering as order
 from ratecraft.operators import profiling as prof
 from ratecraft.operators import quality as qual
 from ratecraft.operators import rollups as roll
-from ratecraft.operators.catalog import with_total_ratings
+from ratecraft.operators.catalog import quoted, with_total_ratings
 from ratecraft.operators.filters import FilterSpec, apply_filters, search_names
 from ratecraft.session import read_table
 
@@ -164,9 +164,17 @@ def search_catalog_names(spark: SparkSession, base: str, pattern: str = r"drift|
 
 
 def missingness_report(spark: SparkSession, base: str) -> DataFrame:
-    """NULL counts of raw columns, most missing first."""
+    """NULL counts of raw columns, most missing first.
+
+    Repeated raw rows are exact copies sharing an id, so only the id and one NULL marker per
+    column travel through the de-duplicating shuffle, not the row's text.
+    """
     raw = read_table(spark, base, RAW)
-    return prof.missingness_report(prof.distinct_rows_by_key(raw, "appid", raw.columns))
+    markers = raw.select(
+        F.col("appid").alias("_id"),
+        *[F.when(quoted(c).isNotNull(), F.lit(1).cast("byte")).alias(c) for c in raw.columns],
+    )
+    return prof.missingness_report(markers.dropDuplicates(["_id"]).drop("_id"))
 
 
 def missingness_classes(spark: SparkSession, base: str) -> DataFrame:
