@@ -247,3 +247,8 @@ def seeded_sample(df: DataFrame, n: int, seed: int, key_cols: Sequence[str],
         return keyed.orderBy("_h", "_h2").limit(n).drop("_h", "_h2")
     w = Window.partitionBy(*groups).orderBy("_h", "_h2")
     return keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= F.lit(n)).drop("_h", "_h2", "_rn")
+
+
+def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] = ("appid",)) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order (a top-n, planned as a per-partition limit)."""
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by]).limit(n)

@@ -87,3 +87,35 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a headered CSV whose schema is not declared (text columns; types inferred)."""
     return spark.read.options(**_CSV_READ_OPTIONS).option("inferSchema", "true").csv(path)
+
+
+def read_curated_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load a curated catalog CSV as the dashboard does, with typed columns.
+
+    The file is read as text (every column a string), then coerced by name: ``genres`` from
+    a list literal in either quote style to ``ARRAY<STRING>``, ``release_date`` to ``DATE``,
+    counts and flags to ``BIGINT`` (whole numbers only; ``'12.0'`` is 12), prices and scores
+    to ``DOUBLE``, ``owners_min_known`` to ``BOOLEAN``. Junk becomes NULL, never an error;
+    columns that are absent are skipped and unknown columns are kept as text.
+    """
+    from ratecraft.functions.cleaning import parse_tag_list, to_integer, to_number
+
+    raw = spark.read.options(**_CSV_READ_OPTIONS).option("inferSchema", "false").csv(path)
+    integers = {"appid", "year", "is_free", "discount", "positive_ratings", "negative_ratings",
+                "owners_min", "owners_max", "owners_midpoint", "ccu"}
+    doubles = {"price", "rating_ratio", "wilson_score"}
+    cols = []
+    for name in raw.columns:
+        c = F.col(f"`{name}`")
+        if name == "genres":
+            c = parse_tag_list(c)
+        elif name == "release_date":
+            c = F.try_to_date(c)
+        elif name == "owners_min_known":
+            c = F.lower(F.trim(c)).try_cast("boolean")
+        elif name in integers or name.startswith("genre_"):
+            c = to_integer(c)
+        elif name in doubles:
+            c = to_number(c)
+        cols.append(c.alias(name))
+    return raw.select(*cols)

@@ -221,3 +221,29 @@ def test_density_cells_match_exact_kernel_sum(spark):
         exact = np.exp(-((x[:, None] - v[None, :]) ** 2) / (2 * h * h)).sum(axis=1) / (len(v) * h * math.sqrt(2 * math.pi))
         assert part["bandwidth"].iloc[0] == pytest.approx(h, rel=1e-9)
         assert np.allclose(part.sort_values("k")["density"].to_numpy(), exact, rtol=1e-5, atol=1e-8)
+
+
+def test_read_curated_csv_coerces_types(spark, tmp_path):
+    from ratecraft.sources.files import read_curated_csv
+
+    # Made-up curated rows in the source's CSV style: list literals, text flags, junk numbers.
+    text = (
+        "appid,name,release_date,year,price,is_free,owners_min_known,genres,genre_indie\n"
+        '1,"Alpha, ""the"" game",2024-03-01,2024,9.99,0,True,"[\'Indie\', ""Shoot \'em Up""]",1\n'
+        "2,Beta,not a date,12.0,abc,1,False,oops,\n"
+    )
+    path = tmp_path / "curated.csv"
+    path.write_text(text, encoding="utf-8")
+    rows = read_curated_csv(spark, str(path)).orderBy("appid").collect()
+    assert rows[0]["name"] == 'Alpha, "the" game'
+    assert str(rows[0]["release_date"]) == "2024-03-01"
+    assert rows[0]["genres"] == ["Indie", "Shoot 'em Up"]
+    assert rows[0]["owners_min_known"] is True and rows[0]["genre_indie"] == 1
+    assert rows[1]["release_date"] is None and rows[1]["year"] == 12 and rows[1]["price"] is None
+    assert rows[1]["genres"] == [] and rows[1]["genre_indie"] is None and rows[1]["owners_min_known"] is False
+
+
+def test_preview_orders_and_limits(spark, sf001):
+    df = catalog(spark, sf001)
+    got = [r["appid"] for r in ordering.preview(df, 5).collect()]
+    assert got == sorted(r["appid"] for r in df.select("appid").collect())[:5]
