@@ -17,6 +17,7 @@ from ratecraft import presets
 from ratecraft.functions.scoring import category_order
 from ratecraft.operators.catalog import carried_tags, indicator_columns, quoted, tag_name
 from ratecraft.operators.joins import join_figures
+from ratecraft.operators.ordering import ranked_rows
 
 
 
@@ -242,23 +243,20 @@ def column_ranges(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 def distinct_domains(df: DataFrame) -> DataFrame:
     """Sorted domains offered by filter widgets: years, developers and tags, with ordinals.
 
-    Each domain is de-duplicated by an aggregate first, so the ordering windows see one
-    row per distinct value, not per item.
+    Each domain is de-duplicated by an aggregate first. Years and tags are small domains
+    (a calendar span, a tag vocabulary) and are numbered by a window; developers form a long
+    tail that grows with the catalog, so they are numbered by the bucketed global ranking,
+    never in a single task. Text order is binary UTF-8 order, which equals code point order.
     """
-    years = df.where(F.col("year").isNotNull()).select(
+    years = df.where(F.col("year").isNotNull()).select("year").distinct().select(
         F.lit("year").alias("domain"), F.col("year").cast("string").alias("value"),
-        F.col("year").cast("double").alias("num"),
-    )
-    devs = df.where(F.col("developer").isNotNull()).select(
-        F.lit("developer").alias("domain"), F.col("developer").alias("value"), F.lit(None).cast("double").alias("num")
-    )
-    tags = df.select(F.explode("genres").alias("value")).where(F.col("value").isNotNull()).select(
-        F.lit("tag").alias("domain"), "value", F.lit(None).cast("double").alias("num")
-    )
-    values = years.unionByName(devs).unionByName(tags).distinct()
-    # Binary (UTF-8 byte) string order equals Unicode code point order.
-    w = Window.partitionBy("domain").orderBy(F.col("num").asc_nulls_last(), F.col("value").asc())
-    return values.select("domain", "value", F.row_number().over(w).cast("int").alias("ordinal"))
+        F.row_number().over(Window.orderBy("year")).cast("int").alias("ordinal"))
+    tags = df.select(F.explode("genres").alias("value")).where(F.col("value").isNotNull()).distinct().select(
+        F.lit("tag").alias("domain"), "value", F.row_number().over(Window.orderBy("value")).cast("int").alias("ordinal"))
+    devs = df.where(F.col("developer").isNotNull()).select(F.col("developer").alias("value")).distinct()
+    devs = ranked_rows(devs, [("value", False)]).select(
+        F.lit("developer").alias("domain"), "value", F.col("rank").cast("int").alias("ordinal"))
+    return years.unionByName(devs).unionByName(tags)
 
 
 def top_keys_by_count(df: DataFrame, key: Column, k: int = 5, out: str = "developer") -> DataFrame:
