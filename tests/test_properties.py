@@ -247,3 +247,30 @@ def test_preview_orders_and_limits(spark, sf001):
     df = catalog(spark, sf001)
     got = [r["appid"] for r in ordering.preview(df, 5).collect()]
     assert got == sorted(r["appid"] for r in df.select("appid").collect())[:5]
+
+
+def test_streams_survive_restart_with_late_data(spark, sf001, tmp_path):
+    pages = spark.read.parquet(os.path.join(sf001, "listing_pages.parquet"))
+    responses = spark.read.parquet(os.path.join(sf001, "detail_responses.parquet"))
+    cut_page = pages.approxQuantile("page", [0.5], 0.0)[0]
+    cut_time = responses.select(F.percentile_approx("fetched_at", 0.5)).first()[0]
+
+    def run_twice(first, second, start, read, name):
+        source, table, checkpoint = (str(tmp_path / f"{name}_{part}") for part in ("src", "table", "ckpt"))
+        first.write.mode("append").parquet(source)
+        start(spark, source, table, checkpoint).awaitTermination()
+        # The rest lands later, including rows that sort before what already arrived.
+        second.write.mode("append").parquet(source)
+        start(spark, source, table, checkpoint).awaitTermination()
+        # A third run over the same checkpoint finds nothing new and changes nothing.
+        start(spark, source, table, checkpoint).awaitTermination()
+        return read(spark, table).toPandas()
+
+    listing = run_twice(pages.where(F.col("page") >= cut_page), pages.where(F.col("page") < cut_page),
+                        listing_stream.start_listing_stream, listing_stream.read_listing_table, "listing")
+    assert normalise(listing, 9) == normalise(integration.ingest_listing_job(spark, sf001).toPandas(), 9)
+
+    details = run_twice(responses.where(F.col("fetched_at") >= F.lit(cut_time)),
+                        responses.where(F.col("fetched_at") < F.lit(cut_time)),
+                        detail_stream.start_detail_stream, detail_stream.read_detail_table, "detail")
+    assert normalise(details, 9) == normalise(integration.ingest_detail_job(spark, sf001).toPandas(), 9)
