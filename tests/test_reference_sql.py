@@ -74,6 +74,8 @@ JOBS = {
     "box_summary_by_band": reports.box_summary_by_band,
     "describe_score_free_paid": reports.describe_score_free_paid,
     "score_histograms": reports.score_histograms,
+    "variable_histograms": reports.variable_histograms,
+    "price_histogram_under_60": reports.price_histogram_under_60,
 }
 
 
