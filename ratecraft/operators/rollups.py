@@ -187,11 +187,12 @@ def tag_cooccurrence(df: DataFrame) -> DataFrame:
         "_rows",
     ).groupBy(F.col("_pair.tag_a").alias("tag_a"), F.col("_pair.tag_b").alias("tag_b")).agg(
         F.sum("_rows").alias("items"))
-    grid_cells = [F.struct(F.lit(a).alias("tag_a"), F.lit(b).alias("tag_b"))
-                  for i, a in enumerate(tags) for b in tags[: i + 1]]
-    grid = df.sparkSession.range(1).select(F.inline(F.array(*grid_cells))) if grid_cells else \
-        df.sparkSession.createDataFrame([], "tag_a string, tag_b string")
-    return join_figures(grid, pairs, ["tag_a", "tag_b"], "left", max_rows=len(grid_cells)).select(
+    spark = df.sparkSession
+    vocabulary = F.array(*[F.lit(t) for t in tags]) if tags else F.array().cast("array<string>")
+    grid = spark.createDataFrame([(t,) for t in tags], "tag_a string").select(
+        "tag_a", F.explode(F.filter(vocabulary, lambda b: b <= F.col("tag_a"))).alias("tag_b"))
+    cells = len(tags) * (len(tags) + 1) // 2
+    return join_figures(grid, pairs, ["tag_a", "tag_b"], "left", max_rows=cells).select(
         "tag_a", "tag_b", F.coalesce(F.col("items"), F.lit(0)).cast("bigint").alias("items"))
 
 
