@@ -9,6 +9,6 @@ s AS (
          sqrt(((n_paid - 1) * v_paid + (n_free - 1) * v_free) / (n_paid + n_free - 2)) AS pooled
   FROM g),
 d AS (SELECT *, CASE WHEN NOT valid OR pooled = 0 THEN 0 ELSE (m_paid - m_free) / pooled END AS d FROM s)
-SELECT d, CASE WHEN valid THEN pooled END AS pooled_std,
+SELECT d, pooled AS pooled_std,
        CASE WHEN NOT valid THEN 'N/A' WHEN abs(d) < 0.5 THEN 'SMALL' WHEN abs(d) < 0.8 THEN 'MEDIUM' ELSE 'LARGE' END AS label
 FROM d

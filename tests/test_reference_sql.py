@@ -93,3 +93,8 @@ def test_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     assert_same(JOBS[name](spark, odd_dir), QUERIES[name], odd_dir)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_matches_reference_sql_at_smallest_scale(spark, sf0001, name):
+    assert_same(JOBS[name](spark, sf0001), QUERIES[name], sf0001)
