@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratecraft.session import run_folder
 from ratecraft.sources.landed import DETAIL_COLUMNS, latest_valid_detail, parse_detail_responses
-from ratecraft.streaming.common import read_stream_source, start_merge_stream
+from ratecraft.streaming.common import read_merged, read_stream_source, start_merge_stream
 
 # Landed detail responses as they arrive.
 LANDED_DETAIL = T.StructType([
@@ -30,18 +30,24 @@ def reduce_detail_batch(batch: DataFrame) -> DataFrame:
     return latest_valid_detail(parse_detail_responses(batch))
 
 
+def _merge_details(rows: DataFrame) -> DataFrame:
+    """Latest ``fetched_at`` per id among already valid detail rows."""
+    return latest_valid_detail(rows.withColumn("valid", F.lit(True)))
+
+
 def start_detail_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True,
-                        file_glob: str | None = None) -> StreamingQuery:
+                        file_glob: str | None = None, compact_every: int = 20) -> StreamingQuery:
     """Stream landed detail responses from ``source`` into the details table at ``table``."""
     stream = read_stream_source(spark, source, LANDED_DETAIL, max_files_per_trigger, file_glob)
-    return start_merge_stream(stream, reduce_detail_batch, table, checkpoint, available_now)
+    return start_merge_stream(stream, reduce_detail_batch, table, checkpoint, available_now,
+                              reduce_table=_merge_details, columns=DETAIL_COLUMNS,
+                              compact_every=compact_every)
 
 
 def read_detail_table(spark: SparkSession, table: str) -> DataFrame:
-    """The details table: latest ``fetched_at`` wins across all merged batches."""
-    merged = spark.read.parquet(table).select(*DETAIL_COLUMNS)
-    return latest_valid_detail(merged.withColumn("valid", F.lit(True)))
+    """The details table: latest ``fetched_at`` wins across the snapshot and later batches."""
+    return _merge_details(read_merged(spark, table, DETAIL_COLUMNS))
 
 
 def stream_detail_job(spark: SparkSession, base: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratecraft.session import run_folder
 from ratecraft.sources.landed import LISTING_COLUMNS, first_record_per_app, listing_records
-from ratecraft.streaming.common import read_stream_source, start_merge_stream
+from ratecraft.streaming.common import read_merged, read_stream_source, start_merge_stream
 
 # Landed listing rows as they arrive.
 LANDED_LISTING = T.StructType([
@@ -25,15 +25,17 @@ def reduce_listing_batch(batch: DataFrame) -> DataFrame:
 
 def start_listing_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True,
-                         file_glob: str | None = None) -> StreamingQuery:
+                         file_glob: str | None = None, compact_every: int = 20) -> StreamingQuery:
     """Stream landed listing pages from ``source`` into the listing table at ``table``."""
     stream = read_stream_source(spark, source, LANDED_LISTING, max_files_per_trigger, file_glob)
-    return start_merge_stream(stream, reduce_listing_batch, table, checkpoint, available_now)
+    return start_merge_stream(stream, reduce_listing_batch, table, checkpoint, available_now,
+                              reduce_table=first_record_per_app, columns=LISTING_COLUMNS,
+                              compact_every=compact_every)
 
 
 def read_listing_table(spark: SparkSession, table: str) -> DataFrame:
-    """The listing table: smaller (page, pos) wins across all merged batches."""
-    return first_record_per_app(spark.read.parquet(table).select(*LISTING_COLUMNS))
+    """The listing table: smaller (page, pos) wins across the snapshot and later batches."""
+    return first_record_per_app(read_merged(spark, table, LISTING_COLUMNS))
 
 
 def stream_listing_job(spark: SparkSession, base: str) -> DataFrame:

@@ -257,13 +257,19 @@ def test_streams_survive_restart_with_late_data(spark, sf001, tmp_path):
 
     def run_twice(first, second, start, read, name):
         source, table, checkpoint = (str(tmp_path / f"{name}_{part}") for part in ("src", "table", "ckpt"))
-        first.write.mode("append").parquet(source)
-        start(spark, source, table, checkpoint).awaitTermination()
+
+        def run():
+            # One file per micro-batch and a snapshot every second batch, so compaction runs.
+            start(spark, source, table, checkpoint, max_files_per_trigger=1, compact_every=2).awaitTermination()
+
+        first.repartition(3).write.mode("append").parquet(source)
+        run()
         # The rest lands later, including rows that sort before what already arrived.
-        second.write.mode("append").parquet(source)
-        start(spark, source, table, checkpoint).awaitTermination()
+        second.repartition(3).write.mode("append").parquet(source)
+        run()
         # A third run over the same checkpoint finds nothing new and changes nothing.
-        start(spark, source, table, checkpoint).awaitTermination()
+        run()
+        assert os.path.isdir(os.path.join(table, "_snapshots"))
         return read(spark, table).toPandas()
 
     listing = run_twice(pages.where(F.col("page") >= cut_page), pages.where(F.col("page") < cut_page),
