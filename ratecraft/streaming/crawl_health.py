@@ -44,19 +44,24 @@ def _window_counts(parsed: DataFrame, window: str) -> DataFrame:
 
 def start_crawl_health_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                               lateness: str = LATENESS, window: str = WINDOW,
-                              processing_time: str = "1 minute") -> StreamingQuery:
-    """Stream window counts to Parquet at ``sink``; each window is appended once it is final."""
-    stream = read_stream_source(spark, source, LANDED_DETAIL)
+                              processing_time: str | None = "1 minute", max_files_per_trigger: int | None = None,
+                              file_glob: str | None = None) -> StreamingQuery:
+    """Stream window counts to Parquet at ``sink``; each window is appended once it is final.
+
+    ``processing_time=None`` processes what has landed and stops (an available-now run);
+    windows still within ``lateness`` of the newest response stay open for the next run.
+    """
+    stream = read_stream_source(spark, source, LANDED_DETAIL, max_files_per_trigger, file_glob)
     parsed = parse_detail_responses(stream).withWatermark("fetched_at", lateness)
-    return (
+    writer = (
         _window_counts(parsed, window)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=processing_time)
-        .start()
     )
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def crawl_health_job(spark: SparkSession, base: str) -> DataFrame:

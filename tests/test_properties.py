@@ -280,3 +280,29 @@ def test_streams_survive_restart_with_late_data(spark, sf001, tmp_path):
                         responses.where(F.col("fetched_at") < F.lit(cut_time)),
                         detail_stream.start_detail_stream, detail_stream.read_detail_table, "detail")
     assert normalise(details, 9) == normalise(integration.ingest_detail_job(spark, sf001).toPandas(), 9)
+
+
+def test_crawl_health_stream_emits_final_windows_once(spark, sf001, tmp_path):
+    from ratecraft.streaming import crawl_health
+
+    responses = spark.read.parquet(os.path.join(sf001, "detail_responses.parquet"))
+    source, sink, checkpoint = (str(tmp_path / p) for p in ("src", "sink", "ckpt"))
+    # Land the responses in stored (arrival) order, in six consecutive files.
+    ordered = responses.coalesce(1).withColumn("_arrival", F.monotonically_increasing_id())
+    bounds = ordered.approxQuantile("_arrival", [i / 6 for i in range(1, 6)], 0.0)
+    edges = [-1.0, *bounds, float("inf")]
+    for lo, hi in zip(edges, edges[1:]):
+        chunk = ordered.where((F.col("_arrival") > lo) & (F.col("_arrival") <= hi)).drop("_arrival")
+        chunk.coalesce(1).write.mode("append").parquet(source)
+    crawl_health.start_crawl_health_stream(spark, source, sink, checkpoint, processing_time=None,
+                                           max_files_per_trigger=1).awaitTermination()
+    emitted = spark.read.parquet(sink).toPandas()
+    final = crawl_health.crawl_health(responses).toPandas().set_index("window_start")
+    counts = ["responses", "valid", "throttled", "server_errors", "rejected"]
+    assert len(emitted) > 0 and emitted["window_start"].is_unique
+    for _, row in emitted.iterrows():
+        assert [row[c] for c in counts] == [final.loc[row["window_start"], c] for c in counts]
+    # Only windows within the allowed lateness of the newest response may still be open.
+    newest = pd.Timestamp(responses.agg(F.max("fetched_at")).first()[0])
+    still_open = set(final.index) - set(emitted["window_start"])
+    assert all(pd.Timestamp(w) + pd.Timedelta(hours=1) > newest - pd.Timedelta(hours=12) for w in still_open)
