@@ -401,7 +401,11 @@ def bootstrap_mean_interval(df: DataFrame, value: str = "wilson_score", group: s
     rows = df.where(F.col(value).isNotNull() & F.col(group).isNotNull()).select(group, value)
     exact = rows.groupBy(group).agg(F.count(F.lit(1)).cast("bigint").alias("n"), F.avg(value).alias("mean"))
     rep = rows.select(group, value, F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("_rep"))
-    rep = rep.withColumn("_w", _poisson_one(F.rand(seed) if seed is not None else F.rand()))
+    # Draw the uniform once per (row, replicate) and invert the CDF on that column: the draw
+    # must not be repeated inside the comparison chain, where each copy would advance its own
+    # generator and the weights would no longer be Poisson.
+    rep = rep.withColumn("_u", F.rand(seed) if seed is not None else F.rand())
+    rep = rep.withColumn("_w", _poisson_one(F.col("_u")))
     means = rep.where(F.col("_w") > F.lit(0)).groupBy(group, "_rep").agg(
         (F.sum(F.col("_w") * F.col(value)) / F.sum("_w")).alias("_m"))
     lo, hi = (1.0 - level) / 2.0, 1.0 - (1.0 - level) / 2.0

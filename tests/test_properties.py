@@ -306,3 +306,14 @@ def test_crawl_health_stream_emits_final_windows_once(spark, sf001, tmp_path):
     newest = pd.Timestamp(responses.agg(F.max("fetched_at")).first()[0])
     still_open = set(final.index) - set(emitted["window_start"])
     assert all(pd.Timestamp(w) + pd.Timedelta(hours=1) > newest - pd.Timedelta(hours=12) for w in still_open)
+
+
+def test_bootstrap_weights_are_poisson_one(spark):
+    from ratecraft.operators.inference import _poisson_one
+
+    draws = spark.range(200000).withColumn("_u", F.rand(11)).withColumn("w", _poisson_one(F.col("_u")))
+    row = draws.agg(F.avg("w").alias("m"), F.var_samp("w").alias("v"),
+                    F.avg((F.col("w") == 0).cast("double")).alias("p0")).first()
+    assert row["m"] == pytest.approx(1.0, abs=0.01)
+    assert row["v"] == pytest.approx(1.0, abs=0.02)
+    assert row["p0"] == pytest.approx(math.exp(-1.0), abs=0.005)
