@@ -317,3 +317,15 @@ def test_bootstrap_weights_are_poisson_one(spark):
     assert row["m"] == pytest.approx(1.0, abs=0.01)
     assert row["v"] == pytest.approx(1.0, abs=0.02)
     assert row["p0"] == pytest.approx(math.exp(-1.0), abs=0.005)
+
+
+def test_shapiro_wilk_matches_published_examples():
+    from ratecraft.operators.distributions import _shapiro_wilk
+
+    # Weights of eleven men, the worked example of Shapiro and Wilk (1965).
+    w, p = _shapiro_wilk(np.array([148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236], dtype=float))
+    assert w == pytest.approx(0.78881, abs=5e-5)
+    assert p == pytest.approx(0.006704, abs=5e-6)
+    w3, p3 = _shapiro_wilk(np.array([1.0, 2.0, 4.0]))
+    assert w3 == pytest.approx(27 / 28, abs=1e-9)
+    assert p3 == pytest.approx(0.6369, abs=1e-4)
