@@ -103,28 +103,26 @@ def curate_rows(typed: DataFrame,
 
 
 def gate_and_vocabulary(staged: DataFrame, ceiling: float = presets.PRICE_CEILING) -> list[str]:
-    """One aggregate: publishing-gate violations and the sorted tag vocabulary.
+    """The publishing gate, then the sorted tag vocabulary.
 
     Raises :class:`CurationGateError` when a kept price is negative or at least ``ceiling``,
-    or a ratio lies outside 0..1.
+    or a ratio lies outside 0..1, or the kept rows carry more than ``MAX_INDICATORS`` tags.
+    The gate is one aggregate of two flags; the vocabulary is de-duplicated by a distributed
+    aggregate and at most ``MAX_INDICATORS + 1`` tags ever reach the driver.
     """
-    row = staged.select(
-        F.explode_outer("tag_keys").alias("t"),
-        ((F.col("price") < F.lit(0.0)) | (F.col("price") >= F.lit(ceiling))).alias("bad_price"),
-        ((F.col("rating_ratio") < F.lit(0.0)) | (F.col("rating_ratio") > F.lit(1.0))).alias("bad_ratio"),
-    ).agg(
-        F.max(F.col("bad_price").cast("int")).alias("bad_price"),
-        F.max(F.col("bad_ratio").cast("int")).alias("bad_ratio"),
-        F.array_sort(F.collect_set("t")).alias("vocabulary"),
+    row = staged.agg(
+        F.max(((F.col("price") < F.lit(0.0)) | (F.col("price") >= F.lit(ceiling))).cast("int")).alias("bad_price"),
+        F.max(((F.col("rating_ratio") < F.lit(0.0)) | (F.col("rating_ratio") > F.lit(1.0))).cast("int")).alias("bad_ratio"),
     ).first()
     if row["bad_price"] or row["bad_ratio"]:
         raise CurationGateError(
             f"curation gate failed: price out of range={bool(row['bad_price'])}, "
             f"ratio out of range={bool(row['bad_ratio'])}"
         )
-    vocabulary = list(row["vocabulary"] or [])
+    tags = staged.select(F.explode("tag_keys").alias("t")).distinct()
+    vocabulary = sorted(r["t"] for r in tags.limit(MAX_INDICATORS + 1).collect())
     if len(vocabulary) > MAX_INDICATORS:
-        raise CurationGateError(f"tag vocabulary has {len(vocabulary)} tags; at most {MAX_INDICATORS} allowed")
+        raise CurationGateError(f"tag vocabulary has more than {MAX_INDICATORS} tags")
     return vocabulary
 
 
