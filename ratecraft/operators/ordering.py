@@ -194,8 +194,8 @@ def ranked_rows(df: DataFrame, order: Sequence[tuple[str, bool]], buckets: int |
 
     ``order`` lists ``(column, descending)`` pairs, NULLs last, and should be a total order
     up to identical rows. Bucket boundaries are whole sort-key tuples picked from a sample
-    of about ``sample_per_bucket`` rows per bucket (collected once, so the boundaries are
-    constants of the plan). Because the boundaries include the tie-breaking columns, a hot
+    of about ``sample_per_bucket`` rows per bucket (collected once, at most four times that
+    many, so the boundaries are constants of the plan). Because the boundaries include the tie-breaking columns, a hot
     leading value is spread over several buckets. Each bucket is numbered by its own window
     and shifted by the sizes of the buckets before it (a broadcast table of one row per
     bucket).
@@ -205,7 +205,8 @@ def ranked_rows(df: DataFrame, order: Sequence[tuple[str, bool]], buckets: int |
     total = df.count()
     fraction = min(1.0, sample_per_bucket * nb / max(total, 1))
     sample = sorted(
-        (tuple(r[0]) for r in df.select(key.alias("k")).sample(fraction=fraction, seed=seed).collect()),
+        (tuple(r[0]) for r in df.select(key.alias("k")).sample(fraction=fraction, seed=seed)
+         .limit(4 * sample_per_bucket * nb).collect()),
         key=lambda t: tuple((v is None, v) for v in t),
     )
     step = max(1, len(sample) // nb)
