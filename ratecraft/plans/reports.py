@@ -239,6 +239,16 @@ def describe_numeric(spark: SparkSession, base: str) -> DataFrame:
     return prof.describe(_catalog(spark, base), presets.DESCRIBE_COLUMNS)
 
 
+def describe_raw_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Describe the raw price and list price side by side, exposing prices left in cents.
+
+    Identical raw rows count once; the list price text is read as a number (junk excluded).
+    """
+    raw = _raw(spark, base, ["price", "initialprice"]).select(
+        F.col("price").cast("double").alias("price"), to_number("initialprice").alias("initialprice"))
+    return prof.describe(raw, ["price", "initialprice"])
+
+
 def approx_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate quartiles and deciles of numeric catalog columns."""
     return prof.approx_quantiles(_catalog(spark, base), presets.DESCRIBE_COLUMNS)

@@ -78,6 +78,7 @@ JOBS = {
     "score_histograms": reports.score_histograms,
     "variable_histograms": reports.variable_histograms,
     "price_histogram_under_60": reports.price_histogram_under_60,
+    "describe_raw_prices": reports.describe_raw_prices,
 }
 
 
