@@ -2,7 +2,7 @@
 
 Jobs that write intermediate or published tables put them under the folder the cluster
 names in ``spark.checkpoint.dir`` (or the context's checkpoint directory). The library
-never chooses a machine-local folder itself.
+never chooses a folder itself.
 """
 
 from __future__ import annotations
@@ -26,25 +26,17 @@ def shared_folder(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session, then the context's checkpoint
-    directory. When neither is set, a folder inside the session's warehouse directory
-    (the cluster's shared table store) is registered as the checkpoint directory and used.
+    directory. The library never picks a folder itself: with neither set it raises, because
+    a default location could be local to one machine.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    context = None
-    try:
-        context = spark.sparkContext
-    except Exception:  # Spark Connect sessions have no SparkContext
-        context = None
-    if not folder and context is not None:
-        folder = context.getCheckpointDir()
     if not folder:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError("No shared folder: set spark.checkpoint.dir to a location every executor can reach.")
-        folder = warehouse.rstrip("/") + "/_ratecraft_checkpoints"
-        if context is not None:
-            context.setCheckpointDir(folder)
-            folder = context.getCheckpointDir() or folder
+        try:
+            folder = spark.sparkContext.getCheckpointDir()
+        except Exception:  # Spark Connect sessions have no SparkContext
+            folder = None
+    if not folder:
+        raise RuntimeError("No shared folder: set spark.checkpoint.dir to a location every executor can reach.")
     return folder.rstrip("/")
 
 
