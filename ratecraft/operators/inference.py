@@ -19,7 +19,8 @@ from ratecraft import presets
 from ratecraft.functions.distributions import correlation_p, f_upper_p, t_quantile_two_sided, t_two_sided_p
 from ratecraft.functions.scoring import category_order, size_label
 from ratecraft.operators.catalog import indicator_columns, quoted, tag_name
-from ratecraft.operators.ordering import average_ranks
+from ratecraft.operators.joins import join_figures
+from ratecraft.operators.ordering import average_ranks, seeded_sample
 from ratecraft.operators.rollups import pearson_r
 
 
@@ -275,6 +276,26 @@ def linear_trends(df: DataFrame) -> DataFrame:
     return price.unionByName(owners)
 
 
+def trend_points(df: DataFrame, n: int = presets.SCATTER_SAMPLE, seed: int = presets.SAMPLE_SEED,
+                 key_cols: Sequence[str] = ("appid",)) -> DataFrame:
+    """Sampled scatter points with their fitted values on the whole-table trend lines.
+
+    For each fit of :func:`linear_trends`, at most ``n`` eligible rows are drawn with the
+    seeded sample and get ``fitted = intercept + slope * x``; the lines themselves use every
+    eligible row. The fits table has two rows and is broadcast.
+    """
+    price = df.select(*key_cols, F.lit("price").alias("fit"), F.col("price").cast("double").alias("x"),
+                      F.col("wilson_score").alias("y"))
+    owners = known_owner_rows(df).select(
+        *key_cols, F.lit("log_owners").alias("fit"), F.log10(F.col("owners_midpoint").cast("double")).alias("x"),
+        F.col("wilson_score").alias("y"))
+    points = price.unionByName(owners).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    sampled = seeded_sample(points, n, seed, list(key_cols), groups=["fit"])
+    lines = linear_trends(df).select("fit", "slope", "intercept")
+    return join_figures(sampled, lines, ["fit"], "inner", max_rows=2).select(
+        "fit", *key_cols, "x", "y", (F.col("intercept") + F.col("slope") * F.col("x")).alias("fitted"))
+
+
 def grouped_trend(df: DataFrame, x: str = "price", y: str = "wilson_score", group: str = "price_group",
                   min_total: int = 5) -> DataFrame:
     """One least-squares line per group; no rows at all when fewer than ``min_total`` rows qualify."""

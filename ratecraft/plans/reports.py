@@ -346,6 +346,11 @@ def linear_trends(spark: SparkSession, base: str) -> DataFrame:
     return inf.linear_trends(_catalog(spark, base))
 
 
+def linear_trend_points(spark: SparkSession, base: str) -> DataFrame:
+    """Sampled scatter points with fitted values on the price and log-owner trend lines."""
+    return inf.trend_points(_catalog(spark, base))
+
+
 def trend_by_price_band(spark: SparkSession, base: str) -> DataFrame:
     """One score-on-price trend line per price band."""
     return inf.grouped_trend(_catalog(spark, base))

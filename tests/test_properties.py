@@ -329,3 +329,15 @@ def test_shapiro_wilk_matches_published_examples():
     w3, p3 = _shapiro_wilk(np.array([1.0, 2.0, 4.0]))
     assert w3 == pytest.approx(27 / 28, abs=1e-9)
     assert p3 == pytest.approx(0.6369, abs=1e-4)
+
+
+def test_trend_points_lie_on_the_whole_table_lines(spark, sf001):
+    points = reports.linear_trend_points(spark, sf001).toPandas()
+    lines = reports.linear_trends(spark, sf001).toPandas().set_index("fit")
+    assert set(points["fit"]) == {"price", "log_owners"}
+    for fit, part in points.groupby("fit"):
+        assert len(part) == min(2000, lines.loc[fit, "n"])
+        expected = lines.loc[fit, "intercept"] + lines.loc[fit, "slope"] * part["x"]
+        assert np.allclose(part["fitted"], expected, atol=1e-12)
+    again = reports.linear_trend_points(spark, sf001).toPandas()
+    assert normalise(points, 9) == normalise(again, 9)
