@@ -67,9 +67,11 @@ def test_mean_ci_free_paid_levels(spark, sf001):
         assert np.all(np.diff(widths) > 0)
 
 
-def test_tag_vif_matches_least_squares(spark, sf001):
-    out = reports.tag_vif(spark, sf001).toPandas().set_index("tag")
-    df = catalog(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_tag_vif_matches_least_squares(spark, folder):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    out = reports.tag_vif(spark, base).toPandas().set_index("tag")
+    df = catalog(spark, base)
     pdf = df.select(*[c for c in df.columns if c.startswith("genre_")]).toPandas().dropna().astype(float)
     x = pdf.to_numpy()
     for i, col in enumerate(pdf.columns):
@@ -100,9 +102,11 @@ def test_seeded_sample_is_exact_and_layout_independent(spark, sf001):
     assert len(ordering.seeded_sample(df.limit(40), 500, 42, ["appid"]).collect()) == 40
 
 
-def test_approx_quantiles_rank_error(spark, sf001):
-    out = reports.approx_quantiles(spark, sf001).toPandas()
-    pdf = catalog(spark, sf001).toPandas()
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_quantiles_rank_error(spark, folder):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    out = reports.approx_quantiles(spark, base).toPandas()
+    pdf = catalog(spark, base).toPandas()
     for _, row in out.iterrows():
         vals = np.sort(pdf[row["column_name"]].dropna().to_numpy(dtype=float))
         n = len(vals)
@@ -113,9 +117,11 @@ def test_approx_quantiles_rank_error(spark, sf001):
         assert lo - 0.01 * n - 1 <= row["p"] * n <= hi + 0.01 * n + 1
 
 
-def test_approx_profile_within_five_percent(spark, sf001):
-    exact = reports.column_profile(spark, sf001).toPandas().set_index("column_name")
-    approx = reports.column_profile_approx(spark, sf001).toPandas().set_index("column_name")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_profile_within_five_percent(spark, folder):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    exact = reports.column_profile(spark, base).toPandas().set_index("column_name")
+    approx = reports.column_profile_approx(spark, base).toPandas().set_index("column_name")
     assert list(approx.index) == list(exact.index)
     for name, row in approx.iterrows():
         d = exact.loc[name, "distinct_count"]
@@ -126,8 +132,9 @@ def test_approx_profile_within_five_percent(spark, sf001):
             assert row["approx_distinct"] == d
 
 
-def test_fingerprint_laws(spark, sf001):
-    df = catalog(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fingerprint_laws(spark, folder):
+    df = catalog(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
     base = quality.table_fingerprint(df).first()
     shuffled = quality.table_fingerprint(df.repartition(5).orderBy(F.rand(1))).first()
     assert base == shuffled
