@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,7 +60,7 @@ def read_merged(spark: SparkSession, table_path: str, columns: tuple[str, ...],
         parts.append(spark.read.parquet(f"{table_path}/{SNAPSHOTS}/{base}").select(*columns))
     try:
         batches = spark.read.parquet(table_path)
-    except Exception:  # no batch folder yet
+    except AnalysisException:  # no batch folder written yet: nothing to infer a schema from
         batches = None
     if batches is not None:
         after = F.col("batch_id") > F.lit(base)
