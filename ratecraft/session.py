@@ -33,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         try:
             folder = spark.sparkContext.getCheckpointDir()
-        except Exception:  # Spark Connect sessions have no SparkContext
+        except NotImplementedError:  # Spark Connect sessions have no SparkContext
             folder = None
     if not folder:
         raise RuntimeError("No shared folder: set spark.checkpoint.dir to a location every executor can reach.")
