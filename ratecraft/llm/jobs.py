@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm import bpe, decontaminate, html_text, neighbours, quality, secret_scan, simhash, toxicity, url_filter
+from ratecraft.llm import bpe, decontaminate, html_text, neighbours, passages, quality, secret_scan, simhash, toxicity, url_filter
 from ratecraft.llm.labelled import held_out
 from ratecraft.session import read_table
 
@@ -79,3 +79,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def _judged(docs: DataFrame, score: Column, least: float) -> DataFrame:
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= least).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words and more that documents share with earlier ones."""
+    return passages.shared_passages(read_table(spark, folder, "documents"))
