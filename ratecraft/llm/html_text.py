@@ -273,7 +273,7 @@ def train(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> np.ndarray:
         return UNTRAINED
     x, y = x[np.lexsort(rows.T)], y[np.lexsort(rows.T)]
     weights = UNTRAINED.copy()
-    hold = len(x) / 20
+    hold = 2 * len(x)
     for _ in range(20):  # Newton steps, held near the untrained weights
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         bend = (x * (p * (1 - p))[:, None]).T @ x + hold * np.eye(4)

@@ -32,7 +32,7 @@ PASSAGE = 50  # least words of a passage
 WINDOW = (PASSAGE - SHINGLE + 1) // 2 - 1  # two separate windows fit into any passage
 SIMILARITY = 0.8
 GAP_COST = 0.01  # of a seed's worth, per word skipped in either text
-MARGIN = 2 * (WINDOW + SHINGLE)  # words looked at beyond a chain's ends
+MARGIN = 128  # words looked at beyond a chain's ends, where changes may have hidden the seeds
 STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 
 

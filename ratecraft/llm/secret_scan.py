@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.llm.common import fresh_name, text_or_empty
+from ratecraft.llm.common import LOWER, UPPER, fresh_name, text_or_empty
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
@@ -106,9 +106,9 @@ def evidence(token: Column) -> Column:
         serial = total(F.transform(pairs, lambda p: (p["a"] - middle) * (p["b"] - middle))) / spread / F.sqrt(n - 1)
         random = (uniform < REJECT_RANDOM) & (F.abs(runs) < REJECT_RANDOM) & (F.abs(serial) < REJECT_RANDOM)
 
-        classes = F.translate(F.array_join(f["letters"], ""), "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", "A" * 26 + "a" * 26 + "0" * 10 + "+" * 4)
-        kinds = F.split(classes, "")
-        changes = total(F.zip_with(F.slice(kinds, 1, F.size(kinds) - 1), F.slice(kinds, 2, F.size(kinds) - 1), lambda a, b: (a != b).cast("double")))
+        # Letter case and digits; separators are left out, as words are often joined by them.
+        kinds = F.split(F.translate(F.array_join(f["letters"], ""), f"{UPPER}{LOWER}0123456789+/_-", "A" * 26 + "a" * 26 + "0" * 10), "")
+        changes = total(F.zip_with(F.slice(kinds, 1, F.greatest(F.size(kinds) - 1, F.lit(0))), F.slice(kinds, 2, F.greatest(F.size(kinds) - 1, F.lit(0))), lambda a, b: (a != b).cast("double")))
         repeats = (SAME_CHARACTER - (squares - n) / (n * (n - 1))) * n / (2 * SAME_CHARACTER) ** 0.5
         mixing = (changes - CLASS_CHANGE * (n - 1)) / F.sqrt(CLASS_CHANGE * (1 - CLASS_CHANGE) * (n - 1))
         z = (repeats + mixing) / 2**0.5

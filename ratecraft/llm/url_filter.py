@@ -20,9 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.llm.common import stage
+from ratecraft.llm.common import LOWER, UPPER, stage
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEXICAL = ("length", "host_length", "depth", "digits", "entropy", "parameters", "labels")
 TRAINING_ROWS = 20_000  # labelled addresses learnt from, about
 SUFFIX_SUPPORT = 20  # examples a suffix needs for a statistic of its own
