@@ -115,13 +115,17 @@ def floor_midpoint(lo: ColumnOrName, hi: ColumnOrName) -> Column:
     return F.floor((_col(lo) + _col(hi)) / F.lit(2)).cast("bigint")
 
 
+_QUOTED = r"""(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")"""
+STRING_LIST = rf"(?s)^\s*\[\s*(?:{_QUOTED}\s*(?:,\s*{_QUOTED}\s*)*+)?\]\s*$"
+
+
 def parse_tag_list(c: ColumnOrName) -> Column:
     """A list literal such as ``['Action', "Shoot 'em Up"]`` to ARRAY<STRING>.
 
-    Both quote styles are accepted; junk, NULL and non-list text give an empty array.
+    Both quote styles are accepted; anything but a list of quoted strings gives an empty array.
     """
     parsed = F.from_json(
-        _col(c),
+        F.when(_col(c).rlike(STRING_LIST), _col(c)),
         "array<string>",
         {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"},
     )

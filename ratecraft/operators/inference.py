@@ -20,7 +20,7 @@ from ratecraft.functions.distributions import correlation_p, f_upper_p, t_quanti
 from ratecraft.functions.scoring import category_order, size_label
 from ratecraft.operators.catalog import indicator_columns, quoted, tag_name
 from ratecraft.operators.joins import join_figures
-from ratecraft.operators.ordering import average_ranks, seeded_sample
+from ratecraft.operators.ordering import average_ranks
 from ratecraft.operators.rollups import pearson_r
 
 
@@ -177,7 +177,7 @@ def one_way_anova(df: DataFrame, value: str, group: Column | str, group_word: st
     d1, d2 = F.col("k") - F.lit(1), F.col("n") - F.col("k")
     f = (
         F.when((F.col("ssw") == F.lit(0.0)) & (F.col("ssb") > F.lit(0.0)), F.lit(float("inf")))
-        .otherwise(F.try_divide(F.col("ssb") / d1, F.col("ssw") / d2))
+        .otherwise(F.try_divide(F.try_divide(F.col("ssb"), d1), F.try_divide(F.col("ssw"), d2)))
     )
     sst = F.col("ssb") + F.col("ssw")
     eta = F.when(sst == F.lit(0.0), F.lit(0.0)).otherwise(F.try_divide(F.col("ssb"), sst))
@@ -276,13 +276,11 @@ def linear_trends(df: DataFrame) -> DataFrame:
     return price.unionByName(owners)
 
 
-def trend_points(df: DataFrame, n: int = presets.SCATTER_SAMPLE, seed: int = presets.SAMPLE_SEED,
-                 key_cols: Sequence[str] = ("appid",)) -> DataFrame:
-    """Sampled scatter points with their fitted values on the whole-table trend lines.
+def trend_points(df: DataFrame, key_cols: Sequence[str] = ("appid",)) -> DataFrame:
+    """Scatter points with their fitted values on the whole-table trend lines.
 
-    For each fit of :func:`linear_trends`, at most ``n`` eligible rows are drawn with the
-    seeded sample and get ``fitted = intercept + slope * x``; the lines themselves use every
-    eligible row. The fits table has two rows and is broadcast.
+    For each fit of :func:`linear_trends`, every eligible row gets
+    ``fitted = intercept + slope * x``. The fits table has two rows and is broadcast.
     """
     price = df.select(*key_cols, F.lit("price").alias("fit"), F.col("price").cast("double").alias("x"),
                       F.col("wilson_score").alias("y"))
@@ -290,9 +288,8 @@ def trend_points(df: DataFrame, n: int = presets.SCATTER_SAMPLE, seed: int = pre
         *key_cols, F.lit("log_owners").alias("fit"), F.log10(F.col("owners_midpoint").cast("double")).alias("x"),
         F.col("wilson_score").alias("y"))
     points = price.unionByName(owners).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    sampled = seeded_sample(points, n, seed, list(key_cols), groups=["fit"])
     lines = linear_trends(df).select("fit", "slope", "intercept")
-    return join_figures(sampled, lines, ["fit"], "inner", max_rows=2).select(
+    return join_figures(points, lines, ["fit"], "inner", max_rows=2).select(
         "fit", *key_cols, "x", "y", (F.col("intercept") + F.col("slope") * F.col("x")).alias("fitted"))
 
 
@@ -317,10 +314,12 @@ def shape_statistics(df: DataFrame, variables: dict[str, Column]) -> DataFrame:
     long = df.select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("variable"), expr.cast("double").alias("value")) for name, expr in variables.items()
     ]))).where(F.col("value").isNotNull())
+    names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, variables))).alias("variable"))
     m = long.groupBy("variable").agg(
         F.count(F.lit(1)).alias("n"), F.skewness("value").alias("g1"), F.kurtosis("value").alias("g2"),
         F.var_pop("value").alias("m2"),
     )
+    m = names.join(m, "variable", "left").fillna(0, ["n"])  # a variable without values keeps its row
     n = F.col("n").cast("double")
     const = F.col("m2") == F.lit(0.0)
     skew = F.when(F.col("n") < F.lit(3), F.lit(None)).when(const, F.lit(0.0)).otherwise(

@@ -12,12 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ratecraft.operators.joins import join_figures
-from ratecraft.session import shuffle_partitions
+from ratecraft.session import run_folder, shuffle_partitions
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
@@ -172,64 +171,40 @@ def box_summary(df: DataFrame, value: str, groups: Sequence[str] = (), buckets:
         F.max(F.when(v <= F.col("_high_fence"), v)).alias("whisker_high"),
         F.count_if((v < F.col("_low_fence")) | (v > F.col("_high_fence"))).alias("outliers"),
     )
-    return res.select(*groups, F.col("n").cast("bigint").alias("n"), "q1", "median", "q3",
-                      "whisker_low", "whisker_high", F.col("outliers").cast("bigint").alias("outliers"))
+    if not groups:  # a table without values still has its one row
+        res = df.sparkSession.range(1).drop("id").join(res, F.lit(True), "left")
+    whole = lambda name: F.coalesce(F.col(name).cast("bigint"), F.lit(0).cast("bigint")).alias(name)
+    return res.select(*groups, whole("n"), "q1", "median", "q3", "whisker_low", "whisker_high", whole("outliers"))
 
 
-def _ascending_key(df: DataFrame, order: Sequence[tuple[str, bool]]) -> Column:
-    """A struct whose ascending order is ``order`` (NULLs last); descending keys must be numeric."""
-    parts = []
-    for i, (name, descending) in enumerate(order):
-        c = F.col(name)
-        if descending and not isinstance(df.schema[name].dataType, T.NumericType):
-            raise TypeError(f"descending rank key {name!r} must be numeric")
-        parts.append(c.isNull().alias(f"n{i}"))
-        parts.append((-c if descending else c).alias(f"v{i}"))
-    return F.struct(*parts)
-
-
-def ranked_rows(df: DataFrame, order: Sequence[tuple[str, bool]], buckets: int | None = None,
-                sample_per_bucket: int = 20, seed: int = 17) -> DataFrame:
+def ranked_rows(df: DataFrame, order: Sequence[tuple[str, bool]]) -> DataFrame:
     """Add ``rank``: the 1-based global position of each row in ``order``.
 
     ``order`` lists ``(column, descending)`` pairs, NULLs last, and should be a total order
-    up to identical rows. Bucket boundaries are whole sort-key tuples picked from a sample
-    of about ``sample_per_bucket`` rows per bucket (collected once, at most four times that
-    many, so the boundaries are constants of the plan). Because the boundaries include the tie-breaking columns, a hot
-    leading value is spread over several buckets. Each bucket is numbered by its own window
-    and shifted by the sizes of the buckets before it (a broadcast table of one row per
-    bucket).
+    up to identical rows. Rows are range-partitioned and sorted on the whole key, so a hot
+    leading value is split by its tie-breaks, and written once to the shared folder with
+    their position in their partition. A rank is that position plus the sizes of the
+    partitions before it (a broadcast table of one row per partition).
     """
-    nb = _bucket_count(df, buckets)
-    key = _ascending_key(df, order)
-    total = df.count()
-    fraction = min(1.0, sample_per_bucket * nb / max(total, 1))
-    sample = sorted(
-        (tuple(r[0]) for r in df.select(key.alias("k")).sample(fraction=fraction, seed=seed)
-         .limit(4 * sample_per_bucket * nb).collect()),
-        key=lambda t: tuple((v is None, v) for v in t),
-    )
-    step = max(1, len(sample) // nb)
-    bounds = [sample[i] for i in range(step, len(sample), step)][: nb - 1]
-    key_type = df.select(key.alias("k")).schema["k"].dataType
-    literal = F.array(*[F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
-                                   for v, f in zip(b, key_type.fields)]) for b in bounds])
-    bucket = F.size(F.filter(literal, lambda e: e <= key)) if bounds else F.lit(0)
-    b = df.withColumn("_bucket", bucket.cast("int"))
-    sizes = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
+    spark = df.sparkSession
+    sort_cols = [(F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_last()) for c, d in order]
+    # The id holds the partition number above its lowest 33 bits and the row's position in them.
+    placed = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols).withColumn("_row", F.monotonically_increasing_id())
+    path = run_folder(spark, "ranking")
+    placed.write.parquet(path)
+    local = spark.read.schema(placed.schema).parquet(path).withColumn("_bucket", F.shiftright("_row", 33))
+    offsets = local.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size")).select(
         "_bucket",
         F.coalesce(
             F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_offset"),
     )
-    sort_cols = [(F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_last()) for c, d in order]
-    local = b.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*sort_cols)))
+    position = F.col("_row").bitwiseAND(F.lit((1 << 33) - 1)) + F.lit(1)
     return (
-        join_figures(local, offsets, ["_bucket"], "inner", max_rows=nb)
-        .withColumn("rank", (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_bucket", "_offset", "_local")
+        join_figures(local, offsets, ["_bucket"], "inner", max_rows=shuffle_partitions(spark))
+        .withColumn("rank", (F.col("_offset") + position).cast("bigint"))
+        .drop("_bucket", "_offset", "_row")
     )
 
 

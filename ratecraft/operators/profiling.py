@@ -159,8 +159,10 @@ def describe(df: DataFrame, columns: Sequence[str], buckets: int | None = None)
         F.stddev_samp("value").alias("std"),
     )
     q = exact_quantiles(long, "value", (0.25, 0.5, 0.75), ["column_name"], buckets, max_groups=len(columns))
-    return moments.join(q, "column_name").select(
-        "column_name", F.col("count").cast("bigint").alias("count"), "mean", "std",
+    names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    found = names.join(moments, "column_name", "left").join(q, "column_name", "left")
+    return found.select(
+        "column_name", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"), "mean", "std",
         F.col("min").cast("double").alias("min"), F.col("q0").alias("p25"), F.col("q1").alias("p50"),
         F.col("q2").alias("p75"), F.col("max").cast("double").alias("max"),
     )

@@ -205,6 +205,7 @@ def schema_conformance(catalog: DataFrame, contract: DataFrame,
     indicators = [c for c in names if c.startswith(prefix) and c != "genres"]
     expected = list(core) + sorted(indicators)
     order_bad = [c for i, c in enumerate(names) if i >= len(expected) or expected[i] != c]
+    order_bad += [c for c in expected if c not in names] + ([] if indicators else [f"{prefix}*"])
     lowered = [f.lower() for f in fragments]
     forbidden_bad = [c for c in names if c in forbidden or any(f in c.lower() for f in lowered)]
     local = spark.createDataFrame(

@@ -244,16 +244,17 @@ def column_ranges(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 def distinct_domains(df: DataFrame) -> DataFrame:
     """Sorted domains offered by filter widgets: years, developers and tags, with ordinals.
 
-    Each domain is de-duplicated by an aggregate first. Years and tags are small domains
-    (a calendar span, a tag vocabulary) and are numbered by a window; developers form a long
-    tail that grows with the catalog, so they are numbered by the bucketed global ranking,
-    never in a single task. Text order is binary UTF-8 order, which equals code point order.
+    Each domain is de-duplicated by an aggregate first. Years are a small domain and are
+    numbered by a window; developers and free-text tags can grow with the catalog, so they
+    are numbered by the global ranking, never in a single task. Text order is binary UTF-8
+    order, which equals code point order.
     """
     years = df.where(F.col("year").isNotNull()).select("year").distinct().select(
         F.lit("year").alias("domain"), F.col("year").cast("string").alias("value"),
         F.row_number().over(Window.orderBy("year")).cast("int").alias("ordinal"))
-    tags = df.select(F.explode("genres").alias("value")).where(F.col("value").isNotNull()).distinct().select(
-        F.lit("tag").alias("domain"), "value", F.row_number().over(Window.orderBy("value")).cast("int").alias("ordinal"))
+    tags = df.select(F.explode("genres").alias("value")).where(F.col("value").isNotNull()).distinct()
+    tags = ranked_rows(tags, [("value", False)]).select(
+        F.lit("tag").alias("domain"), "value", F.col("rank").cast("int").alias("ordinal"))
     devs = df.where(F.col("developer").isNotNull()).select(F.col("developer").alias("value")).distinct()
     devs = ranked_rows(devs, [("value", False)]).select(
         F.lit("developer").alias("domain"), "value", F.col("rank").cast("int").alias("ordinal"))

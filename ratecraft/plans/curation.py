@@ -34,10 +34,6 @@ from ratecraft.sources.files import write_parquet
 
 log = logging.getLogger(__name__)
 
-# Upper bound on indicator columns a discovered vocabulary may create; larger vocabularies
-# are an input error (the table would become unmanageably wide), not something to truncate.
-MAX_INDICATORS = 1000
-
 
 class CurationGateError(RuntimeError):
     """Raised when kept rows break the publishing gate; nothing is published."""
@@ -62,17 +58,19 @@ def curate_rows(typed: DataFrame,
     """Row-level curation of typed raw rows.
 
     Keeps rows with more than ``min_votes_exclusive`` votes and a release year in the window
-    (NULLs fail both). Adds ``quarantined`` (list price is not a number) and ``tag_keys``
+    (NULLs fail both), and every row whose list price is not a number: those are flagged
+    ``quarantined`` and carry the offending text in ``list_price_text``. Adds ``tag_keys``
     (normalised tags used for the indicators). The price is the list price in cents / 100.
     With ``dedupe``, identical kept rows count once; the row filter runs first, so only
     surviving rows (and only the columns curation reads) are shuffled.
     """
     votes = F.col("positive") + F.col("negative")
     year = F.year("release_date").cast("bigint")
-    kept = typed.where((votes > F.lit(min_votes_exclusive)) & year.between(first_year, last_year))
+    listed = to_number("initialprice")
+    kept = typed.where(((votes > F.lit(min_votes_exclusive)) & year.between(first_year, last_year)) | listed.isNull())
     if dedupe:
         kept = kept.dropDuplicates()
-    price = to_number("initialprice") / F.lit(float(presets.CENTS_PER_UNIT))
+    price = listed / F.lit(float(presets.CENTS_PER_UNIT))
     lo, hi = owner_bounds("owners")
     censored = is_censored_bucket("owners")
     lo = F.when(censored, F.lit(None).cast("bigint")).otherwise(lo)
@@ -98,6 +96,7 @@ def curate_rows(typed: DataFrame,
         F.col("ccu").cast("bigint").alias("ccu"),
         F.col("genres"),
         tag_keys("genres").alias("tag_keys"),
+        F.when(price.isNull(), F.col("initialprice")).alias("list_price_text"),
         price.isNull().alias("quarantined"),
     )
 
@@ -106,9 +105,8 @@ def gate_and_vocabulary(staged: DataFrame, ceiling: float = presets.PRICE_CEILIN
     """The publishing gate, then the sorted tag vocabulary.
 
     Raises :class:`CurationGateError` when a kept price is negative or at least ``ceiling``,
-    or a ratio lies outside 0..1, or the kept rows carry more than ``MAX_INDICATORS`` tags.
-    The gate is one aggregate of two flags; the vocabulary is de-duplicated by a distributed
-    aggregate and at most ``MAX_INDICATORS + 1`` tags ever reach the driver.
+    or a ratio lies outside 0..1. The gate is one aggregate of two flags; the vocabulary is
+    de-duplicated by a distributed aggregate and becomes the columns of the published table.
     """
     row = staged.agg(
         F.max(((F.col("price") < F.lit(0.0)) | (F.col("price") >= F.lit(ceiling))).cast("int")).alias("bad_price"),
@@ -120,10 +118,7 @@ def gate_and_vocabulary(staged: DataFrame, ceiling: float = presets.PRICE_CEILIN
             f"ratio out of range={bool(row['bad_ratio'])}"
         )
     tags = staged.select(F.explode("tag_keys").alias("t")).distinct()
-    vocabulary = sorted(r["t"] for r in tags.limit(MAX_INDICATORS + 1).collect())
-    if len(vocabulary) > MAX_INDICATORS:
-        raise CurationGateError(f"tag vocabulary has more than {MAX_INDICATORS} tags")
-    return vocabulary
+    return sorted(r["t"] for r in tags.collect())
 
 
 def with_indicators(df: DataFrame, vocabulary: list[str], prefix: str = presets.TAG_PREFIX) -> DataFrame:

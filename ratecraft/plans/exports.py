@@ -39,7 +39,9 @@ def export_filtered_catalog(spark: SparkSession, base: str, years: Sequence[int]
                             price_lo: float | None = None, price_hi: float | None = None,
                             tags: Sequence[str] = ()) -> DataFrame:
     """Export the rows matching a dashboard filter (unset fields: no filter) as CSV."""
-    rng = None if price_lo is None or price_hi is None else (price_lo, price_hi)
+    inf = float("inf")
+    rng = None if price_lo is None and price_hi is None else (
+        -inf if price_lo is None else price_lo, inf if price_hi is None else price_hi)
     spec = FilterSpec(years=tuple(years), price_range=rng, tags=tuple(tags))
     out = run_folder(spark, "export_filtered") + "/catalog.csv"
     return export_csv(display_slice(read_table(spark, base, "catalog_snapshot"), spec), out)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,6 +90,14 @@ def build_raw(listing_pages: DataFrame, detail_responses: DataFrame,
     return shape_raw(join_sources(listed, details))
 
 
+def _observed(seen: Observation, rows: DataFrame) -> int:
+    """The observed row count, or a count of ``rows`` where the plan skipped that branch."""
+    try:
+        return int(seen.get["n"])
+    except Py4JJavaError:  # the observation holds no row
+        return rows.count()
+
+
 def build_and_write_raw(listing_pages: DataFrame, detail_responses: DataFrame, path: str,
                         min_id: int = presets.MIN_APP_ID) -> IntegrationCounts:
     """Build the raw catalog, replace the table at ``path`` and report id counts."""
@@ -98,7 +107,7 @@ def build_and_write_raw(listing_pages: DataFrame, detail_responses: DataFrame, p
     joined = join_sources(listed, ingest_detail_responses(detail_responses)).observe(
         matched_obs, F.count(F.lit(1)).alias("n"))
     write_parquet(shape_raw(joined), path)
-    counts = IntegrationCounts(int(listed_obs.get["n"]), int(matched_obs.get["n"]))
+    counts = IntegrationCounts(_observed(listed_obs, listed), _observed(matched_obs, joined))
     log.info("integration: listed=%d matched=%d unmatched=%d", counts.listed, counts.matched, counts.unmatched)
     return counts
 

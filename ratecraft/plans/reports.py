@@ -7,13 +7,14 @@ settings and can be overridden.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft import presets
-from ratecraft.functions.cleaning import clip_upper, prefer_source, to_number
+from ratecraft.functions.cleaning import blank_to_null, clip_upper, prefer_source, to_number
 from ratecraft.functions.scoring import popularity_tier
 from ratecraft.operators import distributions as dist
 from ratecraft.operators import inference as inf
@@ -23,7 +24,10 @@ from ratecraft.operators import quality as qual
 from ratecraft.operators import rollups as roll
 from ratecraft.operators.catalog import quoted, with_total_ratings
 from ratecraft.operators.filters import FilterSpec, apply_filters, search_names
-from ratecraft.session import read_table
+from ratecraft.session import read_table, run_folder
+from ratecraft.sources.files import write_parquet
+
+log = logging.getLogger(__name__)
 
 CATALOG = "catalog_snapshot"
 RAW = "raw_games"
@@ -125,7 +129,7 @@ def distinct_domains(spark: SparkSession, base: str) -> DataFrame:
 def top_developers_by_count(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     """Developers with the most raw items (detail developer, else listing developer)."""
     raw = _raw(spark, base, ["developer_x", "developer_y"])
-    return roll.top_keys_by_count(raw, prefer_source("developer_y", "developer_x"), k)
+    return roll.top_keys_by_count(raw, blank_to_null(prefer_source("developer_y", "developer_x")), k)
 
 
 # Ordering and filters ------------------------------------------------------------------
@@ -269,13 +273,18 @@ def column_profile_approx(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validate_catalog(spark: SparkSession, base: str) -> DataFrame:
-    """The catalog rule suite: violations per rule."""
-    return qual.validate_catalog(_catalog(spark, base))
+    """The catalog rule suite: violations per rule; the overall verdict goes to the log."""
+    result = qual.validate_catalog(_catalog(spark, base))
+    rules = spark.createDataFrame(result.collect(), result.schema)  # one row per rule
+    log.info("catalog validation verdict: %s", qual.overall_verdict(rules))
+    return rules
 
 
 def audit_catalog(spark: SparkSession, base: str) -> DataFrame:
-    """Schema and logic findings against the code book."""
-    return qual.audit(_catalog(spark, base), read_table(spark, base, CONTRACT))
+    """Schema and logic findings against the code book, written to a findings table."""
+    out = run_folder(spark, "audit") + "/findings"
+    write_parquet(qual.audit(_catalog(spark, base), read_table(spark, base, CONTRACT)), out)
+    return spark.read.parquet(out)
 
 
 def schema_conformance(spark: SparkSession, base: str) -> DataFrame:
@@ -347,7 +356,7 @@ def linear_trends(spark: SparkSession, base: str) -> DataFrame:
 
 
 def linear_trend_points(spark: SparkSession, base: str) -> DataFrame:
-    """Sampled scatter points with fitted values on the price and log-owner trend lines."""
+    """Scatter points of all eligible items with fitted values on the price and log-owner trend lines."""
     return inf.trend_points(_catalog(spark, base))
 
 

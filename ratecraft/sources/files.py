@@ -30,7 +30,8 @@ _CSV_READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    # Unquoted nothing is NULL and "" is empty text; a value that cannot occur keeps them apart.
+    "nullValue": "\u0001",
     "emptyValue": "",
     "mode": "FAILFAST",
     "enforceSchema": "true",

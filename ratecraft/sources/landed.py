@@ -100,7 +100,7 @@ def _well_formed_object(text: Column) -> Column:
     Truncated bodies lose their closing brace; the parser's permissive mode could otherwise
     return a partial map for them.
     """
-    t = F.trim(text)
+    t = F.btrim(text, F.lit(" \t\r\n"))
     return F.coalesce(t.startswith(F.lit("{")) & t.endswith(F.lit("}")), F.lit(False))
 
 
@@ -164,13 +164,17 @@ def parse_detail_responses(responses: DataFrame) -> DataFrame:
         F.col("status").cast("int").alias("status"),
         F.col("fetched_at"),
         entry.alias("entry"),
+        # An object with undeclared fields only looks empty once parsed, so its text decides.
+        F.when(F.to_json(entry["data"]) == F.lit("{}"),
+               F.call_function("get_json_object", F.col("payload"), F.concat(F.lit("$['"), F.col("appid").cast("string"), F.lit("'].data")))
+               ).alias("bare_data"),
     )
     data = F.col("entry.data")
     valid = (
         F.col("entry").isNotNull()
         & F.coalesce(F.col("entry.success"), F.lit(False))
         & data.isNotNull()
-        & (F.to_json(data) != F.lit("{}"))
+        & (F.coalesce("bare_data", F.lit("")) != F.lit("{}"))
     )
     return parsed.select(
         "appid",

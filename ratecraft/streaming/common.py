@@ -100,6 +100,12 @@ def start_merge_stream(stream: DataFrame, reduce_batch: BatchReducer, table_path
     return writer.start()
 
 
+def landed_table(base: str, name: str) -> str:
+    """Stream source for table ``name`` of the folder ``base``, be it one file or a folder of
+    part files: as a pattern, the path may name either."""
+    return f"{base.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_stream_source(spark: SparkSession, folder: str, schema: T.StructType,
                        max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
     """A Parquet file stream over ``folder`` with a declared schema.

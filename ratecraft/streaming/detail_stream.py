@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratecraft.session import run_folder
 from ratecraft.sources.landed import DETAIL_COLUMNS, latest_valid_detail, parse_detail_responses
-from ratecraft.streaming.common import read_merged, read_stream_source, start_merge_stream
+from ratecraft.streaming.common import landed_table, read_merged, read_stream_source, start_merge_stream
 
 # Landed detail responses as they arrive.
 LANDED_DETAIL = T.StructType([
@@ -47,13 +47,15 @@ def start_detail_stream(spark: SparkSession, source: str, table: str, checkpoint
 
 def read_detail_table(spark: SparkSession, table: str) -> DataFrame:
     """The details table: latest ``fetched_at`` wins across the snapshot and later batches."""
-    return _merge_details(read_merged(spark, table, DETAIL_COLUMNS))
+    merged = read_merged(spark, table, DETAIL_COLUMNS)
+    if merged is None:  # nothing has landed yet
+        return reduce_detail_batch(spark.createDataFrame([], LANDED_DETAIL))
+    return _merge_details(merged)
 
 
 def stream_detail_job(spark: SparkSession, base: str) -> DataFrame:
     """Stream the landed responses to completion into a fresh details table and read it."""
     folder = run_folder(spark, "detail_stream")
-    query = start_detail_stream(spark, base, f"{folder}/table", f"{folder}/checkpoint",
-                                 file_glob="detail_responses.parquet")
+    query = start_detail_stream(spark, landed_table(base, "detail_responses"), f"{folder}/table", f"{folder}/checkpoint")
     query.awaitTermination()
     return read_detail_table(spark, f"{folder}/table")

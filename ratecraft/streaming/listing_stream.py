@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratecraft.session import run_folder
 from ratecraft.sources.landed import LISTING_COLUMNS, first_record_per_app, listing_records
-from ratecraft.streaming.common import read_merged, read_stream_source, start_merge_stream
+from ratecraft.streaming.common import landed_table, read_merged, read_stream_source, start_merge_stream
 
 # Landed listing rows as they arrive.
 LANDED_LISTING = T.StructType([
@@ -35,13 +35,15 @@ def start_listing_stream(spark: SparkSession, source: str, table: str, checkpoin
 
 def read_listing_table(spark: SparkSession, table: str) -> DataFrame:
     """The listing table: smaller (page, pos) wins across the snapshot and later batches."""
-    return first_record_per_app(read_merged(spark, table, LISTING_COLUMNS))
+    merged = read_merged(spark, table, LISTING_COLUMNS)
+    if merged is None:  # nothing has landed yet
+        return reduce_listing_batch(spark.createDataFrame([], LANDED_LISTING))
+    return first_record_per_app(merged)
 
 
 def stream_listing_job(spark: SparkSession, base: str) -> DataFrame:
     """Stream the landed listing table to completion into a fresh listing table and read it."""
     folder = run_folder(spark, "listing_stream")
-    query = start_listing_stream(spark, base, f"{folder}/table", f"{folder}/checkpoint",
-                                 file_glob="listing_pages.parquet")
+    query = start_listing_stream(spark, landed_table(base, "listing_pages"), f"{folder}/table", f"{folder}/checkpoint")
     query.awaitTermination()
     return read_listing_table(spark, f"{folder}/table")

@@ -203,7 +203,7 @@ def test_ranking_with_a_hot_value(spark):
     # Made-up rows: a third of them share one score, the rest are distinct; NULL scores rank last.
     rows = [(i, 0.5 if i % 3 == 0 else i / 1000.0, i % 7) for i in range(3000)] + [(5000 + i, None, 1) for i in range(50)]
     df = spark.createDataFrame(rows, "id bigint, score double, votes bigint")
-    ranked = ordering.ranked_rows(df, [("score", True), ("id", False)], buckets=16).toPandas()
+    ranked = ordering.ranked_rows(df, [("score", True), ("id", False)]).toPandas()
     expected = pd.DataFrame(rows, columns=["id", "score", "votes"]).sort_values(
         ["score", "id"], ascending=[False, True], na_position="last").reset_index(drop=True)
     expected["rank"] = range(1, len(expected) + 1)
@@ -343,7 +343,7 @@ def test_trend_points_lie_on_the_whole_table_lines(spark, sf001):
     lines = reports.linear_trends(spark, sf001).toPandas().set_index("fit")
     assert set(points["fit"]) == {"price", "log_owners"}
     for fit, part in points.groupby("fit"):
-        assert len(part) == min(2000, lines.loc[fit, "n"])
+        assert len(part) == lines.loc[fit, "n"]
         expected = lines.loc[fit, "intercept"] + lines.loc[fit, "slope"] * part["x"]
         assert np.allclose(part["fitted"], expected, atol=1e-12)
     again = reports.linear_trend_points(spark, sf001).toPandas()
