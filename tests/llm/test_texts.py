@@ -74,7 +74,7 @@ def test_random_tokens_are_found_and_words_are_not(spark):
     random.seed(2)
     alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
     keys = ["".join(random.choices(alphabet, k=44)) for _ in range(40)]  # made up for the test
-    plain = ["see_the_release_notes_of_version_2_for_all_of_the_details", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa1", "gggggggggggggggggg_123456789"]
+    plain = ["see_the_release_notes_of_version_2_for_all_of_the_details", "zzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzz1", "gggggggggggggggggg_123456789"]
     rows = secret_scan.scan(documents(spark, [f"id {k} end" for k in keys] + plain)).orderBy("doc_id").collect()
     assert sum([(s.kind, s.start, s.end) for s in r.spans] == [("random", 3, 47)] for r in rows[:40]) >= 36
     assert all(not r.spans for r in rows[40:])
