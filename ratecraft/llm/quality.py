@@ -14,6 +14,7 @@ unbounded; extra columns are kept.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -44,14 +45,11 @@ def describe(text: bytes) -> list[float]:
     stops = seen[44] + seen[46]
     space = seen[9:14].sum() + seen[32]
     symbols = seen[33:127].sum() - letters - seen[48:58].sum() - stops
-    counts: dict[bytes, int] = {}
-    for word in words[:: max(1, len(words) // 2000)]:  # evenly spread over the whole text
-        counts[word] = counts.get(word, 0) + 1
-    looked = max(1, sum(counts.values()))
+    counts = Counter(words)
     return [
         math.log1p(len(words)), (size - space) / n, seen[65:91].sum() / max(1, letters), seen[48:58].sum() / size,
-        symbols / size, seen[128:].sum() / size, stops / n, len(counts) / looked / (1 + looked) ** -0.25,
-        max(counts.values(), default=0) / looked, len(set(lines)) / max(1, len(lines)), math.log1p(n / max(1, len(lines))),
+        symbols / size, seen[128:].sum() / size, stops / n, len(counts) / n / (1 + n) ** -0.25,
+        max(counts.values(), default=0) / n, len(set(lines)) / max(1, len(lines)), math.log1p(n / max(1, len(lines))),
         symbols / n, sum(map(bytes.isalpha, counts)) / max(1, len(counts)),
     ]
 
