@@ -16,9 +16,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratecraft.functions.distributions import normal_quantile
+from ratecraft.functions.distributions import normal_cdf, normal_quantile
 from ratecraft.operators.joins import join_figures
-from ratecraft.operators.ordering import seeded_sample
+from ratecraft.operators.ordering import seeded_sample, value_ranks
 
 
 def equal_width_histogram(df: DataFrame, value: str, bins: int = 40) -> DataFrame:
@@ -197,3 +197,55 @@ def normality_screen(df: DataFrame, variables: dict[str, Column], key_cols: Sequ
     sample = seeded_sample(long, n, seed, [*key_cols, "variable"], groups=["variable"]).select("variable", "value")
     return sample.groupBy("variable").applyInPandas(
         _screen, "variable string, n long, w double, p double, normal boolean")
+
+
+def _polynomial(x: Column, *factors: float) -> Column:
+    """``factors[0] + factors[1] x + ...``"""
+    out = F.lit(0.0)
+    for factor in reversed(factors):
+        out = out * x + F.lit(factor)
+    return out
+
+
+def normality_all_rows(df: DataFrame, variables: dict[str, Column], span: int = 1 << 16) -> DataFrame:
+    """Shapiro-Wilk W and p per variable over every row (Royston's approximation for n >= 12).
+
+    Each rank needs its normal score, so distinct values are spread into their ranks again; a
+    common value is first cut into spans of ranks that different tasks take. Sums are then all
+    that is needed. Variables with fewer than 12 values, or without spread, have NULL figures.
+    """
+    long = long_values(df, variables, [])
+    names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, variables))).alias("variable"))
+    facts = long.groupBy("variable").agg(
+        F.avg("value").alias("mean"), (F.var_pop("value") * F.count(F.lit(1))).alias("squares"), F.count(F.lit(1)).alias("size"))
+    ranked = join_figures(value_ranks(long, "value", ["variable"], max_groups=len(variables)), facts, ["variable"], "inner", len(variables))
+    last = F.col("start") + F.col("cnt") - F.lit(1)
+    spans = ranked.select("variable", "n", (F.col("value") - F.col("mean")).alias("x"), last.alias("last"),
+                          F.explode(F.sequence("start", last, F.lit(span).cast("bigint"))).alias("lo")).repartition("variable", "lo")
+    ranks = spans.select("variable", "n", "x", F.explode(F.sequence("lo", F.least("last", F.col("lo") + F.lit(span - 1)))).alias("i"))
+    scored = ranks.withColumn("m", normal_quantile((F.col("i") - F.lit(0.375)) / (F.col("n") + F.lit(0.25))))
+    inner = F.col("i").between(F.lit(3), F.col("n") - F.lit(2))
+    at = lambda rank: F.max(F.when(F.col("i") == rank, F.col("x")))
+    sums = scored.groupBy("variable").agg(
+        F.sum(F.col("m") * F.col("m")).alias("mm"), F.sum(F.when(inner, F.col("m") * F.col("x"))).alias("mx"),
+        at(F.lit(1)).alias("x1"), at(F.lit(2)).alias("x2"), at(F.col("n") - F.lit(1)).alias("x3"), at(F.col("n")).alias("x4"),
+        F.max(F.when(F.col("i") == F.col("n"), F.col("m"))).alias("m4"), F.max(F.when(F.col("i") == F.col("n") - F.lit(1), F.col("m"))).alias("m3"),
+    )
+    all_ = names.join(facts, "variable", "left").join(sums, "variable", "left").withColumn(
+        "ok", F.coalesce((F.col("size") >= F.lit(12)) & (F.col("x4") > F.col("x1")), F.lit(False)))
+    u, root = F.lit(1.0) / F.sqrt("size"), F.sqrt("mm")
+    found = all_.withColumns({
+        "a4": F.col("m4") / root + _polynomial(u, 0.0, 0.221157, -0.147981, -2.07119, 4.434685, -2.706056),
+        "a3": F.col("m3") / root + _polynomial(u, 0.0, 0.042981, -0.293762, -1.752461, 5.682633, -3.582633),
+    })
+    two = F.lit(2.0)
+    scale = F.try_divide(F.col("mm") - two * F.col("m4") * F.col("m4") - two * F.col("m3") * F.col("m3"),
+                         F.lit(1.0) - two * F.col("a4") * F.col("a4") - two * F.col("a3") * F.col("a3"))
+    total = F.try_divide(F.col("mx"), F.sqrt(scale)) + F.col("a4") * (F.col("x4") - F.col("x1")) + F.col("a3") * (F.col("x3") - F.col("x2"))
+    found = found.withColumn("w", F.when(F.col("ok"), F.least(F.lit(1.0), F.try_divide(total * total, F.col("squares")))))
+    size = F.ln("size")
+    centre = _polynomial(size, -1.5861, -0.31082, -0.083751, 0.0038915)
+    spread = F.exp(_polynomial(size, -0.4803, -0.082676, 0.0030302))
+    z = (F.ln(F.greatest(F.lit(1e-300), F.lit(1.0) - F.col("w"))) - centre) / spread
+    found = found.withColumn("p", F.when(F.col("ok"), normal_cdf(-z)))
+    return found.select("variable", F.coalesce("size", F.lit(0)).cast("bigint").alias("n"), "w", "p", (F.col("p") >= F.lit(0.05)).alias("is_normal"))

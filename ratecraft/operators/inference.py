@@ -20,9 +20,9 @@ from ratecraft.functions.distributions import correlation_p, f_upper_p, t_quanti
 from ratecraft.functions.scoring import category_order, size_label
 from ratecraft.operators.catalog import indicator_columns, quoted, tag_name
 from ratecraft.operators.joins import join_figures
-from ratecraft.operators.ordering import average_ranks
+from ratecraft.operators.ordering import value_ranks
 from ratecraft.operators.rollups import pearson_r
-
+from ratecraft.session import run_folder
 
 
 def _all_rows() -> Window:
@@ -248,11 +248,35 @@ def log_owner_pearson(df: DataFrame) -> DataFrame:
 
 
 def spearman_test(df: DataFrame, x: str, y: str, buckets: int | None = None) -> DataFrame:
-    """Spearman's rho: Pearson correlation of average ranks (ties share their mean rank)."""
-    rows = df.select(x, y).where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    ranked = average_ranks(average_ranks(rows, x, out="_rx", buckets=buckets), y, out="_ry", buckets=buckets)
-    base = correlation_test(ranked, F.col("_rx"), F.col("_ry"))
-    return base.select("n", F.col("r").alias("rho"), "p", "valid")
+    """Spearman's rho: Pearson correlation of average ranks (ties share their mean rank).
+
+    The input is read once, into a table of distinct pairs with their counts. Ranks of ``y``
+    meet those pairs by value; per value of ``x`` only sums remain, so a common ``x`` never
+    gathers its rows. Ranks are centred on their mean, which is known beforehand.
+    """
+    rows = df.select(F.col(x).alias("x"), F.col(y).alias("y")).where("x is not null and y is not null")
+    path = run_folder(df.sparkSession, "pairs")
+    rows.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w")).write.parquet(path)
+    pairs = df.sparkSession.read.parquet(path)
+
+    def centred(value: str) -> DataFrame:
+        ranks = value_ranks(pairs, value, buckets=buckets, weight="w")
+        return ranks.select(value, "n", "cnt", (F.col("start") + (F.col("cnt") - F.col("n")) / F.lit(2.0) - F.lit(1.0)).alias("r"))
+
+    ry = centred("y").select("y", "r")
+    by_x = pairs.join(ry, "y").groupBy("x").agg(
+        F.sum(F.col("w") * F.col("r")).alias("sy"), F.sum(F.col("w") * F.col("r") * F.col("r")).alias("syy"))
+    sums = by_x.join(centred("x"), "x").agg(
+        F.coalesce(F.max("n"), F.lit(0)).alias("n"), F.sum(F.col("r") * F.col("sy")).alias("xy"),
+        F.sum(F.col("cnt") * F.col("r") * F.col("r")).alias("xx"), F.sum("syy").alias("yy"))
+    rho = F.try_divide(F.col("xy"), F.sqrt("xx") * F.sqrt("yy"))
+    valid = F.col("n") >= F.lit(3)
+    return sums.select("n", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), rho)).alias("_r"), rho.isNull().alias("_flat")).select(
+        F.col("n").cast("bigint").alias("n"),
+        F.when(~valid, F.lit(0.0)).when(~F.col("_flat"), F.col("_r")).alias("rho"),
+        F.when(~valid, F.lit(1.0)).when(~F.col("_flat"), correlation_p(F.col("_r"), F.col("n"))).alias("p"),
+        valid.alias("valid"),
+    )
 
 
 def linear_fit(df: DataFrame, x: Column, y: Column) -> DataFrame:
@@ -411,23 +435,28 @@ def _poisson_one(u: Column) -> Column:
 
 
 def bootstrap_mean_interval(df: DataFrame, value: str = "wilson_score", group: str = "price_group",
-                            level: float = 0.95, replicates: int = 1000, seed: int | None = None) -> DataFrame:
+                            level: float = 0.95, replicates: int = 1000, seed: int | None = None,
+                            cells: int = 4096) -> DataFrame:
     """Percentile bootstrap interval of each group's mean (Poisson bootstrap).
 
-    Each row gets an independent Poisson(1) weight per replicate; replicate means are
-    weighted means per (group, replicate), a mergeable aggregate that combines map-side, so
-    the shuffle carries groups x replicates partial rows whatever the row count.
+    Rows are first dealt at random into ``cells`` sums and counts per group. Each cell gets
+    an independent Poisson(1) weight per replicate. The spread of the replicate means has the
+    same expectation as with single rows and varies by about ``1 / sqrt(2 * cells)``, while
+    the work no longer grows with rows times replicates.
     """
-    rows = df.where(F.col(value).isNotNull() & F.col(group).isNotNull()).select(group, value)
+    # The row id depends on the row's place alone, so a repeated task deals alike.
+    rows = df.select(group, value, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(cells)).alias("_cell"))
+    rows = rows.where(F.col(value).isNotNull() & F.col(group).isNotNull())
     exact = rows.groupBy(group).agg(F.count(F.lit(1)).cast("bigint").alias("n"), F.avg(value).alias("mean"))
-    rep = rows.select(group, value, F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("_rep"))
-    # Draw the uniform once per (row, replicate) and invert the CDF on that column: the draw
+    dealt = rows.groupBy(group, "_cell").agg(F.sum(value).alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    rep = dealt.select(group, "_sum", "_n", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("_rep"))
+    # Draw the uniform once per (cell, replicate) and invert the CDF on that column: the draw
     # must not be repeated inside the comparison chain, where each copy would advance its own
     # generator and the weights would no longer be Poisson.
     rep = rep.withColumn("_u", F.rand(seed) if seed is not None else F.rand())
     rep = rep.withColumn("_w", _poisson_one(F.col("_u")))
     means = rep.where(F.col("_w") > F.lit(0)).groupBy(group, "_rep").agg(
-        (F.sum(F.col("_w") * F.col(value)) / F.sum("_w")).alias("_m"))
+        (F.sum(F.col("_w") * F.col("_sum")) / F.sum(F.col("_w") * F.col("_n"))).alias("_m"))
     lo, hi = (1.0 - level) / 2.0, 1.0 - (1.0 - level) / 2.0
     ci = means.groupBy(group).agg(F.percentile(F.col("_m"), F.array(F.lit(lo), F.lit(hi))).alias("_q"))
     return exact.join(ci, group, "left").select(

@@ -58,18 +58,18 @@ def bucketed(df: DataFrame, value: str, groups: Sequence[str], buckets: int | No
 
 
 def value_ranks(df: DataFrame, value: str, groups: Sequence[str] = (), buckets: int | None = None,
-                max_groups: int | None = None) -> DataFrame:
+                max_groups: int | None = None, weight: str | None = None) -> DataFrame:
     """Distinct non-NULL values of ``value`` per group with their rank span.
 
     Returns ``groups..., value, cnt, start, n`` where ``start`` is the 1-based rank of the
     value's first copy among the group's ``n`` sorted values; copies occupy
-    ``start .. start + cnt - 1``.
+    ``start .. start + cnt - 1``. With ``weight``, a row stands for that many copies.
     """
     df, groups, max_groups = _grouped(df, groups, max_groups)
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(*groups, value)
-        .agg(F.count(F.lit(1)).alias("cnt"))
+        .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("cnt"))
     )
     counts = bucketed(counts, value, groups, buckets, max_groups)
     # Offsets of each bucket inside its group: a small table of groups x buckets.
@@ -101,21 +101,6 @@ def value_ranks(df: DataFrame, value: str, groups: Sequence[str] = (), buckets:
     )
 
 
-def average_ranks(df: DataFrame, value: str, groups: Sequence[str] = (), out: str = "rank",
-                  buckets: int | None = None, max_groups: int | None = None) -> DataFrame:
-    """Join each row to the mean rank of its value (ties share the mean of their ranks).
-
-    The rank table has one row per distinct value, so it is joined by a shuffle join; a hot
-    value is one row on the rank side, and adaptive execution splits its partition.
-    """
-    df, keys, max_groups = _grouped(df, groups, max_groups)
-    ranks = value_ranks(df, value, keys, buckets, max_groups).select(
-        *keys, value, (F.col("start") + (F.col("cnt") - F.lit(1)) / F.lit(2.0)).alias(out)
-    )
-    joined = df.join(ranks, [*keys, value], "left")
-    return joined if groups else joined.drop(_ALL)
-
-
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (),
                     buckets: int | None = None, max_groups: int | None = None) -> DataFrame:
     """Exact quantiles by linear interpolation at position ``(n - 1) p`` of the sorted values.
@@ -125,7 +110,12 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: S
     ranked table, through an equi-join on the group and a range filter.
     """
     df, keys, max_groups = _grouped(df, groups, max_groups)
-    ranked = value_ranks(df, value, keys, buckets, max_groups)
+    found = _quantiles_of(value_ranks(df, value, keys, buckets, max_groups), value, probs, keys)
+    return found if groups else found.drop(_ALL)
+
+
+def _quantiles_of(ranked: DataFrame, value: str, probs: Sequence[float], keys: Sequence[str]) -> DataFrame:
+    """Quantiles per group from the rank spans of :func:`value_ranks`."""
     v = F.col(value).cast("double")
     last = F.col("start") + F.col("cnt") - F.lit(1)
     aggs = [F.first("n").alias("n"), F.min(v).alias("min"), F.max(v).alias("max")]
@@ -136,7 +126,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: S
         aggs.append(F.max(F.when((F.col("start") <= lo_pos) & (lo_pos <= last), v)).alias(f"_lo{i}"))
         aggs.append(F.max(F.when((F.col("start") <= hi_pos) & (hi_pos <= last), v)).alias(f"_hi{i}"))
     res = ranked.groupBy(*keys).agg(*aggs)
-    cols = [*groups, "n", "min", "max"]
+    cols = [*keys, "n", "min", "max"]
     out = []
     for i, p in enumerate(probs):
         h = (F.col("n") - F.lit(1)).cast("double") * F.lit(float(p))
@@ -150,10 +140,12 @@ def box_summary(df: DataFrame, value: str, groups: Sequence[str] = (), buckets:
     """Box-plot figures per group: n, quartiles, whiskers within 1.5 IQR, outlier count.
 
     Quartiles interpolate at ``(n - 1) p``; the whiskers are the most extreme values still
-    inside the fences; outliers are values beyond the whiskers (copies counted).
+    inside the fences; outliers are values beyond the whiskers (copies counted). All figures
+    come from the table of distinct values and their counts, not from the rows.
     """
     df, keys, max_groups = _grouped(df, groups, max_groups)
-    q = exact_quantiles(df, value, (0.25, 0.5, 0.75), keys, buckets, max_groups).select(
+    ranked = value_ranks(df, value, keys, buckets, max_groups)
+    q = _quantiles_of(ranked, value, (0.25, 0.5, 0.75), keys).select(
         *keys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
     )
     fences = q.select(
@@ -162,14 +154,13 @@ def box_summary(df: DataFrame, value: str, groups: Sequence[str] = (), buckets:
         (F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("_high_fence"),
     )
     v = F.col(value).cast("double")
-    values = df.where(F.col(value).isNotNull())
-    joined = join_figures(values, fences, keys, "inner", max_groups)
+    joined = join_figures(ranked.drop("n"), fences, keys, "inner", max_groups)
     res = joined.groupBy(*keys).agg(
         F.first("n").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
         F.first("q3").alias("q3"),
         F.min(F.when(v >= F.col("_low_fence"), v)).alias("whisker_low"),
         F.max(F.when(v <= F.col("_high_fence"), v)).alias("whisker_high"),
-        F.count_if((v < F.col("_low_fence")) | (v > F.col("_high_fence"))).alias("outliers"),
+        F.sum(F.when((v < F.col("_low_fence")) | (v > F.col("_high_fence")), F.col("cnt"))).alias("outliers"),
     )
     if not groups:  # a table without values still has its one row
         res = df.sparkSession.range(1).drop("id").join(res, F.lit(True), "left")

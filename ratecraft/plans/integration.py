@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft import presets
-from ratecraft.functions.cleaning import parse_release_date, to_number
+from ratecraft.functions.cleaning import blank_to_null, parse_release_date, to_number
 from ratecraft.session import read_table, run_folder
 from ratecraft.sources.files import write_parquet
 from ratecraft.sources.landed import (
@@ -100,7 +100,7 @@ def _observed(seen: Observation, rows: DataFrame) -> int:
 
 def build_and_write_raw(listing_pages: DataFrame, detail_responses: DataFrame, path: str,
                         min_id: int = presets.MIN_APP_ID) -> IntegrationCounts:
-    """Build the raw catalog, replace the table at ``path`` and report id counts."""
+    """Build the raw catalog, write it as a new table at ``path`` and report id counts."""
     listed_obs, matched_obs = Observation("listed"), Observation("matched")
     listed = listed_apps(ingest_listing_pages(listing_pages), min_id).observe(
         listed_obs, F.count(F.lit(1)).alias("n"))
@@ -132,9 +132,35 @@ def unmatched_ids(listing_pages: DataFrame, detail_responses: DataFrame,
     )
 
 
+def source_agreement(listing: DataFrame, details: DataFrame) -> DataFrame:
+    """How far both sources agree on name, developer and publisher, one row per field.
+
+    Every app known to both falls in one count: ``same``, ``case_only`` (equal in upper
+    case), ``different``, or present in one source or none. NULL and empty text are missing.
+    """
+    both = join_sources(listing, details)
+    fields = {"name": ("name", "store_name"), "developer": ("developer_x", "developer_y"), "publisher": ("publisher_x", "publisher_y")}
+    kinds = ("same", "case_only", "different", "listing_only", "detail_only", "neither")
+    counts = [F.count(F.lit(1)).alias("apps")]
+    for field, (ours, theirs) in fields.items():
+        a, b = blank_to_null(ours), blank_to_null(theirs)
+        kind = (
+            F.when(a.isNull() & b.isNull(), "neither").when(b.isNull(), "listing_only").when(a.isNull(), "detail_only")
+            .when(a == b, "same").when(F.upper(a) == F.upper(b), "case_only").otherwise("different")
+        )
+        counts += [F.count_if(kind == F.lit(k)).alias(f"{field}_{k}") for k in kinds]
+    rows = [F.struct(F.lit(f).alias("field"), "apps", *[F.col(f"{f}_{k}").alias(k) for k in kinds]) for f in fields]
+    return both.agg(*counts).select(F.inline(F.array(*rows)))
+
+
 # Jobs over a folder of landed tables ------------------------------------------------
 
 
+def source_agreement_job(spark: SparkSession, base: str) -> DataFrame:
+    """Agreement of listing and store details on names, developers and publishers."""
+    return source_agreement(ingest_listing_job(spark, base), ingest_detail_job(spark, base))
+
+
 def ingest_listing_job(spark: SparkSession, base: str) -> DataFrame:
     """One row per listed app id, first record in listing order."""
     return ingest_listing_pages(read_table(spark, base, "listing_pages"))

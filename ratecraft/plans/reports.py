@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft import presets
-from ratecraft.functions.cleaning import blank_to_null, clip_upper, prefer_source, to_number
+from ratecraft.functions.cleaning import blank_to_null, clip_upper, leading_iso_date, prefer_source, to_number
 from ratecraft.functions.scoring import popularity_tier
 from ratecraft.operators import distributions as dist
 from ratecraft.operators import inference as inf
@@ -112,6 +112,12 @@ def score_divergence(spark: SparkSession, base: str) -> DataFrame:
     return roll.score_divergence(_catalog(spark, base))
 
 
+def ratio_score_points(spark: SparkSession, base: str) -> DataFrame:
+    """Raw ratio and Wilson score of every item with its log10 vote total."""
+    votes = F.col("positive_ratings") + F.col("negative_ratings")
+    return _catalog(spark, base).select("appid", "rating_ratio", "wilson_score", F.when(votes > F.lit(0), F.log10(votes)).alias("log_votes"))
+
+
 def column_ranges(spark: SparkSession, base: str) -> DataFrame:
     """Filter bounds of price, year, score and vote total."""
     df = _catalog(spark, base)
@@ -201,6 +207,19 @@ def retention_funnel(spark: SparkSession, base: str) -> DataFrame:
     return prof.retention_funnel(_raw(spark, base, ["positive", "negative", "release_date", "owners"]))
 
 
+def median_playtime_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Mean of the median playtime per release year, zeros included."""
+    raw = _raw(spark, base, ["release_date", "median_forever"]).withColumn("year", F.year(leading_iso_date("release_date")).cast("bigint"))
+    return raw.where("year is not null").groupBy("year").agg(
+        F.count(F.lit(1)).alias("items"), F.avg("median_forever").alias("mean_median_forever"))
+
+
+def owner_range_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Raw items per owner range text, most frequent first."""
+    counts = roll.count_by(_raw(spark, base, ["owners"]), "owners", "items")
+    return order.ranked_rows(counts, [("items", True), ("owners", False)]).select(F.col("rank").cast("int").alias("rank"), "owners", "items")
+
+
 def raw_price_box(spark: SparkSession, base: str, cap: float = 20_000.0) -> DataFrame:
     """Box figures of raw list prices in cents, capped."""
     raw = _raw(spark, base, ["initialprice"]).select(clip_upper(to_number("initialprice"), cap).alias("v"))
@@ -228,7 +247,7 @@ def box_summary_by_free_flag(spark: SparkSession, base: str) -> DataFrame:
 def box_summary_by_band(spark: SparkSession, base: str) -> DataFrame:
     """Box figures of Wilson score per price band."""
     df = _catalog(spark, base).where(F.col("price_group").isNotNull()).select("price_group", "wilson_score")
-    return order.box_summary(df, "wilson_score", ["price_group"])
+    return order.box_summary(df, "wilson_score", ["price_group"], max_groups=len(presets.PRICE_BAND_LABELS))
 
 
 def describe_score_free_paid(spark: SparkSession, base: str) -> DataFrame:
@@ -384,6 +403,12 @@ def bootstrap_mean_ci(spark: SparkSession, base: str, replicates: int = 1000) ->
     return inf.bootstrap_mean_interval(_catalog(spark, base), replicates=replicates)
 
 
+def tier_mean_intervals(spark: SparkSession, base: str, replicates: int = 1000) -> DataFrame:
+    """Bootstrap interval of mean Wilson score per popularity tier."""
+    df = _catalog(spark, base).select(_tier().alias("tier"), "wilson_score")
+    return inf.bootstrap_mean_interval(df, group="tier", replicates=replicates)
+
+
 def test_summary(spark: SparkSession, base: str) -> DataFrame:
     """The four-row statistics verification table."""
     return inf.test_summary(_catalog(spark, base), _tier())
@@ -428,7 +453,22 @@ def price_histogram_under_60(spark: SparkSession, base: str, bins: int = 40, bel
 
 def density_curves(spark: SparkSession, base: str) -> DataFrame:
     """Kernel density of score per price band."""
-    return dist.density_curve(_catalog(spark, base), "wilson_score", "price_group")
+    return dist.density_curve(_catalog(spark, base), "wilson_score", "price_group", max_groups=len(presets.PRICE_BAND_LABELS))
+
+
+def distribution_densities(spark: SparkSession, base: str) -> DataFrame:
+    """Kernel density of score for paid and free items, and of ratio, price and score overall."""
+    df = _catalog(spark, base)
+    kind = F.when(F.col("is_free") == F.lit(0), "paid").when(F.col("is_free") == F.lit(1), "free")
+    by_kind = dist.density_curve(df.select(kind.alias("series"), "wilson_score"), "wilson_score", "series", max_groups=2)
+    columns = {c: F.col(c) for c in ("rating_ratio", "price", "wilson_score")}
+    overall = dist.long_values(df, columns, []).withColumnRenamed("variable", "series")
+    return by_kind.unionByName(dist.density_curve(overall, "value", "series", cut=0.0, max_groups=len(columns)))
+
+
+def normality_all_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Shapiro-Wilk test of ratio, price and score over every catalog row."""
+    return dist.normality_all_rows(_catalog(spark, base), {c: F.col(c) for c in ("rating_ratio", "price", "wilson_score")})
 
 
 def qq_points(spark: SparkSession, base: str) -> DataFrame:

@@ -7,7 +7,9 @@ round trip keeps every value. Arrays travel as JSON text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,8 +41,8 @@ _CSV_READ_OPTIONS = {
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write (replace) a Parquet table. Never point ``path`` at a table the plan reads."""
-    writer = df.write.mode("overwrite")
+    """Write a new Parquet table; raises if there is one at ``path`` already."""
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -58,8 +60,8 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write (replace) a headered UTF-8 CSV folder; complex columns become JSON text."""
-    _csv_ready(df).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    """Write a new headered UTF-8 CSV folder; complex columns become JSON text."""
+    _csv_ready(df).write.options(**_CSV_OPTIONS).csv(path)
 
 
 def csv_text_schema(schema: T.StructType) -> T.StructType:
@@ -90,10 +92,46 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_CSV_READ_OPTIONS).option("inferSchema", "true").csv(path)
 
 
-def read_curated_csv(spark: SparkSession, path: str) -> DataFrame:
+def _list_literal(tags: Column) -> Column:
+    """A text array as a list literal: single quotes, or double ones around an apostrophe."""
+
+    def literal(tag: Column) -> Column:
+        quoted = F.regexp_extract(F.to_json(F.array(tag)), r"(?s)^\[(.*)\]$", 1)
+        inner = F.substring(quoted, F.lit(2), F.char_length(quoted) - 2)
+        single = F.concat(F.lit("'"), F.replace(inner, F.lit('\\"'), F.lit('"')), F.lit("'"))
+        return F.when(tag.contains("'"), quoted).otherwise(single)
+
+    return F.concat(F.lit("["), F.array_join(F.transform(tags, literal), ", "), F.lit("]"))
+
+
+def write_published_csv(df: DataFrame, path: str) -> None:
+    """Write the catalog in the CSV form in which it is distributed.
+
+    NULL and empty text are empty fields, tag lists are list literals, booleans are ``True``
+    or ``False``, and whole numbers end in ``.0`` in columns that hold a NULL (found with one
+    aggregate beforehand).
+    """
+    whole = [f.name for f in df.schema.fields if isinstance(f.dataType, T.IntegralType)]
+    gaps = df.agg(F.lit(0), *[F.max(F.col(f"`{c}`").isNull()) for c in whole]).first()[1:]
+    decimal = {c for c, gap in zip(whole, gaps) if gap}
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.ArrayType):
+            c = _list_literal(c)
+        elif isinstance(field.dataType, T.BooleanType):
+            c = F.initcap(c.cast("string"))
+        elif field.name in decimal:
+            c = F.concat(c.cast("string"), F.lit(".0"))
+        cols.append(c.cast("string").alias(field.name))
+    df.select(*cols).write.options(**{**_CSV_OPTIONS, "emptyValue": ""}).csv(path)
+
+
+def read_curated_csv(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
     """Load a curated catalog CSV as the dashboard does, with typed columns.
 
-    The file is read as text (every column a string), then coerced by name: ``genres`` from
+    ``columns`` names the file's columns in order; without it the header is read first. The
+    file is read as text (every column a string), then coerced by name: ``genres`` from
     a list literal in either quote style to ``ARRAY<STRING>``, ``release_date`` to ``DATE``,
     counts and flags to ``BIGINT`` (whole numbers only; ``'12.0'`` is 12), prices and scores
     to ``DOUBLE``, ``owners_min_known`` to ``BOOLEAN``. Junk becomes NULL, never an error;
@@ -101,7 +139,10 @@ def read_curated_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     from ratecraft.functions.cleaning import parse_tag_list, to_integer, to_number
 
-    raw = spark.read.options(**_CSV_READ_OPTIONS).option("inferSchema", "false").csv(path)
+    reader = spark.read.options(**_CSV_READ_OPTIONS).option("inferSchema", "false")
+    if columns:
+        reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+    raw = reader.csv(path)
     integers = {"appid", "year", "is_free", "discount", "positive_ratings", "negative_ratings",
                 "owners_min", "owners_max", "owners_midpoint", "ccu"}
     doubles = {"price", "rating_ratio", "wilson_score"}

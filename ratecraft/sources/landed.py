@@ -189,6 +189,8 @@ def parse_detail_responses(responses: DataFrame) -> DataFrame:
         F.get(data["developers"], 0).alias("developer"),
         F.get(data["publishers"], 0).alias("publisher"),
         (data["price_overview"]["final"] / F.lit(100.0)).alias("store_price"),
+        (data["price_overview"]["initial"] / F.lit(100.0)).alias("store_list_price"),
+        data["price_overview"]["discount_percent"].try_cast("bigint").alias("store_discount"),
         F.coalesce(data["is_free"], F.lit(False)).alias("is_free"),
     )
 

@@ -3,15 +3,15 @@
 Both landed streams are merged into their tables the same way: every micro-batch is
 reduced to its best candidate per app id with the same mergeable aggregate the batch
 ingestion uses, and written to a folder named by the batch id. Re-running a batch after a
-restart overwrites that folder, so nothing is lost or written twice, and reading the table
-applies the same reduction across batch folders. Because the reduction is a ``min``/``max``
+restart adds the same rows to that folder again, which is harmless, because reading the table
+applies the same reduction across all batch folders. Because the reduction is a ``min``/``max``
 over a struct led by the ordering key, the result does not depend on arrival order.
 
 Every ``compact_every`` batches the stream also writes a snapshot: the reduction of the
 previous snapshot and the batches after it, under ``_snapshots/<batch id>``. Readers take
 the latest snapshot and only the batch folders after it, so a read costs one snapshot plus
 at most ``compact_every`` batches however long the stream has run. A replayed batch
-rewrites the same snapshot, so compaction is as idempotent as the batches themselves.
+adds to the same snapshot, so compaction is as idempotent as the batches themselves.
 """
 
 from __future__ import annotations
@@ -86,11 +86,11 @@ def start_merge_stream(stream: DataFrame, reduce_batch: BatchReducer, table_path
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        reduce_batch(batch).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        reduce_batch(batch).write.mode("append").parquet(f"{table_path}/batch_id={batch_id}")
         if reduce_table is not None and compact_every and (batch_id + 1) % compact_every == 0:
             merged = read_merged(batch.sparkSession, table_path, columns, up_to=batch_id)
             if merged is not None:
-                reduce_table(merged).write.mode("overwrite").parquet(f"{table_path}/{SNAPSHOTS}/{batch_id}")
+                reduce_table(merged).write.mode("append").parquet(f"{table_path}/{SNAPSHOTS}/{batch_id}")
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     if processing_time:
