@@ -15,9 +15,9 @@ from ratecraft.plans import publishing, reports, research
 from ratecraft.session import read_table
 
 
-def test_published_rows_pass_every_rule(spark, sf0001):
+def test_published_rows_pass_every_rule(spark, sf0001, tmp_path):
     catalog = read_table(spark, sf0001, "catalog_snapshot")
-    judged = publishing.judge_rows(catalog)
+    judged = publishing.judge_rows(catalog, str(tmp_path / "checked"))
     assert judged.count() == catalog.distinct().count()
     assert {r.result for r in validate_catalog(judged.where("outcome = 'published'")).collect()} == {"PASS"}
     assert judged.where("outcome = 'quarantined' and size(broken_rules) = 0").count() == 0
