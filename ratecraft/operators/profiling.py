@@ -1,7 +1,7 @@
 """Profiling and diagnostics: completeness, distinct counts, summaries, retention.
 
-Per-column figures are computed in one aggregate over all columns and then unpivoted, so
-a wide table is scanned once however many columns it has.
+A wide table is scanned once however many columns it has: counts come from one aggregate over
+all columns, distinct values from one over (column, value) pairs.
 """
 
 from __future__ import annotations
@@ -36,26 +36,43 @@ def _comparable(field: T.StructField) -> Column:
     return c
 
 
+def _value_text(field: T.StructField) -> Column:
+    """The column as text that is equal exactly where its values are equal."""
+    c = _comparable(field)
+    if isinstance(field.dataType, T.TimestampType):
+        c = F.unix_micros(c)  # local time repeats an hour when clocks go back
+    elif isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+        c = c + F.lit(0.0)  # -0.0 equals 0.0
+    return c.cast("string")
+
+
 def column_profile(df: DataFrame) -> DataFrame:
-    """Per column: Spark type, non-NULL count, NULL percentage and exact distinct non-NULL count."""
+    """Per column: Spark type, non-NULL count, NULL percentage and exact distinct non-NULL count.
+
+    Rows are cut into (column, value) pairs and counted per pair before the shuffle, so each
+    shuffled row carries one value, never a whole row, and a common value travels once per
+    partition.
+    """
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        c = _comparable(f)
-        aggs.append(F.count(c).alias(f"nn_{i}"))
-        aggs.append(F.count_distinct(c).alias(f"dc_{i}"))
-    row = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col(f"nn_{i}").cast("bigint").alias("non_null"),
-            F.try_divide(F.lit(100.0) * (F.col("_rows") - F.col(f"nn_{i}")), F.col("_rows")).alias("null_pct"),
-            F.col(f"dc_{i}").cast("bigint").alias("distinct_count"),
-        )
+    values = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("pos"), _value_text(f).alias("value")) for i, f in enumerate(fields)
+    ])))
+    counts = values.groupBy("pos", "value").agg(F.count(F.lit(1)).alias("n")).groupBy("pos").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled"),
+        F.count("value").alias("values"),
+    )
+    columns = df.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("pos"), F.lit(f.name).alias("column_name"),
+                 F.lit(f.dataType.simpleString()).alias("data_type"))
         for i, f in enumerate(fields)
-    ]
-    return row.select(F.inline(F.array(*structs)))
+    ])))
+    non_null = F.coalesce("filled", F.lit(0))
+    return columns.join(F.broadcast(counts), "pos", "left").select(  # one row per column
+        "column_name", "data_type", non_null.cast("bigint").alias("non_null"),
+        F.try_divide(F.lit(100.0) * (F.col("rows") - non_null), F.col("rows")).alias("null_pct"),
+        F.coalesce("values", F.lit(0)).cast("bigint").alias("distinct_count"),
+    )
 
 
 def _long_hashes(df: DataFrame) -> DataFrame:

@@ -3,18 +3,20 @@
 ``crawl_health`` is the aggregation; applied to the landed table it gives the final counts.
 ``start_crawl_health_stream`` runs the same aggregation on a live stream with a 12-hour
 watermark, so responses up to 12 hours late still count in their own window and each
-window is emitted once, when it can no longer change.
+window is emitted once, when it can no longer change. When a crawl has ended, no later
+response closes its last windows; ``finished_crawl_health`` adds those.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratecraft.session import read_table
+from ratecraft.session import read_table, run_folder
 from ratecraft.sources.landed import parse_detail_responses
-from ratecraft.streaming.common import read_stream_source
+from ratecraft.streaming.common import landed_table, read_stream_source
 from ratecraft.streaming.detail_stream import LANDED_DETAIL
 
 WINDOW = "1 hour"
@@ -64,6 +66,25 @@ def start_crawl_health_stream(spark: SparkSession, source: str, sink: str, check
     return writer.start()
 
 
+def finished_crawl_health(spark: SparkSession, responses: DataFrame, sink: str, window: str = WINDOW) -> DataFrame:
+    """Every window of a finished crawl once: those emitted to ``sink``, and the later ones.
+
+    ``responses`` is the landed table; only its rows after the last emitted window are counted.
+    """
+    try:
+        emitted = spark.read.parquet(sink)
+    except AnalysisException:  # no window was closed yet
+        return crawl_health(responses, window)
+    last = emitted.agg(F.unix_micros(F.max("window_start"))).first()[0]
+    if last is None:
+        return crawl_health(responses, window)
+    closed_until = F.timestamp_micros(F.lit(last)) + F.expr(f"interval {window}")
+    return emitted.unionByName(crawl_health(responses.where(F.col("fetched_at") >= closed_until), window))
+
+
 def crawl_health_job(spark: SparkSession, base: str) -> DataFrame:
-    """Final per-hour counts over the whole landed response table."""
-    return crawl_health(read_table(spark, base, "detail_responses"))
+    """Stream the landed response table to completion and return each hour's final counts."""
+    folder = run_folder(spark, "crawl_health")
+    source = landed_table(base, "detail_responses")
+    start_crawl_health_stream(spark, source, f"{folder}/windows", f"{folder}/checkpoint", processing_time=None).awaitTermination()
+    return finished_crawl_health(spark, read_table(spark, base, "detail_responses"), f"{folder}/windows")

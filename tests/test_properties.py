@@ -313,6 +313,21 @@ def test_crawl_health_stream_emits_final_windows_once(spark, sf001, tmp_path):
     newest = pd.Timestamp(responses.agg(F.max("fetched_at")).first()[0])
     still_open = set(final.index) - set(emitted["window_start"])
     assert all(pd.Timestamp(w) + pd.Timedelta(hours=1) > newest - pd.Timedelta(hours=12) for w in still_open)
+    # Once the crawl has ended, the last windows are added and none is repeated.
+    finished = crawl_health.finished_crawl_health(spark, responses, sink).toPandas()
+    assert len(finished) > len(emitted)
+    assert normalise(finished, 9) == normalise(crawl_health.crawl_health(responses).toPandas(), 9)
+
+
+def test_column_profile_counts_equal_values_once(spark):
+    from ratecraft.operators.profiling import column_profile
+
+    rows = [(0.0, "a", [1, 2], None), (-0.0, "a ", [2, 1], None), (float("nan"), "", [1, 2], None), (float("nan"), None, None, None)]
+    df = spark.createDataFrame(rows, "number double, text string, list array<int>, nothing timestamp")
+    got = {r["column_name"]: (r["non_null"], r["null_pct"], r["distinct_count"]) for r in column_profile(df).collect()}
+    assert got == {"number": (4, 0.0, 2), "text": (3, 25.0, 3), "list": (3, 25.0, 2), "nothing": (0, 100.0, 0)}
+    empty = column_profile(df.limit(0)).collect()
+    assert [(r["non_null"], r["null_pct"], r["distinct_count"]) for r in empty] == [(0, None, 0)] * 4
 
 
 def test_bootstrap_weights_are_poisson_one(spark):
