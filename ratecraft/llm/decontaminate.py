@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ratecraft.llm.common import fresh_name, stage
 
 WINDOW = 13
-BLOCK_CHARS = 1 << 25  # benchmark characters looked up at a time
+BLOCK_CHARS = 1 << 22  # benchmark characters looked up at a time; their windows take under 400 MB
 SHARD_WORDS = 1 << 20  # document words under one suffix array
 FOUND = "struct<n_words:long,items:array<string>,spans:array<struct<start:int,end:int>>>"
 # Bytes of words, with A-Z lower-cased; all others become spaces.
