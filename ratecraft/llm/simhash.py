@@ -9,8 +9,9 @@ copies are one fingerprint, and each pair of blocks returns a spanning forest of
 rather than every pair, so a group of any size stays linear.
 
 Edge cases: NULL and empty texts, and texts of white space, have fingerprint zero and are
-linked like any other; texts shorter than a shingle are hashed whole; an empty table gives
-an empty result; extra columns are ignored.
+linked like any other; texts shorter than a shingle are hashed whole; rows without an id
+never name a group and the filter keeps them; of rows that repeat an id the filter keeps one;
+an empty table gives an empty result; extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -85,7 +86,7 @@ def links_within(classes: DataFrame, radius: int = 2) -> DataFrame:
     """
     quarters = [F.bit_count(F.shiftrightunsigned("fingerprint", 16 * i).bitwiseAND(0xFFFF)).cast("int") for i in range(4)]
     code = sum((q * 32**i for i, q in enumerate(quarters)), F.lit(0))
-    tiled = classes.select("head", "fingerprint", code.alias("tile"))
+    tiled = classes.where("head is not null").select("head", "fingerprint", code.alias("tile"))
     # 17**4 tiles exist at most, so their sizes are always small enough to broadcast.
     sizes = tiled.groupBy("tile").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     blocks = stage(
@@ -131,9 +132,21 @@ def near_duplicates(docs: DataFrame, width: int = 3, radius: int = 2) -> DataFra
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for every ``doc_id``; rows without an id all stay."""
+    key = fresh_name(docs, "repeated_id")
+    counts = docs.where("doc_id is not null").groupBy(F.col("doc_id").alias(key)).agg(F.count("*").alias("rows"))
+    repeated = stage(counts.where("rows > 1").select(key), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    same = F.col("doc_id") == F.col(key)
+    # Which of the rows stays is arbitrary, so the choice is written down once.
+    return stage(docs.join(repeated, same, "left_anti").unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id"])), "distinct-ids")
+
+
 def keep_one_per_group(docs: DataFrame, width: int = 3, radius: int = 2) -> DataFrame:
     """The rows of ``docs`` whose id is the smallest of its near-duplicate group."""
-    kept = near_duplicates(docs, width, radius).where("doc_id = component_id")
-    key = fresh_name(docs, "kept_id")
-    kept = kept.select(F.col("doc_id").alias(key)).distinct()
-    return docs.join(kept, F.col("doc_id").cast("long") == F.col(key), "left_semi")
+    docs = one_row_per_id(docs)
+    key = fresh_name(docs, "copy_id")
+    copies = near_duplicates(docs, width, radius).where("doc_id <> component_id").select(F.col("doc_id").alias(key))
+    return docs.join(copies, F.col("doc_id").cast("long") == F.col(key), "left_anti")

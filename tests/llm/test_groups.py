@@ -42,6 +42,18 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    random.seed(8)
+    texts = [" ".join(random.choices("abcdefghijklmnop", k=60)) for _ in range(4)]
+    rows = [(5, texts[0]), (5, texts[0]), (9, texts[0]), (2, texts[1]), (7, texts[1]), (8, texts[2]), (None, texts[3]), (None, texts[0]), (3, None), (4, "")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, copy_id string")
+    kept = simhash.keep_one_per_group(docs)
+    assert kept.columns == docs.columns
+    found = sorted((r.doc_id or 0, r.text or "") for r in kept.collect())
+    assert found == sorted([(5, texts[0]), (2, texts[1]), (8, texts[2]), (0, texts[3]), (0, texts[0]), (3, "")])
+    assert simhash.keep_one_per_group(docs.limit(0)).count() == 0
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(5, 5), (None, 3), (260, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
