@@ -1,12 +1,12 @@
 """Find long passages that documents share, allowing for small differences.
 
-Every document is reduced to seeds: the smallest five-word shingle hashes of a sliding
-window, linked in neighbouring pairs, so that any shared run of ``PASSAGE`` words holds at
-least one common seed. Each seed joins its occurrences to the first document that has it,
-never to each other, so a passage in a million documents gives a million links. Per document
-the matches are chained: a Fenwick tree finds, for every match, the best earlier one that
-precedes it in both texts, less a cost for the gap. Chains are then aligned word by word and
-kept if four words in five agree over at least ``PASSAGE`` words.
+Every document is reduced to seeds: the smallest five-word shingle hashes of a short sliding
+window, so that two versions of a passage keep common seeds even if every seventh word was
+changed. Each seed joins its occurrences to the first place that has it, never to each other,
+so a passage in a million documents gives a million links. Per document the matches are
+chained: a Fenwick tree finds, for every match, the best earlier one that precedes it in both
+texts, less a cost for the gap. Chains are then aligned word by word and kept if four words
+in five agree over at least ``PASSAGE`` words.
 
 Words are compared with A-Z lower-cased and punctuation dropped. Edge cases: NULL, empty and
 short texts share nothing; exact copies share their whole text with the first copy; a
@@ -29,9 +29,10 @@ from ratecraft.llm.decontaminate import words_of
 
 SHINGLE = 5
 PASSAGE = 50  # least words of a passage
-WINDOW = (PASSAGE - SHINGLE + 1) // 2 - 1  # two separate windows fit into any passage
+WINDOW = 8  # shingles of which the smallest is a seed; short, so that some seeds outlive the changes
 SIMILARITY = 0.8
 GAP_COST = 0.01  # of a seed's worth, per word skipped in either text
+REACH = 12  # words that an alignment may skip at a difference
 MARGIN = 128  # words looked at beyond a chain's ends, where changes may have hidden the seeds
 STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 
@@ -60,7 +61,7 @@ def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # A shingle is the smallest of some window exactly if the largest of its windows' minima is its own.
     edge = np.zeros(WINDOW - 1, np.uint64)
     chosen = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), WINDOW, np.maximum) == shingles)
-    keys = shingles[chosen[:-1]] * STEPS[0] + shingles[chosen[1:]]
+    keys = shingles[chosen]
     keys, first = np.unique(keys, return_index=True)  # a seed repeated in the text counts once
     return codes, keys.view(np.int64), chosen[first].astype(np.int32)
 
@@ -98,7 +99,7 @@ def extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
     """Greedy alignment from the start of both: words used of ``a`` and ``b``, and agreeing ones.
 
     At a difference the smallest skip after which three words agree is taken; the alignment
-    ends where no skip of up to eight words in either text helps.
+    ends where no skip of up to ``REACH`` words in either text helps.
     """
     i = j = same = 0
     while True:
@@ -111,16 +112,21 @@ def extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
                 break
             done, width = min(size, done + width), 2 * width
         i, j, same = i + done, j + done, same + done
-        for di, dj in SKIPS:
-            if i + di + 3 <= len(a) and j + dj + 3 <= len(b) and (a[i + di:i + di + 3] == b[j + dj:j + dj + 3]).all():
-                i, j = i + di, j + dj
-                break
-        else:
+        alike = a[i:i + REACH + 3][:, None] == b[j:j + REACH + 3]
+        if min(alike.shape) < 3:
+            return i, j, same
+        skips = np.argwhere(alike[:-2, :-2] & alike[1:-1, 1:-1] & alike[2:, 2:])
+        if not len(skips):
             return i, j, same
+        di, dj = skips[np.lexsort((skips[:, 0], skips.sum(1), skips.max(1)))[0]].tolist()
+        # Single words between two changes agree too, counted from the better end of the skip.
+        both = min(di, dj)
+        same += int(max((a[i:i + both] == b[j:j + both]).sum(), (a[i + di - both:i + di] == b[j + dj - both:j + dj]).sum()))
+        i, j = i + di, j + dj
 
 
 def agreeing(a: np.ndarray, b: np.ndarray, matches: list[tuple[int, int]]) -> Iterator[tuple[int, int, int, int, float]]:
-    """Passages of two word sequences around their chained matches, one after the other."""
+    """Aligned stretches of two word sequences around their chained matches, one after the other."""
     end = partner_end = 0
     for i, j in matches:
         if i < end or j < partner_end:
@@ -129,20 +135,31 @@ def agreeing(a: np.ndarray, b: np.ndarray, matches: list[tuple[int, int]]) -> It
         back, partner_back, same_back = extend(a[end:i][::-1], b[partner_end:j][::-1])
         end, partner_end = i + ahead, j + partner_ahead
         size, partner_size = ahead + back, partner_ahead + partner_back
-        share = (same + same_back) / max(size, partner_size, 1)
-        if min(size, partner_size) >= PASSAGE and share >= SIMILARITY:
-            yield i - back, end, j - partner_back, partner_end, share
+        yield i - back, end, j - partner_back, partner_end, (same + same_back) / max(size, partner_size, 1)
+
 
+def unmatched(a: np.ndarray, b: np.ndarray, stretch: tuple[int, int, int, int], inside: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Word triples, and their places, that ``a`` has beside an aligned stretch and ``b`` has not.
 
-SKIPS = sorted(((x, y) for x in range(9) for y in range(9) if x or y), key=lambda s: (max(s), sum(s)))
+    ``inside`` adds those within the stretch. Two texts that agree further than both agree
+    with ``b`` have such a triple in common, as an alignment goes on only over one.
+    """
+    start, end, partner_start, partner_end = stretch
+    triples = lambda words: words[:-2] | words[1:-1] << np.uint64(16) | words[2:] << np.uint64(32)
+    low = max(0, start - REACH - 3)
+    own = triples(a[low:end + REACH + 3].astype(np.uint64))
+    new = ~np.isin(own, triples(b[max(0, partner_start - REACH - 3):partner_end + REACH + 3].astype(np.uint64)))
+    if not inside:
+        new[max(0, start - low):max(0, end - low - 2)] = False
+    return own[new], np.flatnonzero(new) + low
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
     """One row per passage that a document shares with an earlier one.
 
     ``doc_id``, ``start``, ``end`` (words, end excluded), ``partner_id``, ``partner_start``,
-    ``partner_end`` and ``similarity``. The partner is the first document with the passage's
-    seeds, so all holders of a passage are connected through it.
+    ``partner_end`` and ``similarity``. The partner is the first document with a seed of the
+    passage.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,55 +172,71 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary"))
     table = stage(texts.mapInArrow(read, "doc_id long, codes binary, keys array<long>, places array<int>"), "passage-seeds")
 
-    each = table.select("doc_id", F.explode(F.arrays_zip("keys", "places")).alias("s")).select("doc_id", F.col("s.keys").alias("key"), F.col("s.places").alias("at"))
-    first = each.groupBy("key").agg(F.min("doc_id").alias("partner_id"), F.max("doc_id").alias("last"), F.min_by("at", "doc_id").alias("partner_at"))
-    met = each.join(first.where("partner_id < last").drop("last"), "key").where("doc_id > partner_id")
-    grouped = met.groupBy("doc_id").agg(F.collect_list("partner_id").alias("partners"), F.collect_list("at").alias("here"), F.collect_list("partner_at").alias("there"))
+    owned = table.select(F.col("doc_id").alias("owner"), "codes")
+    chains = stage(_chains(table), "passage-chains")
+    return _aligned(chains, owned).where("similarity is not null").select(*FOUND).distinct()
+
+
+def _chains(seeded: DataFrame) -> DataFrame:
+    """Chained matches of every document with the first places of its seeds."""
+    each = seeded.select("doc_id", F.explode(F.arrays_zip("keys", "places")).alias("s")).select("doc_id", F.col("s.keys").alias("key"), F.col("s.places").alias("at"))
+    first = each.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("p"), F.max(F.struct("doc_id", "at")).alias("last"), F.count("*").alias("n"))
+    first = first.where("p < last").select("key", F.col("p.doc_id").alias("partner_id"), F.col("p.at").alias("partner_at"), (F.col("n") > 2).alias("more"))
+    met = each.join(first, "key").where(f"doc_id > partner_id or at >= partner_at + {PASSAGE}")
+    grouped = met.groupBy("doc_id").agg(*(F.collect_list(c).alias(c) for c in ("partner_id", "at", "partner_at", "more")))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
             for doc, *lists in zip(*batch.columns):
-                partners, here, there = (np.asarray(x.values).astype(np.int64) for x in lists)
-                order = np.argsort(partners, kind="stable")
+                partners, here, there, more = (x.values.to_numpy(zero_copy_only=False).astype(np.int64) for x in lists)
+                order = np.lexsort((-more, there, here, partners))
+                matches = np.stack([partners, here, there])[:, order]
+                order = order[np.concatenate([[True], (np.diff(matches) != 0).any(0)])]  # one match may have several seeds
                 for own in np.split(order, np.flatnonzero(np.diff(partners[order])) + 1):
                     for c in chain(here[own], there[own]):
                         m = own[c]
                         ends = (int(x) for x in (here[m[0]], here[m[-1]], there[m[0]], there[m[-1]]))
-                        rows.append((doc.as_py(), int(partners[m[0]]), *ends, here[m].tolist(), there[m].tolist()))
-            columns = list(zip(*rows)) or [[]] * 8
-            kinds = [pa.int64()] * 6 + [pa.list_(pa.int64())] * 2
+                        rows.append((doc.as_py(), int(partners[m[0]]), *ends, int(more[m].max()), here[m].tolist(), there[m].tolist()))
+            columns = list(zip(*rows)) or [[]] * 9
+            kinds = [pa.int64()] * 7 + [pa.list_(pa.int64())] * 2
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], [*CHAIN, "here", "there"])
 
     schema = ", ".join(f"{c} long" for c in CHAIN) + ", here array<long>, there array<long>"
-    chains = stage(grouped.mapInArrow(link, schema), "passage-chains")
+    return grouped.mapInArrow(link, schema)
+
 
+def _aligned(chains: DataFrame, owned: DataFrame) -> DataFrame:
+    """Passages found along the chains, and the seeds that are left for the next round."""
     # Both sides' words come from one join; a partner shared by very many is split as skew.
     side = lambda name, owner, lo, hi: chains.select(
         *CHAIN, F.lit(name).alias("side"), F.col(name).alias("places"), F.col(owner).alias("owner"), F.greatest(F.lit(0), F.col(lo) - MARGIN).alias("lo"), (F.col(hi) + MARGIN).alias("hi")
     )
     wanted = side("here", "doc_id", "first", "last").unionByName(side("there", "partner_id", "partner_first", "partner_last"))
-    owned = table.select(F.col("doc_id").alias("owner"), "codes")
     cut = F.substring(F.col("codes"), (2 * F.col("lo") + 1).cast("int"), (2 * (F.col("hi") - F.col("lo"))).cast("int"))
     sides = wanted.join(owned, "owner").select(*CHAIN, F.struct("side", "lo", cut.alias("words"), "places").alias("part"))
     pairs = sides.groupBy(*CHAIN).agg(F.array_sort(F.collect_list("part")).alias("parts"))
-    pairs = pairs.select("doc_id", "partner_id", *(F.col("parts")[i][f].alias(f"{f}_{i}") for i in (0, 1) for f in ("lo", "words", "places")))
+    pairs = pairs.select("doc_id", "partner_id", "more", *(F.col("parts")[i][f].alias(f"{f}_{i}") for i in (0, 1) for f in ("lo", "words", "places")))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, partner, lo, words, here, partner_lo, partner_words, there in zip(*(c.to_pylist() for c in batch.columns)):
-                for start, end, partner_start, partner_end, share in agreeing(np.frombuffer(words, np.uint16), np.frombuffer(partner_words, np.uint16), [
-                    (i - lo, j - partner_lo) for i, j in zip(here, there)
-                ]):
-                    rows.append((doc, start + lo, end + lo, partner, partner_start + partner_lo, partner_end + partner_lo, share))
-            columns = list(zip(*rows)) or [[]] * 7
-            kinds = [pa.int64()] * 6 + [pa.float64()]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], FOUND)
-
-    schema = ", ".join(f"{c} {'double' if c == 'similarity' else 'long'}" for c in FOUND)
-    return pairs.mapInArrow(align, schema).distinct()
-
-
-CHAIN = ["doc_id", "partner_id", "first", "last", "partner_first", "partner_last"]
+            for doc, partner, more, lo, words, here, partner_lo, partner_words, there in zip(*(c.to_pylist() for c in batch.columns)):
+                a, b = np.frombuffer(words, np.uint16), np.frombuffer(partner_words, np.uint16)
+                for *stretch, share in agreeing(a, b, [(i - lo, j - partner_lo) for i, j in zip(here, there)]):
+                    start, end, partner_start, partner_end = stretch
+                    passed = min(end - start, partner_end - partner_start) >= PASSAGE and share >= SIMILARITY
+                    keys, places = unmatched(a, b, stretch, not passed) if more else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+                    keys = (keys ^ np.array([partner]).view(np.uint64) * STEPS[1]) * STEPS[0]
+                    if passed or len(keys):
+                        rows.append((doc, start + lo, end + lo, partner, partner_start + partner_lo, partner_end + partner_lo, share if passed else None, keys.view(np.int64), places + lo))
+            columns = list(zip(*rows)) or [[]] * 9
+            kinds = [pa.int64()] * 6 + [pa.float64()] + [pa.list_(pa.int64())] * 2
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], [*FOUND, "keys", "places"])
+
+    schema = ", ".join(f"{c} {'double' if c == 'similarity' else 'long'}" for c in FOUND) + ", keys array<long>, places array<long>"
+    return pairs.mapInArrow(align, schema)
+
+
+CHAIN = ["doc_id", "partner_id", "first", "last", "partner_first", "partner_last", "more"]
 FOUND = ["doc_id", "start", "end", "partner_id", "partner_start", "partner_end", "similarity"]

@@ -81,6 +81,25 @@ def test_shared_passages(spark):
     assert got == {(i, 4): [(0, 400, 0, 400)] for i in range(20, 60)}
 
 
+def passages_of(spark, texts):
+    rows = [(i, " ".join(t)) for i, t in texts.items()]
+    return passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+
+
+def test_short_passages_with_many_changes_are_found(spark):
+    random.seed(5)
+    some = lambda n: [f"w{random.randrange(100000)}" for _ in range(n)]
+    texts = {}
+    for i in range(100):
+        passage = some(60)
+        changed = list(passage)
+        for at in random.sample(range(2, 58), 6 + i % 4):
+            changed[at] = "changed"
+        texts |= {2 * i: some(70) + passage + some(70), 2 * i + 1: some(40) + changed + some(90)}
+    found = {(r.doc_id, r.partner_id) for r in passages_of(spark, texts)}
+    assert found <= {(2 * i + 1, 2 * i) for i in range(100)} and len(found) >= 95
+
+
 def test_neighbours_recall_ties_and_odd_vectors(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD", 1500)
     rng = np.random.default_rng(0)
