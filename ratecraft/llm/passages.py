@@ -10,8 +10,9 @@ in five agree over at least ``PASSAGE`` words.
 
 Words are compared with A-Z lower-cased and punctuation dropped. Edge cases: NULL, empty and
 short texts share nothing; exact copies share their whole text with the first copy; a
-passage repeated inside one document only is not reported; an empty table gives an empty
-result; extra columns are ignored.
+passage repeated inside one document is shared with its own first place; words that come
+again within ``PASSAGE`` words, as in a list of one word, are one run and no repetition; an
+empty table gives an empty result; extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -62,8 +63,11 @@ def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     edge = np.zeros(WINDOW - 1, np.uint64)
     chosen = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), WINDOW, np.maximum) == shingles)
     keys = shingles[chosen]
-    keys, first = np.unique(keys, return_index=True)  # a seed repeated in the text counts once
-    return codes, keys.view(np.int64), chosen[first].astype(np.int32)
+    order = np.lexsort((chosen, keys))
+    keys, chosen = keys[order], chosen[order]
+    run = (keys[1:] == keys[:-1]) & (np.diff(chosen) < PASSAGE)
+    kept = np.concatenate([[True], ~run])
+    return codes, keys[kept].view(np.int64), chosen[kept].astype(np.int32)
 
 
 def chain(here: np.ndarray, there: np.ndarray) -> list[np.ndarray]:

@@ -100,6 +100,17 @@ def test_short_passages_with_many_changes_are_found(spark):
     assert found <= {(2 * i + 1, 2 * i) for i in range(100)} and len(found) >= 95
 
 
+def test_every_place_of_a_passage_is_found(spark):
+    random.seed(6)
+    some = lambda n: [f"w{random.randrange(100000)}" for _ in range(n)]
+    shared, own = some(60), some(70)
+    texts = {1: some(30) + shared, 2: some(10) + shared + some(80) + shared + some(5), 3: own + some(60) + own + some(20)}
+    found = {(r.doc_id, r.start, r.end, r.partner_id, r.partner_start, r.partner_end) for r in passages_of(spark, texts)}
+    expected = {(2, 10, 70, 1, 30, 90), (2, 150, 210, 1, 30, 90), (3, 130, 200, 3, 0, 70)}
+    # The later place in text 2 may also be traced to the earlier one there.
+    assert expected <= found <= expected | {(2, 150, 210, 2, 10, 70)}
+
+
 def test_neighbours_recall_ties_and_odd_vectors(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD", 1500)
     rng = np.random.default_rng(0)
