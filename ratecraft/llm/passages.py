@@ -8,6 +8,11 @@ chained: a Fenwick tree finds, for every match, the best earlier one that preced
 texts, less a cost for the gap. Chains are then aligned word by word and kept if four words
 in five agree over at least ``PASSAGE`` words.
 
+The first place may hold only a part of what later ones share. So the word triples that a
+document has in or beside an alignment, and its partner has not, are seeds of the next round
+among the documents that met this partner. Each round is linear, and the rounds end when no
+two documents have such a triple in common.
+
 Words are compared with A-Z lower-cased and punctuation dropped. Edge cases: NULL, empty and
 short texts share nothing; exact copies share their whole text with the first copy; a
 passage repeated inside one document is shared with its own first place; words that come
@@ -18,6 +23,7 @@ empty table gives an empty result; extra columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -163,7 +169,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
 
     ``doc_id``, ``start``, ``end`` (words, end excluded), ``partner_id``, ``partner_start``,
     ``partner_end`` and ``similarity``. The partner is the first document with a seed of the
-    passage.
+    passage, or the first of those that share more with each other than with that one.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,8 +183,14 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     table = stage(texts.mapInArrow(read, "doc_id long, codes binary, keys array<long>, places array<int>"), "passage-seeds")
 
     owned = table.select(F.col("doc_id").alias("owner"), "codes")
-    chains = stage(_chains(table), "passage-chains")
-    return _aligned(chains, owned).where("similarity is not null").select(*FOUND).distinct()
+    seeded, found = table, []
+    while True:
+        chains = stage(_chains(seeded), "passage-chains")
+        if found and chains.isEmpty():
+            break
+        seeded = stage(_aligned(chains, owned), "passage-alignments")
+        found.append(seeded.where("similarity is not null").select(*FOUND))
+    return reduce(DataFrame.unionByName, found).distinct()
 
 
 def _chains(seeded: DataFrame) -> DataFrame:

@@ -111,6 +111,18 @@ def test_every_place_of_a_passage_is_found(spark):
     assert expected <= found <= expected | {(2, 150, 210, 2, 10, 70)}
 
 
+def test_earlier_fragments_do_not_hide_a_passage(spark):
+    random.seed(7)
+    some = lambda n: [f"w{random.randrange(100000)}" for _ in range(n)]
+    texts, expected = {}, set()
+    for i in range(0, 200, 10):
+        passage = some(52)
+        texts |= {i: some(40) + passage[:49] + some(40), i + 1: some(40) + passage[3:] + some(40), i + 2: some(40) + passage[1:50] + some(40)}
+        texts |= {i + 5: some(60) + passage + some(20), i + 6: some(20) + passage + some(60)}
+        expected.add((i + 6, 20, 72, i + 5, 60, 112))
+    assert {(r.doc_id, r.start, r.end, r.partner_id, r.partner_start, r.partner_end) for r in passages_of(spark, texts)} == expected
+
+
 def test_neighbours_recall_ties_and_odd_vectors(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD", 1500)
     rng = np.random.default_rng(0)
