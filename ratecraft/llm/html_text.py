@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 SAMPLE_PAGES = 2000  # pages the classifier learns from
 HIDDEN = {"script", "style", "noscript", "template", "svg", "iframe", "object", "canvas", "head", "title", "select", "button", "textarea"}
+HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}  # all that a head can hold
 BOILERPLATE = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 CONTENT = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -98,6 +99,8 @@ class BlockReader:
         return self.blocks
 
     def start(self, tag: str, attributes: str) -> None:
+        if tag not in HEAD and self.open[-1][0] == "head":
+            self.close("head")  # its end tag may be left out
         if tag == "br":
             self.add_text(" ")
         elif tag not in INLINE:
@@ -133,6 +136,8 @@ class BlockReader:
                 return
 
     def add_text(self, text: str) -> None:
+        if self.open[-1][0] == "head" and text and not text.isspace():
+            self.close("head")
         _, _, hidden, boilerplate, content, link = self.open[-1]
         if hidden:
             return

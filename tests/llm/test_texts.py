@@ -107,6 +107,12 @@ def test_main_text_without_boilerplate(spark):
     assert html_text.extract_text(table.limit(0)).count() == 0
 
 
+def test_a_head_without_end_tag_hides_no_text():
+    for opening in ("<body><p>", "<p>", "<div>", ""):
+        page = f"<html><head><title>T</title><style>p{{}}</style><template><p>not shown</p></template>{opening}Some text."
+        assert [b.text for b in html_text.read_blocks(page)] == ["Some text."]
+
+
 def test_minimum_cut_equals_the_cheapest_labelling():
     random.seed(4)
     for _ in range(30):
