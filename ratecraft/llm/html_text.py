@@ -10,6 +10,9 @@ lone chatty link in a menu goes.
 The classifier is a logistic model over link share, length and punctuation. It learns from
 the pages themselves: text inside ``article`` or ``main`` counts as content, text inside
 menus, asides and footers as boilerplate. Elements that say what they are add fixed costs.
+Layout wrappers and forms around a whole page can look like boilerplate, so the articles with
+the fewest such elements around them are content, and only what they contain can speak
+against a part of them.
 
 Edge cases: NULL and empty pages, and pages without text, give the empty text; unclosed,
 misnested and truncated markup is read as far as it goes; page length is unbounded.
@@ -64,6 +67,7 @@ class Block:
     parent: int = 0
     boilerplate: bool = False
     content: bool = False
+    around: int = 0  # boilerplate elements around the article
     text: str = ""
 
 
@@ -72,8 +76,9 @@ class BlockReader:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        # Open elements: name, id, and counts of hidden, boilerplate, content and link ancestors.
-        self.open: list[tuple[str, int, int, int, int, int]] = [("", 0, 0, 0, 0, 0)]
+        # Open elements: name, id, and counts of hidden, boilerplate, content and link ancestors,
+        # and of boilerplate around the outermost content element, which starts anew inside.
+        self.open: list[tuple[str, int, int, int, int, int, int]] = [("", 0, 0, 0, 0, 0, 0)]
         self.seen = 0
         self.fresh = True
 
@@ -110,19 +115,21 @@ class BlockReader:
         if tag == self.open[-1][0] and tag in ("p", "li", "td", "tr", "option", "dd", "dt"):
             self.open.pop()
         self.seen += 1
-        _, _, hidden, boilerplate, content, link = self.open[-1]
+        _, _, hidden, boilerplate, content, link, around = self.open[-1]
         if tag in HIDDEN:
             hidden += 1
         elif tag in BOILERPLATE:
             # A header inside the article holds its headline, not the site's.
             boilerplate += not (tag == "header" and content)
         elif tag in CONTENT:
+            if not content:
+                around, boilerplate = boilerplate, 0
             content += 1
-        if attributes and tag not in ("html", "body"):
+        if attributes and tag not in ("html", "body", "main"):
             names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
             boilerplate += bool(names) and BOILERPLATE_NAMES.search(names) is not None
             hidden += HIDDEN_ATTRIBUTE.search(attributes) is not None
-        self.open.append((tag, self.seen, hidden, boilerplate, content, link + (tag == "a")))
+        self.open.append((tag, self.seen, hidden, boilerplate, content, link + (tag == "a"), around))
 
     def close(self, tag: str) -> None:
         if tag not in INLINE:
@@ -138,12 +145,12 @@ class BlockReader:
     def add_text(self, text: str) -> None:
         if self.open[-1][0] == "head" and text and not text.isspace():
             self.close("head")
-        _, _, hidden, boilerplate, content, link = self.open[-1]
+        _, _, hidden, boilerplate, content, link, around = self.open[-1]
         if hidden:
             return
         if self.fresh and not text.isspace() and text:
             parent = next((i for tag, i, *_ in reversed(self.open[:-1]) if tag not in INLINE), 0) if len(self.open) > 1 else 0
-            self.blocks.append(Block(parent=parent, boilerplate=boilerplate > 0, content=content > 0))
+            self.blocks.append(Block(parent=parent, boilerplate=boilerplate > 0, content=content > 0, around=around))
             self.fresh = False
         if not self.fresh:
             self.blocks[-1].parts.append(text)
@@ -156,7 +163,11 @@ def read_blocks(html: str) -> list[Block]:
     for block in blocks:
         text = "".join(block.parts)
         block.text = " ".join((unescape(text) if "&" in text else text).split())
-    return [b for b in blocks if b.text]
+    blocks = [b for b in blocks if b.text]
+    least = min((b.around for b in blocks if b.content and not b.boilerplate), default=0)
+    for block in blocks:
+        block.boilerplate |= block.around > least
+    return blocks
 
 
 def describe(block: Block) -> list[float]:

@@ -113,6 +113,14 @@ def test_a_head_without_end_tag_hides_no_text():
         assert [b.text for b in html_text.read_blocks(page)] == ["Some text."]
 
 
+def test_an_article_inside_a_wrapper_is_content():
+    inner = """<nav>Home</nav><article><header>Title</header><p>Short.</p><aside>Aside.</aside><div class="comments"><article>Nice!</article></div></article>
+<div class="related"><article>Other story.</article></div><footer>Me</footer>"""
+    for wrapped in (inner, f"<div class='site has-sidebar'>{inner}</div>", f"<form id=page>{inner}</form>", f"<form><div class=has-sidebar>{inner}</div></form>"):
+        assert html_text.main_text(wrapped, html_text.UNTRAINED) == "Title\nShort."
+    assert html_text.main_text("<main class='with sidebar'><p>Text.</p></main>", html_text.UNTRAINED) == "Text."
+
+
 def test_minimum_cut_equals_the_cheapest_labelling():
     random.seed(4)
     for _ in range(30):
