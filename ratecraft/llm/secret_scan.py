@@ -23,13 +23,16 @@ from ratecraft.llm.common import LOWER, UPPER, fresh_name, text_or_empty
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
-TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}"
+TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 BASE_KINDS = ("assign", "access", "hex")
 MARK = "\u0001"
 
 # Encodings by the characters they use, narrowest first, with their alphabets in code order.
 ENCODINGS = (
     ("^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef"),
+    ("^[a-z]+$", LOWER),
+    ("^[A-Z]+$", UPPER),
+    ("^[A-Za-z]+$", UPPER + LOWER),
     ("^[A-Z2-7]+$", "234567ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     ("^[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
     ("^[0-9A-Za-z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
@@ -111,7 +114,8 @@ def evidence(token: Column) -> Column:
         changes = total(F.zip_with(F.slice(kinds, 1, F.greatest(F.size(kinds) - 1, F.lit(0))), F.slice(kinds, 2, F.greatest(F.size(kinds) - 1, F.lit(0))), lambda a, b: (a != b).cast("double")))
         repeats = (SAME_CHARACTER - (squares - n) / (n * (n - 1))) * n / (2 * SAME_CHARACTER) ** 0.5
         mixing = (changes - CLASS_CHANGE * (n - 1)) / F.sqrt(CLASS_CHANGE * (1 - CLASS_CHANGE) * (n - 1))
-        z = (repeats + mixing) / 2**0.5
+        # Letters of one case cannot change class, so only their repeats count.
+        z = F.when(f["plain"].rlike("^([a-z]+|[A-Z]+)$"), repeats).otherwise((repeats + mixing) / 2**0.5)
         # Upper normal tail by its logistic approximation.
         power = 1.5976 * z + 0.07056 * z * z * z
         return F.when(random & (z > 0), 2 * F.log1p(F.exp(F.least(power, F.lit(600.0)))) / 2.302585).otherwise(0.0)

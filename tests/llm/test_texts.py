@@ -80,6 +80,20 @@ def test_random_tokens_are_found_and_words_are_not(spark):
     assert all(not r.spans for r in rows[40:])
 
 
+def test_random_tokens_of_letters_only_are_found(spark):
+    random.seed(3)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    keys = ["".join(random.choices(a, k=k)) for a, k in ((letters, 44), (letters[26:], 100)) for _ in range(40)]  # made up for the test
+    plain = [
+        "see_the_release_notes_of_this_version_for_all_of_the_details", "pneumonoultramicroscopicsilicovolcanoconiosis", "/usr/share/doc/packages/manual/index",
+        "AbstractSingletonProxyFactoryBeanDefinitionReader", "internationalizations", "DONAUDAMPFSCHIFFFAHRTSGESELLSCHAFT", "counterrevolutionaries-and-others",
+    ]
+    rows = secret_scan.scan(documents(spark, [f"id {k} end" for k in keys] + plain)).orderBy("doc_id").collect()
+    found = [[(s.kind, s.start, s.end) for s in r.spans] == [("random", 3, 3 + len(k))] for r, k in zip(rows, keys)]
+    assert sum(found[:40]) >= 36 and sum(found[40:]) >= 36
+    assert all(not r.spans for r in rows[80:])
+
+
 def test_redaction_masks_every_span_and_nothing_else(spark):
     docs = documents(spark, SECRET_TEXTS)
     out = secret_scan.redact(docs).orderBy("doc_id").collect()
