@@ -10,8 +10,8 @@ rather than every pair, so a group of any size stays linear.
 
 Edge cases: NULL and empty texts, and texts of white space, have fingerprint zero and are
 linked like any other; texts shorter than a shingle are hashed whole; rows without an id
-never name a group and the filter keeps them; of rows that repeat an id the filter keeps one;
-an empty table gives an empty result; extra columns are ignored.
+never name a group and the filter keeps them; rows that repeat an id are filtered by their
+texts like any others; an empty table gives an empty result; extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -132,21 +132,27 @@ def near_duplicates(docs: DataFrame, width: int = 3, radius: int = 2) -> DataFra
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for every ``doc_id``; rows without an id all stay."""
-    key = fresh_name(docs, "repeated_id")
-    counts = docs.where("doc_id is not null").groupBy(F.col("doc_id").alias(key)).agg(F.count("*").alias("rows"))
-    repeated = stage(counts.where("rows > 1").select(key), "repeated-ids")
-    if repeated.isEmpty():
-        return docs
-    same = F.col("doc_id") == F.col(key)
-    # Which of the rows stays is arbitrary, so the choice is written down once.
-    return stage(docs.join(repeated, same, "left_anti").unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id"])), "distinct-ids")
+def with_row_ids(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a column ``name``: the ``doc_id``, or a free number for further rows of the same id."""
+    own = F.col("doc_id").cast("long")
+    counts = docs.where(own.isNotNull()).groupBy(own.alias("id")).agg(F.count("*").alias("rows"))
+    if counts.where("rows > 1").isEmpty():
+        return docs.withColumn(name, own)
+    # Row numbers differ from run to run, so they are written down once.
+    row = fresh_name(docs, "row_number")
+    rows = stage(docs.withColumn(name, own).withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+    first = rows.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("id")).agg(F.min(row).alias("first"), F.count("*").alias("rows"))
+    further = rows.join(first.where("rows > 1").select("id", "first"), (F.col(name) == F.col("id")) & (F.col(row) > F.col("first")), "left_semi")
+    largest = rows.agg(F.max(name)).first()[0]
+    numbers = further.select(F.col(row).alias("further"))
+    renamed = F.when(F.col("further").isNull(), F.col(name)).otherwise(F.col(row) + F.lit(largest + 1))
+    return rows.join(numbers, F.col(row) == F.col("further"), "left").withColumn(name, renamed).select(*docs.columns, name)
 
 
 def keep_one_per_group(docs: DataFrame, width: int = 3, radius: int = 2) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its near-duplicate group."""
-    docs = one_row_per_id(docs)
-    key = fresh_name(docs, "copy_id")
-    copies = near_duplicates(docs, width, radius).where("doc_id <> component_id").select(F.col("doc_id").alias(key))
-    return docs.join(copies, F.col("doc_id").cast("long") == F.col(key), "left_anti")
+    """One row of ``docs`` for each near-duplicate group: the one with the smallest id."""
+    name, key = fresh_name(docs, "row_id"), fresh_name(docs, "copy_id")
+    rows = with_row_ids(docs, name)
+    texts = rows.select(F.col(name).alias("doc_id"), "text")
+    copies = near_duplicates(texts, width, radius).where("doc_id <> component_id").select(F.col("doc_id").alias(key))
+    return rows.join(copies, F.col(name) == F.col(key), "left_anti").select(*docs.columns)

@@ -81,6 +81,14 @@ def test_shared_passages(spark):
     assert got == {(i, 4): [(0, 400, 0, 400)] for i in range(20, 60)}
 
 
+def test_different_texts_under_one_id_all_stay(spark):
+    random.seed(9)
+    texts = [" ".join(random.choices("abcdefghijklmnop", k=60)) for _ in range(4)]
+    rows = [(5, texts[0]), (5, texts[1]), (5, texts[1]), (5, texts[2]), (7, texts[3]), (7, texts[0])]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+
+
 def passages_of(spark, texts):
     rows = [(i, " ".join(t)) for i, t in texts.items()]
     return passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
