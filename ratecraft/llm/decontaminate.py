@@ -11,8 +11,8 @@ outgrow a worker; documents are never shuffled.
 
 Words are runs of ASCII letters and digits and of any characters beyond ASCII, with A-Z
 lower-cased. Edge cases: NULL and empty texts have no words and are clean; an item shorter
-than a window counts as one whole window; repeated items and rows count alike; an empty
-benchmark finds nothing; extra columns are kept by the filter.
+than a window counts as one whole window; repeated items and rows count alike; the words of
+items without an id are hits, though no item is named; an empty benchmark finds nothing; extra columns are kept by the filter.
 """
 
 from __future__ import annotations
@@ -46,13 +46,13 @@ class TestSuffixes:
 
     __test__ = False
 
-    def __init__(self, items: list[tuple[str, bytes]]):
+    def __init__(self, items: list[tuple[str | None, bytes]]):
         self.vocabulary: dict[bytes, int] = {}
         windows: dict[tuple[int, ...], set[str]] = {}
         for item, text in items:
             ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(text)]
             for start in range(max(1, len(ids) - WINDOW + 1) if ids else 0):
-                windows.setdefault(tuple(ids[start:start + WINDOW]), set()).add(item)
+                windows.setdefault(tuple(ids[start:start + WINDOW]), set()).update([] if item is None else [item])
         self.items = [sorted(found) for found in windows.values()]
         self.lengths = np.array([len(w) for w in windows], np.int64)
         self.shortest = int(self.lengths.min()) if windows else 0
@@ -148,12 +148,12 @@ def _search(table):
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, name: str) -> DataFrame:
     """``docs`` with a column ``name``: words, benchmark items found and hit stretches."""
-    tests = benchmark.where("item_id is not null").select(F.col("item_id").cast("string"), F.col("text").cast("string").cast("binary"))
+    tests = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string").cast("binary"))
     total = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / BLOCK_CHARS))
     found = F.lit(None).cast(FOUND)
     for block in range(blocks):
-        rows = tests.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
+        rows = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         table = docs.sparkSession.sparkContext.broadcast(TestSuffixes([(r[0], bytes(r[1] or b"")) for r in rows]))
 
         docs = docs.withColumn(name, _search(table)(F.col("text").cast("string").cast("binary"), found))

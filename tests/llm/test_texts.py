@@ -172,6 +172,15 @@ def test_contamination_equals_a_plain_search(spark):
         assert (found.n_words, hits, found["items"]) == (len(own), len(hit), sorted(names))
 
 
+def test_benchmark_items_without_an_id_are_found(spark):
+    known, nameless = (" ".join(f"{c}{i}" for i in range(20)) for c in "ab")
+    items = spark.createDataFrame([(1, known), (None, nameless), (None, None)], "item_id long, text string")
+    docs = documents(spark, [known, nameless, "clean words only"])
+    found = decontaminate.find_passages(docs, items, "p").orderBy("doc_id").collect()
+    assert [(r.p["items"], [tuple(s) for s in r.p.spans]) for r in found] == [(["1"], [(0, 20)]), ([], [(0, 20)]), ([], [])]
+    assert [r.text for r in decontaminate.remove_contaminated(docs, items).collect()] == ["clean words only"]
+
+
 def test_benchmark_blocks_give_the_same_result(spark, monkeypatch):
     items = spark.createDataFrame([(i, " ".join(f"w{i + j}" for j in range(20))) for i in range(30)], "item_id long, text string")
     docs = documents(spark, [" ".join(f"w{i + j}" for j in range(40)) for i in range(10)] + ["clean words only", None])
