@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm import bpe, decontaminate, html_text, neighbours, passages, quality, secret_scan, simhash, toxicity, url_filter
+from ratecraft.llm import (
+    bpe, decontaminate, html_text, language_model, lexical_search, neighbours, passages, quality, secret_scan, simhash, toxicity, url_filter,
+)
 from ratecraft.llm.labelled import held_out
 from ratecraft.session import read_table
 
@@ -84,3 +86,15 @@ def _judged(docs: DataFrame, score: Column, least: float) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words and more that documents share with earlier ones."""
     return passages.shared_passages(read_table(spark, folder, "documents"))
+
+
+def benchmark_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by rarity of their words."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), 10)
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document by a model of nine tenths of them."""
+    tenth = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10
+    found = language_model.score_texts(read_table(spark, folder, "documents"), F.coalesce(tenth != 0, F.lit(False)))
+    return found.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
