@@ -23,7 +23,7 @@ def fresh_name(frame: DataFrame, stem: str) -> str:
     return name
 
 
-def stage(frame: DataFrame, label: str) -> DataFrame:
+def stage(frame: DataFrame, label: str, codec: str = "snappy") -> DataFrame:
     """Write ``frame`` to a fresh table in the shared folder and read it back.
 
     Later steps read the table instead of repeating the work, and a lost executor costs
@@ -31,7 +31,7 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     """
     spark: SparkSession = frame.sparkSession
     path = run_folder(spark, label)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=codec)
     return spark.read.schema(frame.schema).parquet(path)
 
 

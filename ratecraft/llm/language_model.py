@@ -77,7 +77,7 @@ def counts_of_counts(totals: DataFrame) -> dict[tuple[int, int], tuple[int, int]
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                own = np.frombuffer(row["totals"], np.int64)[np.frombuffer(row["first"], bool)]
+                own = word_blocks.expanded(row["totals"])[word_blocks.expanded(row["first"]) > 0]
                 group = np.minimum(own, RELIABLE + 2)
                 columns = [np.arange(RELIABLE + 3), np.bincount(group, minlength=RELIABLE + 3), np.bincount(group, own, RELIABLE + 3).astype(np.int64)]
                 yield pa.record_batch([pa.array([row["level"]] * (RELIABLE + 3), pa.int32()), *map(pa.array, columns)], ["level", "count", "keys", "uses"])
@@ -168,7 +168,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
     known = sum(keys for (level, count), (keys, _) in tally.items() if level == 0 and count > 0)
     uses = sum(used for (level, _), (_, used) in tally.items() if level == 0)
     shares = [discounts([tally.get((level, r), (0, 0))[0] for r in range(RELIABLE + 2)]) for level in range(order)]
-    scored = stage(word_blocks.with_totals(blocks, totals, scorer(order, known, uses, shares), SCORED), "language-model")
+    scored = stage(word_blocks.with_totals(blocks, totals, scorer(order, known, uses, shares), SCORED), "language-model", "zstd")
 
     # A context that many documents need is copied in proportion to its count, so its rows spread out.
     copies = F.floor(F.col("count") / SPREAD)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ratecraft.llm import word_blocks
 from ratecraft.llm.common import stage
 from ratecraft.llm.decontaminate import words_of
-from ratecraft.llm.word_blocks import Block
+from ratecraft.llm.word_blocks import Block, expanded, squeezed
 
 WIDTH = 1024  # maxima per sketch
 QUERIES = 1000  # queries bounded together, about
@@ -62,9 +62,8 @@ def build_index(docs: DataFrame) -> tuple[DataFrame, int, int]:
         vocabulary, doc, words, uses = postings(block)
         found = totals[0][0] if totals else np.zeros(0, np.int64)
         rarity = np.floor(1000 * np.log((2 * filled + 2) / (2 * found + 1))).astype(np.int64)
-        small = lambda a: a.astype(np.min_scalar_type(int(a.max(initial=0)))).tobytes()
         terms = np.bincount(doc, minlength=len(block.sizes))
-        row = [block.number, block.ids, block.sizes.tobytes(), vocabulary.tobytes(), rarity.tobytes(), terms.tobytes(), small(words), small(uses)]
+        row = [block.number, block.ids, *map(squeezed, (block.sizes, vocabulary, rarity, terms, words, uses))]
         kinds = [pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 6]
         return pa.table([pa.array([value], kind) for value, kind in zip(row, kinds)], [c.split()[0] for c in INDEX.split(", ")])
 
@@ -81,14 +80,12 @@ class Impacts:
     """Impacts of all words of an indexed block, with exact scores and bounds of scores."""
 
     def __init__(self, row: dict, filled: int, total: int):
-        whole = lambda name: np.frombuffer(row[name], np.int64)
-        self.vocabulary, lengths, terms = np.frombuffer(row["vocabulary"], np.uint64), whole("lengths"), whole("terms")
-        n = int(terms.sum())
-        words, uses = (np.frombuffer(row[c], f"u{len(row[c]) // n}").astype(np.int64) if n else np.zeros(0, np.int64) for c in ("words", "uses"))
+        lengths, vocabulary, rarity, terms, words, uses = (expanded(row[name]) for name in ("lengths", "vocabulary", "rarity", "terms", "words", "uses"))
+        self.vocabulary = vocabulary.view(np.uint64)
         self.doc = np.repeat(np.arange(len(terms)), terms)
         self.pairs = self.doc * len(self.vocabulary) + words
         size = 10 + 90 * lengths * filled // max(total, 1)
-        self.impact = whole("rarity")[words] * (1_000_000_000 * uses // (1000 * uses + 8 * size[self.doc]))
+        self.impact = rarity[words] * (1_000_000_000 * uses // (1000 * uses + 8 * size[self.doc]))
         self.hashes = self.vocabulary[words]
         self.named = np.array([i is not None for i in row["ids"]], bool)
         self.ids = np.array([i or 0 for i in row["ids"]], np.int64)

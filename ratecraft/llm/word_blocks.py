@@ -5,6 +5,7 @@ A block holds whole documents of about ``BLOCK_WORDS`` words: a number for every
 sends each of its keys (a word, a word sequence) once with its own count. Keys are dealt over
 shards by value, a shard adds them up and answers each block that asked. So a word that fills a
 third of the corpus costs one entry per block, and the number of shards follows the corpus.
+Arrays are stored byte by byte, lowest bytes first, and compressed.
 
 Edge cases: NULL texts count as empty; an empty text is a document without words; a text longer
 than a block makes a block of its own; rows that repeat an id stay apart.
@@ -24,12 +25,25 @@ from pyspark.sql import functions as F
 
 from ratecraft.llm.common import stage
 
-BLOCK_WORDS = 1 << 18
-SHARD_KEYS = 1 << 21  # keys that all blocks together send to one shard, about
+BLOCK_WORDS = 1 << 19
+SHARD_KEYS = 1 << 20  # keys that all blocks together send to one shard, about
+SEQUENCE_BITS = 40  # bits that tell word sequences of one shard apart; two of them meet once in a million
 BLOCKS = "block long, n_words long, ids array<long>, marks array<boolean>, sizes array<long>, words binary, vocabulary binary"
 TOTALS = "block long, level int, shard int, totals binary, first binary"
 
 
+def squeezed(values: np.ndarray) -> bytes:
+    """Whole numbers of 64 bits as compressed bytes."""
+    planes = np.ascontiguousarray(values, None if values.dtype == np.uint64 else np.int64).view(np.uint8).reshape(-1, 8)
+    return pa.compress(planes.T.tobytes(), "zstd", asbytes=True)
+
+
+def expanded(data: bytes) -> np.ndarray:
+    """The numbers that ``squeezed`` stored, as signed ones."""
+    planes = np.frombuffer(pa.CompressedInputStream(pa.BufferReader(data), "zstd").read(), np.uint8)
+    return planes.reshape(8, -1).T.copy().view(np.int64).ravel()
+
+
 class Block:
     """One block, as arrays: ``words`` index ``vocabulary``, ``doc`` is each word's document."""
 
@@ -37,13 +51,10 @@ class Block:
         self.number, self.ids = row["block"], row["ids"]
         self.marks = np.array(row["marks"], bool)
         self.sizes = np.array(row["sizes"], np.int64)
-        self.vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
-        total = int(self.sizes.sum())
-        # Numbers are stored in the smallest type that holds them all.
-        width = len(row["words"]) // total if total else 1
-        self.words = np.frombuffer(row["words"], f"u{width}").astype(np.int64)
+        self.vocabulary = expanded(row["vocabulary"]).view(np.uint64)
+        self.words = expanded(row["words"])
         self.doc = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        self.place = np.arange(total) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        self.place = np.arange(len(self.words)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
 
 
 def pack(docs: DataFrame, split: Callable[[bytes], list[bytes]], mark: Column) -> DataFrame:
@@ -78,8 +89,7 @@ def packed(number: int, ids: list, marks: list, words: list[list[bytes]]) -> pa.
     sizes = [len(w) for w in words]
     numbers = np.fromiter((known[w] for own in words for w in own), np.int64, sum(sizes))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known))
-    numbers = numbers.astype(np.min_scalar_type(max(len(known) - 1, 0)))
-    row = {"block": number, "n_words": sum(sizes), "ids": ids, "marks": marks, "sizes": sizes, "words": numbers.tobytes(), "vocabulary": hashes.tobytes()}
+    row = {"block": number, "n_words": sum(sizes), "ids": ids, "marks": marks, "sizes": sizes, "words": squeezed(numbers), "vocabulary": squeezed(hashes)}
     kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
     return pa.RecordBatch.from_pylist([row], pa.schema(list(zip(row, kinds))))
 
@@ -93,6 +103,7 @@ def add_up(blocks: DataFrame, counted: Callable[[Block], list[tuple[np.ndarray,
     n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     shards = 1 + n_words // SHARD_KEYS
     step = (1 << 64) // shards + 1
+    spare = np.uint64(max(0, 64 - SEQUENCE_BITS - shards.bit_length()))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,8 +112,9 @@ def add_up(blocks: DataFrame, counted: Callable[[Block], list[tuple[np.ndarray,
                 rows = []
                 for level, (keys, counts) in enumerate(counted(block)):
                     cuts = [0, *np.searchsorted(keys, np.array([s * step for s in range(1, shards)], np.uint64)), len(keys)]
+                    keys = keys >> spare if level else keys
                     rows += [
-                        (block.number, level, s, keys[lo:hi].tobytes(), counts[lo:hi].astype(np.uint32).tobytes())
+                        (block.number, level, s, squeezed(np.diff(keys[lo:hi], prepend=np.uint64(0))), squeezed(counts[lo:hi]))
                         for s, (lo, hi) in enumerate(zip(cuts, cuts[1:])) if hi > lo
                     ]
                 columns = zip(*rows) if rows else [[]] * 5
@@ -114,15 +126,14 @@ def add_up(blocks: DataFrame, counted: Callable[[Block], list[tuple[np.ndarray,
 
 
 def _answer(rows: pa.Table) -> pa.Table:
-    keys = [np.frombuffer(k.as_py(), np.uint64) for k in rows["keys"]]
-    counts = np.concatenate([np.frombuffer(c.as_py(), np.uint32) for c in rows["counts"]])
-    _, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    totals = np.bincount(place, counts).astype(np.int64)[place]
-    leads = np.zeros(len(place), bool)
-    leads[first] = True
+    keys = [np.cumsum(expanded(k.as_py())) for k in rows["keys"]]
     cuts = np.cumsum([len(k) for k in keys])[:-1]
-    answers = [[part.tobytes() for part in np.split(values, cuts)] for values in (totals, leads)]
-    return rows.select(["block", "level", "shard"]).append_column("totals", pa.array(answers[0], pa.binary())).append_column("first", pa.array(answers[1], pa.binary()))
+    _, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    totals = np.bincount(place, np.concatenate([expanded(c.as_py()) for c in rows["counts"]])).astype(np.int64)[place]
+    leads = np.zeros(len(place), np.int64)
+    leads[first] = 1
+    answers = [pa.array([squeezed(part) for part in np.split(values, cuts)], pa.binary()) for values in (totals, leads)]
+    return rows.select(["block", "level", "shard"]).append_column("totals", answers[0]).append_column("first", answers[1])
 
 
 def with_totals(blocks: DataFrame, totals: DataFrame, work: Callable[[Block, dict], pa.Table], schema: str) -> DataFrame:
@@ -132,7 +143,7 @@ def with_totals(blocks: DataFrame, totals: DataFrame, work: Callable[[Block, dic
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
         levels: dict[int, list] = {}
         for row in answers.sort_by([("level", "ascending"), ("shard", "ascending")]).to_pylist():
-            levels.setdefault(row["level"], []).append((np.frombuffer(row["totals"], np.int64), np.frombuffer(row["first"], bool)))
+            levels.setdefault(row["level"], []).append((expanded(row["totals"]), expanded(row["first"]) > 0))
         return work(Block(block.to_pylist()[0]), {level: tuple(map(np.concatenate, zip(*parts))) for level, parts in levels.items()})
 
     return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(run, schema)
