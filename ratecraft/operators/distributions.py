@@ -18,47 +18,52 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.distributions import normal_cdf, normal_quantile
 from ratecraft.operators.joins import join_figures
-from ratecraft.operators.ordering import seeded_sample, value_ranks
+from ratecraft.operators.ordering import seeded_sample, staged_value_counts, value_ranks
 
 
-def equal_width_histogram(df: DataFrame, value: str, bins: int = 40) -> DataFrame:
-    """Counts in ``bins`` equal-width bins over [min, max]; the last bin also holds the max.
+def equal_width_histograms(df: DataFrame, columns: Sequence[str], bins: int = 40, label: str = "variable") -> DataFrame:
+    """Counts in ``bins`` equal-width bins of each column over its own [min, max].
 
-    Every bin is listed, empty ones with count 0. When all values are equal every value is
-    in bin 0 and all edges equal that value. The range is found first (one small job) and
-    enters the plan as constants, so the binning is one narrow scan and a tiny aggregate.
+    The last bin also holds the maximum. Every bin is listed, empty ones with count 0;
+    columns without values have none. When all values are equal every value is in bin 0 and
+    all edges equal that value. All ranges are found in one small job and enter the plan as
+    constants, so binning all columns is one narrow scan and a tiny aggregate.
     """
-    v = F.col(value).cast("double")
-    rows = df.select(v.alias("v")).where(F.col("v").isNotNull())
-    lo, hi = rows.agg(F.min("v"), F.max("v")).first()
+    values = {c: F.col(f"`{c}`").cast("double") for c in columns}
+    found = df.agg(*[F.struct(F.min(v), F.max(v)) for v in values.values()]).first()
+    ranges = {c: tuple(r) for c, r in zip(columns, found) if r[0] is not None}
     spark = df.sparkSession
-    if lo is None:
-        return spark.createDataFrame([], "bin int, bin_lo double, bin_hi double, count bigint")
-    width = (hi - lo) / bins
-    lo_c, width_c = F.lit(float(lo)), F.lit(float(width))
-    raw = F.floor((F.col("v") - lo_c) / width_c).cast("int")
-
-    def edge(i: Column) -> Column:
-        return lo_c + i * width_c
-
-    # Guard floating error at bin edges so that bin i is exactly [lo + i w, lo + (i + 1) w).
-    fixed = (
-        F.when(F.col("v") < edge(raw), raw - F.lit(1))
-        .when(F.col("v") >= edge(raw + F.lit(1)), raw + F.lit(1))
-        .otherwise(raw)
-    )
-    bin_of = F.lit(0) if hi == lo else F.least(F.greatest(fixed, F.lit(0)), F.lit(bins - 1))
-    counts = rows.select(bin_of.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    return join_figures(grid, counts, ["bin"], "left", max_rows=bins).select(
-        "bin",
-        (lo_c + F.col("bin") * width_c).alias("bin_lo"),
-        F.when(F.col("bin") == F.lit(bins - 1), F.lit(float(hi))).otherwise(
-            lo_c + (F.col("bin") + F.lit(1)) * width_c).alias("bin_hi"),
+    if not ranges:
+        return spark.createDataFrame([], f"`{label}` string, bin int, bin_lo double, bin_hi double, count bigint")
+    placed = [F.struct(F.lit(c).alias(label), _bin_of(values[c], lo, hi, bins).alias("bin")) for c, (lo, hi) in ranges.items()]
+    counts = df.select(F.inline(F.array(*placed))).where(F.col("bin").isNotNull()).groupBy(label, "bin").agg(F.count(F.lit(1)).alias("count"))
+    edges = F.array(*[
+        F.struct(F.lit(c).alias(label), F.lit(float(lo)).alias("lo"), F.lit(float(hi)).alias("hi"), F.lit(float((hi - lo) / bins)).alias("width"))
+        for c, (lo, hi) in ranges.items()
+    ])
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"), F.inline(edges))
+    return join_figures(grid, counts, [label, "bin"], "left", max_rows=bins * len(ranges)).select(
+        label, "bin", (F.col("lo") + F.col("bin") * F.col("width")).alias("bin_lo"),
+        F.when(F.col("bin") == F.lit(bins - 1), F.col("hi")).otherwise(F.col("lo") + (F.col("bin") + F.lit(1)) * F.col("width")).alias("bin_hi"),
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
     )
 
 
+def _bin_of(v: Column, lo: float, hi: float, bins: int) -> Column:
+    """Bin of a value, exactly ``[lo + i w, lo + (i + 1) w)`` despite rounding; NULL for NULL."""
+    low, width = F.lit(float(lo)), F.lit(float((hi - lo) / bins))
+    if hi == lo:
+        return F.when(v.isNotNull(), F.lit(0))
+    raw = F.floor((v - low) / width).cast("int")
+    fixed = F.when(v < low + raw * width, raw - F.lit(1)).when(v >= low + (raw + F.lit(1)) * width, raw + F.lit(1)).otherwise(raw)
+    return F.when(v.isNotNull(), F.least(F.greatest(fixed, F.lit(0)), F.lit(bins - 1)))
+
+
+def equal_width_histogram(df: DataFrame, value: str, bins: int = 40) -> DataFrame:
+    """The histogram of one column (see :func:`equal_width_histograms`)."""
+    return equal_width_histograms(df, [value], bins).drop("variable")
+
+
 def density_curve(df: DataFrame, value: str, group: str, grid: int = 200, cut: float = 3.0,
                   max_groups: int | None = None, cells_per_bandwidth: int = 1000) -> DataFrame:
     """Gaussian kernel density per group on an evenly spaced grid, Scott's bandwidth ``s n^(-1/5)``.
@@ -218,7 +223,8 @@ def normality_all_rows(df: DataFrame, variables: dict[str, Column], span: int =
     names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, variables))).alias("variable"))
     facts = long.groupBy("variable").agg(
         F.avg("value").alias("mean"), (F.var_pop("value") * F.count(F.lit(1))).alias("squares"), F.count(F.lit(1)).alias("size"))
-    ranked = join_figures(value_ranks(long, "value", ["variable"], max_groups=len(variables)), facts, ["variable"], "inner", len(variables))
+    counts = staged_value_counts(long, "value", ["variable"])
+    ranked = join_figures(value_ranks(counts, "value", ["variable"], max_groups=len(variables), weight="copies"), facts, ["variable"], "inner", len(variables))
     last = F.col("start") + F.col("cnt") - F.lit(1)
     spans = ranked.select("variable", "n", (F.col("value") - F.col("mean")).alias("x"), last.alias("last"),
                           F.explode(F.sequence("start", last, F.lit(span).cast("bigint"))).alias("lo")).repartition("variable", "lo")

@@ -34,6 +34,50 @@ def _sig(p: Column) -> Column:
     return F.coalesce(p < F.lit(presets.ALPHA), F.lit(False))
 
 
+# Moments shared by several tests ---------------------------------------------------------
+
+
+def cell_moments(df: DataFrame, cells: dict[str, Column], x: str = "price", y: str = "wilson_score") -> DataFrame:
+    """Moments of ``y``, and of its pairs with ``x``, per combination of the category columns ``cells``.
+
+    Written once. Tests over any of the categories, or over all rows, pool these few rows, so
+    any number of tests costs one scan.
+    """
+    v, both = F.col(y).cast("double"), F.col(x).isNotNull() & F.col(y).isNotNull()
+    px, py = F.when(both, F.col(x).cast("double")), F.when(both, v)
+    found = df.groupBy(*[c.alias(name) for name, c in cells.items()]).agg(
+        F.count(v).alias("n"), F.avg(v).alias("mean"), (F.var_pop(v) * F.count(v)).alias("squares"), F.min(v).alias("least"), F.max(v).alias("most"),
+        F.regr_count(py, px).alias("pairs"), F.avg(px).alias("mean_x"), F.avg(py).alias("mean_y"),
+        F.regr_sxx(py, px).alias("sxx"), F.regr_syy(py, px).alias("syy"), F.regr_sxy(py, px).alias("sxy"), F.min(px).alias("least_x"), F.max(px).alias("most_x"),
+    )
+    path = run_folder(df.sparkSession, "moments")
+    found.write.parquet(path)
+    return df.sparkSession.read.schema(found.schema).parquet(path)
+
+
+def pooled_moments(cells: DataFrame, group: str) -> DataFrame:
+    """Per non-NULL ``group``: n, mean and sample variance, from the rows of :func:`cell_moments`."""
+    one = Window.partitionBy("_g")
+    known = cells.withColumn("_g", F.col(group)).where(F.col("_g").isNotNull() & (F.col("n") > F.lit(0)))
+    pooled = F.sum(F.col("n") * F.col("mean")).over(one) / F.sum("n").over(one)
+    flat = F.min("least").over(one) == F.max("most").over(one)
+    known = known.withColumns({"_mean": F.when(flat, F.col("least")).otherwise(pooled), "_flat": flat})
+    gap = F.col("mean") - F.col("_mean")
+    squares = F.when(F.first("_flat"), F.lit(0.0)).otherwise(F.sum(F.col("squares") + F.col("n") * gap * gap))
+    return known.groupBy("_g").agg(
+        F.sum("n").alias("n"), F.first("_mean").alias("mean"), F.try_divide(squares, F.sum("n") - F.lit(1)).alias("var"))
+
+
+def pooled_correlation(cells: DataFrame) -> DataFrame:
+    """``n`` and the correlation ``_r`` of all pairs, from the rows of :func:`cell_moments`."""
+    share = lambda c: F.sum(F.col("pairs") * F.col(c)).over(_all_rows()) / F.sum("pairs").over(_all_rows())
+    rows = cells.where(F.col("pairs") > F.lit(0)).withColumns({"_x": F.col("mean_x") - share("mean_x"), "_y": F.col("mean_y") - share("mean_y")})
+    total = lambda within, a, b: F.sum(F.col(within) + F.col("pairs") * F.col(a) * F.col(b))
+    flat = (F.min("least_x") == F.max("most_x")) | (F.min("least") == F.max("most"))
+    r = F.try_divide(total("sxy", "_x", "_y"), F.sqrt(total("sxx", "_x", "_x") * total("syy", "_y", "_y")))
+    return rows.agg(F.coalesce(F.sum("pairs"), F.lit(0)).alias("n"), F.when(~flat, r).alias("_r"))
+
+
 # Two-group comparison ------------------------------------------------------------------
 
 
@@ -55,8 +99,11 @@ def welch_t_test(df: DataFrame, value: str = "wilson_score", group: str = "is_fr
 
     Groups smaller than ``min_sample`` give t = 0, p = 1, NULL df and zero means/stds.
     """
+    return _welch_of(two_group_moments(df, value, group, a, b), min_sample, labels)
+
+
+def _welch_of(m: DataFrame, min_sample: int = presets.MIN_GROUP_SAMPLE, labels: tuple[str, str] = ("paid", "free")) -> DataFrame:
     la, lb = labels
-    m = two_group_moments(df, value, group, a, b)
     valid = (F.col("n_a") >= F.lit(min_sample)) & (F.col("n_b") >= F.lit(min_sample))
     sa, sb = F.col("var_a") / F.col("n_a"), F.col("var_b") / F.col("n_b")
     t = F.try_divide(F.col("mean_a") - F.col("mean_b"), F.sqrt(sa + sb))
@@ -86,7 +133,10 @@ def welch_t_test(df: DataFrame, value: str = "wilson_score", group: str = "is_fr
 def cohens_d(df: DataFrame, value: str = "wilson_score", group: str = "is_free", a: int = 0, b: int = 1,
              min_sample: int = presets.MIN_GROUP_SAMPLE) -> DataFrame:
     """Cohen's d of ``a`` minus ``b`` over the pooled sample standard deviation, with a size label."""
-    m = two_group_moments(df, value, group, a, b)
+    return _cohens_d_of(two_group_moments(df, value, group, a, b), min_sample)
+
+
+def _cohens_d_of(m: DataFrame, min_sample: int = presets.MIN_GROUP_SAMPLE) -> DataFrame:
     valid = (F.col("n_a") >= F.lit(min_sample)) & (F.col("n_b") >= F.lit(min_sample))
     pooled = F.sqrt(F.try_divide(
         (F.col("n_a") - F.lit(1)) * F.col("var_a") + (F.col("n_b") - F.lit(1)) * F.col("var_b"),
@@ -163,7 +213,10 @@ def one_way_anova(df: DataFrame, value: str, group: Column | str, group_word: st
     F = 0, p = 1, eta squared = 0 and label ``N/A``. F is +Infinity when all variation is
     between groups.
     """
-    m = group_moments(df, value, group)
+    return _anova_of(group_moments(df, value, group), group_word)
+
+
+def _anova_of(m: DataFrame, group_word: str) -> DataFrame:
     grand = F.sum(F.col("n") * F.col("mean")).over(_all_rows()) / F.sum("n").over(_all_rows())
     m = m.withColumn("_grand", grand)
     s = m.agg(
@@ -211,6 +264,10 @@ def correlation_test(pairs: DataFrame, x: Column, y: Column, min_rows: int = 3)
     both = pairs.select(x.cast("double").alias("_x"), y.cast("double").alias("_y")).where(
         F.col("_x").isNotNull() & F.col("_y").isNotNull())
     s = both.agg(F.count(F.lit(1)).alias("n"), pearson_r(F.col("_x"), F.col("_y")).alias("_r"))
+    return _correlation_of(s, min_rows)
+
+
+def _correlation_of(s: DataFrame, min_rows: int = 3) -> DataFrame:
     valid = F.col("n") >= F.lit(min_rows)
     r = F.when(valid, F.col("_r")).otherwise(F.lit(0.0))
     return s.select(
@@ -222,7 +279,10 @@ def correlation_test(pairs: DataFrame, x: Column, y: Column, min_rows: int = 3)
 
 def pearson_test(df: DataFrame, x: str = "price", y: str = "wilson_score") -> DataFrame:
     """Pearson test with strength, direction and verdict labels."""
-    base = correlation_test(df, F.col(x), F.col(y))
+    return _judged_correlation(correlation_test(df, F.col(x), F.col(y)))
+
+
+def _judged_correlation(base: DataFrame) -> DataFrame:
     strength = size_label("r", presets.CORRELATION_THRESHOLDS, ("No correlation", "Weak", "Moderate", "Strong"))
     direction = F.when(F.col("r") < F.lit(0.0), F.lit("negative")).when(F.col("r").isNotNull(), F.lit("positive"))
     verdict = F.when(
@@ -467,25 +527,35 @@ def bootstrap_mean_interval(df: DataFrame, value: str = "wilson_score", group: s
 
 
 def test_summary(df: DataFrame, tier: Column) -> DataFrame:
-    """Four-row verification table: t-test, correlation and the two ANOVAs, with effect sizes."""
-    welch = welch_t_test(df)
-    d = cohens_d(df)
+    """Four-row verification table: t-test, correlation and the two ANOVAs, with effect sizes.
+
+    All four come from one table of moments per free flag, price band and popularity tier.
+    """
+    cells = cell_moments(df, {"is_free": F.col("is_free"), "band": F.col("price_group"), "tier": tier})
+    by_flag = pooled_moments(cells, "is_free")
+    side = lambda flag, name: [
+        F.coalesce(F.max(F.when(F.col("_g") == F.lit(flag), F.col("n"))), F.lit(0)).alias(f"n_{name}"),
+        *[F.max(F.when(F.col("_g") == F.lit(flag), F.col(c))).alias(f"{c}_{name}") for c in ("mean", "var")],
+    ]
+    paid_and_free = by_flag.agg(*side(0, "a"), *side(1, "b"))
+    welch = _welch_of(paid_and_free)
+    d = _cohens_d_of(paid_and_free)
     t1 = welch.select(F.lit(1).alias("_k"), "t", "p", "verdict").join(d.select(F.lit(1).alias("_k"), "d"), "_k")
     row1 = t1.select(
         F.lit(1).alias("position"), F.lit("Welch's T-test").alias("test"), F.lit("Free vs Paid").alias("comparison"),
         F.col("t").alias("statistic"), F.col("p").alias("p_value"), F.lit("Cohen's d").alias("effect_name"),
         F.col("d").alias("effect_size"), F.col("verdict").alias("interpretation"))
-    pr = pearson_test(df)
+    pr = _judged_correlation(_correlation_of(pooled_correlation(cells)))
     row2 = pr.select(
         F.lit(2).alias("position"), F.lit("Pearson Correlation").alias("test"),
         F.lit("Price vs Wilson Score").alias("comparison"), F.col("r").alias("statistic"), F.col("p").alias("p_value"),
         F.lit("r^2").alias("effect_name"), F.col("r2").alias("effect_size"), F.col("verdict").alias("interpretation"))
-    band = one_way_anova(df, "wilson_score", "price_group")
+    band = _anova_of(pooled_moments(cells, "band"), "groups")
     row3 = band.select(
         F.lit(3).alias("position"), F.lit("One-way ANOVA (Price)").alias("test"), F.lit("Price groups").alias("comparison"),
         F.col("f").alias("statistic"), F.col("p").alias("p_value"), F.lit("eta^2").alias("effect_name"),
         F.col("eta_sq").alias("effect_size"), F.col("verdict").alias("interpretation"))
-    pop = one_way_anova(df, "wilson_score", tier, group_word="tiers")
+    pop = _anova_of(pooled_moments(cells, "tier"), "tiers")
     row4 = pop.select(
         F.lit(4).alias("position"), F.lit("One-way ANOVA (Popularity)").alias("test"),
         F.lit("Popularity tiers").alias("comparison"), F.col("f").alias("statistic"), F.col("p").alias("p_value"),

@@ -57,6 +57,17 @@ def bucketed(df: DataFrame, value: str, groups: Sequence[str], buckets: int | No
     return joined.withColumn("bucket", bucket.cast("int")).drop("_edges")
 
 
+def staged_value_counts(df: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:
+    """Distinct non-NULL values of ``value`` per group with their count ``copies``, written once.
+
+    Ranks and every figure taken from them read this table, so the rows are scanned once.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("copies"))
+    path = run_folder(df.sparkSession, "value-counts")
+    counts.write.parquet(path)
+    return df.sparkSession.read.schema(counts.schema).parquet(path)
+
+
 def value_ranks(df: DataFrame, value: str, groups: Sequence[str] = (), buckets: int | None = None,
                 max_groups: int | None = None, weight: str | None = None) -> DataFrame:
     """Distinct non-NULL values of ``value`` per group with their rank span.
@@ -110,7 +121,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: S
     ranked table, through an equi-join on the group and a range filter.
     """
     df, keys, max_groups = _grouped(df, groups, max_groups)
-    found = _quantiles_of(value_ranks(df, value, keys, buckets, max_groups), value, probs, keys)
+    counts = staged_value_counts(df, value, keys)
+    found = _quantiles_of(value_ranks(counts, value, keys, buckets, max_groups, "copies"), value, probs, keys)
     return found if groups else found.drop(_ALL)
 
 
@@ -141,10 +153,10 @@ def box_summary(df: DataFrame, value: str, groups: Sequence[str] = (), buckets:
 
     Quartiles interpolate at ``(n - 1) p``; the whiskers are the most extreme values still
     inside the fences; outliers are values beyond the whiskers (copies counted). All figures
-    come from the table of distinct values and their counts, not from the rows.
+    come from one staged table of distinct values and their counts, not from the rows.
     """
     df, keys, max_groups = _grouped(df, groups, max_groups)
-    ranked = value_ranks(df, value, keys, buckets, max_groups)
+    ranked = value_ranks(staged_value_counts(df, value, keys), value, keys, buckets, max_groups, "copies")
     q = _quantiles_of(ranked, value, (0.25, 0.5, 0.75), keys).select(
         *keys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
     )
@@ -219,3 +231,13 @@ def seeded_sample(df: DataFrame, n: int, seed: int, key_cols: Sequence[str],
 def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] = ("appid",)) -> DataFrame:
     """The first ``n`` rows in ``order_by`` order (a top-n, planned as a per-partition limit)."""
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by]).limit(n)
+
+
+def first_distinct_rows(df: DataFrame, n: int, key: str) -> DataFrame:
+    """The first ``n`` distinct rows in the order of ``key``.
+
+    They all lie among the ``n`` smallest keys, so only rows with these are compared whole.
+    """
+    keys = df.select(F.col(key).alias("_key")).distinct().orderBy(F.col("_key").asc_nulls_last()).limit(n)
+    near = df.join(F.broadcast(keys), F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+    return preview(near.dropDuplicates(), n, [key])

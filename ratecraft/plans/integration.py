@@ -9,6 +9,7 @@ them costs no extra pass.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ratecraft import presets
 from ratecraft.functions.cleaning import blank_to_null, parse_release_date, to_number
-from ratecraft.session import read_table, run_folder
+from ratecraft.session import read_table, shared_folder
 from ratecraft.sources.files import write_parquet
 from ratecraft.sources.landed import (
     detail_attempts,
@@ -25,6 +26,7 @@ from ratecraft.sources.landed import (
     ingest_listing_pages,
     parse_detail_responses,
 )
+from ratecraft.sources.versions import name_version, read_version
 
 log = logging.getLogger(__name__)
 
@@ -177,7 +179,16 @@ def unmatched_detail_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_raw_catalog_job(spark: SparkSession, base: str) -> DataFrame:
-    """Integrate landed payloads, write the raw table to a fresh run folder and return it."""
-    out = run_folder(spark, "raw_catalog") + "/raw_games"
-    build_and_write_raw(read_table(spark, base, "listing_pages"), read_table(spark, base, "detail_responses"), out)
-    return spark.read.parquet(out)
+    """Integrate landed payloads into the next version of the raw table and return it.
+
+    The table lies at :func:`raw_catalog_folder`. Readers of :func:`read_version` get the new
+    version once it is complete, and keep the previous one if the run fails.
+    """
+    root, folder = raw_catalog_folder(spark), f"data-{uuid.uuid4().hex[:12]}"
+    build_and_write_raw(read_table(spark, base, "listing_pages"), read_table(spark, base, "detail_responses"), f"{root}/{folder}")
+    return read_version(spark, root, name_version(spark, root, folder))
+
+
+def raw_catalog_folder(spark: SparkSession) -> str:
+    """Where the versions of the raw table lie in the shared folder."""
+    return f"{shared_folder(spark)}/ratecraft/raw_catalog"

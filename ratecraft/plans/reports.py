@@ -419,6 +419,11 @@ def drilldown_year_overview(spark: SparkSession, base: str, year: int = 2025) ->
     return inf.year_overview(_catalog(spark, base), year)
 
 
+def raw_preview(spark: SparkSession, base: str, rows: int = 3) -> DataFrame:
+    """The first raw items, before any cleaning."""
+    return order.first_distinct_rows(read_table(spark, base, "raw_games"), rows, "appid")
+
+
 # Distributions ---------------------------------------------------------------------------
 
 
@@ -427,23 +432,14 @@ def price_histogram(spark: SparkSession, base: str, bins: int = 40) -> DataFrame
     return dist.equal_width_histogram(_catalog(spark, base), "price", bins)
 
 
-def _histograms(df: DataFrame, columns: Sequence[str], bins: int, label: str) -> DataFrame:
-    """One equal-width histogram per column, each over its own range, stacked with a label column."""
-    parts = [dist.equal_width_histogram(df, c, bins).select(F.lit(c).alias(label), "*") for c in columns]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def score_histograms(spark: SparkSession, base: str, bins: int = 50) -> DataFrame:
     """Equal-width histograms of the raw ratio and the Wilson score, each over its own range."""
-    return _histograms(_catalog(spark, base), ("rating_ratio", "wilson_score"), bins, "metric")
+    return dist.equal_width_histograms(_catalog(spark, base), ("rating_ratio", "wilson_score"), bins, "metric")
 
 
 def variable_histograms(spark: SparkSession, base: str, bins: int = 30) -> DataFrame:
     """Equal-width histograms of ratio, price and score, as plotted beside their skewness."""
-    return _histograms(_catalog(spark, base), ("rating_ratio", "price", "wilson_score"), bins, "variable")
+    return dist.equal_width_histograms(_catalog(spark, base), ("rating_ratio", "price", "wilson_score"), bins, "variable")
 
 
 def price_histogram_under_60(spark: SparkSession, base: str, bins: int = 40, below: float = 60.0) -> DataFrame:

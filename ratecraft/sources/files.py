@@ -87,9 +87,32 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return raw.select(*cols)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headered CSV whose schema is not declared (text columns; types inferred)."""
-    return spark.read.options(**_CSV_READ_OPTIONS).option("inferSchema", "true").csv(path)
+# Fields that stand for a missing value in a file without declared types, quoted or not.
+MISSING_TEXTS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+    "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+
+def read_csv_inferred(spark: SparkSession, path: str, missing: Sequence[str] = MISSING_TEXTS) -> DataFrame:
+    """Read a headered CSV whose schema is not declared, with the types that all its fields allow.
+
+    A column is BIGINT if all its values are 64-bit integers, else DOUBLE if all are decimal
+    numbers, else BOOLEAN if all are ``True`` or ``False``, else text, as is a column without
+    values. Fields equal to one of ``missing`` are NULL. The types come from one aggregate over
+    the whole file, never from its first rows.
+    """
+    raw = spark.read.options(**_CSV_READ_OPTIONS).option("inferSchema", "false").csv(path)
+    text = raw.select(*[F.when(~F.col(f"`{c}`").isin(*missing), F.col(f"`{c}`")).alias(c) for c in raw.columns])
+    checks = {
+        "bigint": lambda c: c.rlike(r"^[+-]?[0-9]+\z") & c.try_cast("bigint").isNotNull(),
+        "double": lambda c: c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"),
+        "boolean": lambda c: c.isin("True", "False"),
+    }
+    fits = [F.array(*[F.bool_and(F.when(F.col(f"`{c}`").isNotNull(), check(F.col(f"`{c}`")))) for check in checks.values()]) for c in text.columns]
+    found = text.agg(*fits).first() if fits else []
+    types = [next((name for name, fit in zip(checks, column) if fit), "string") for column in found]
+    return text.select(*[F.col(f"`{c}`").cast(kind).alias(c) for c, kind in zip(text.columns, types)])
 
 
 def _list_literal(tags: Column) -> Column:
@@ -104,14 +127,14 @@ def _list_literal(tags: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(F.transform(tags, literal), ", "), F.lit("]"))
 
 
-def write_published_csv(df: DataFrame, path: str) -> None:
+def write_published_csv(df: DataFrame, path: str, gaps_as_decimals: bool = True) -> None:
     """Write the catalog in the CSV form in which it is distributed.
 
     NULL and empty text are empty fields, tag lists are list literals, booleans are ``True``
     or ``False``, and whole numbers end in ``.0`` in columns that hold a NULL (found with one
-    aggregate beforehand).
+    aggregate beforehand), unless ``gaps_as_decimals`` is false.
     """
-    whole = [f.name for f in df.schema.fields if isinstance(f.dataType, T.IntegralType)]
+    whole = [f.name for f in df.schema.fields if gaps_as_decimals and isinstance(f.dataType, T.IntegralType)]
     gaps = df.agg(F.lit(0), *[F.max(F.col(f"`{c}`").isNull()) for c in whole]).first()[1:]
     decimal = {c for c, gap in zip(whole, gaps) if gap}
     cols = []

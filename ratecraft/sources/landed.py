@@ -1,8 +1,9 @@
 """Landed crawler payloads: listing pages and store-detail responses.
 
 Both kinds arrive as rows holding JSON text. They are parsed against declared schemas
-(never inferred) and reduced to one row per app id with a hash aggregate, which combines
-map-side before the shuffle, so a hot id never gathers more than one row per partition.
+(never inferred) and reduced to one row per app id. Batch jobs write the parsed records once,
+choose each id's record by two numbers in a hash aggregate and then fetch only the chosen ones.
+Streams combine whole records, as their batches are small and have to merge.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratecraft.functions.cleaning import to_strict_integer
+from ratecraft.session import run_folder
 
 # Listing record as it appears under its id key. Numbers are read as text and converted
 # with an explicit whole-number check, so a malformed value nulls one field, not the record.
@@ -142,9 +144,27 @@ def first_record_per_app(records: DataFrame) -> DataFrame:
     )
 
 
+def keep_first(records: DataFrame, order: Column) -> DataFrame:
+    """Per app id, the record with the smallest ``order``, a whole number, NULL last; of equal ones, any.
+
+    The records are written to the shared folder with a row number. Numbers have a fixed
+    width, so they are combined in place before the shuffle, and the wide records are neither
+    sorted nor combined: each id's row number fetches its record.
+    """
+    path = run_folder(records.sparkSession, "landed-records")
+    numbered = records.withColumns({"_order": F.coalesce(order, F.lit((1 << 63) - 1)), "_row": F.monotonically_increasing_id()})
+    numbered.write.parquet(path)
+    rows = records.sparkSession.read.schema(numbered.schema).parquet(path)
+    chosen = rows.groupBy("appid").agg(F.min_by("_row", "_order").alias("_row"))
+    return rows.join(chosen.hint("shuffle_hash"), ["appid", "_row"]).select(*records.columns)
+
+
 def ingest_listing_pages(pages: DataFrame) -> DataFrame:
-    """Landed listing pages -> one row per app id, first record in listing order wins."""
-    return first_record_per_app(listing_records(pages))
+    """Landed listing pages -> one row per app id, first record in listing order wins.
+
+    Page numbers are below 2**32.
+    """
+    return keep_first(listing_records(pages), F.col("page") * F.lit(1 << 31) + F.col("pos")).select(*LISTING_COLUMNS)
 
 
 def parse_detail_responses(responses: DataFrame) -> DataFrame:
@@ -213,7 +233,8 @@ def latest_valid_detail(parsed: DataFrame) -> DataFrame:
 
 def ingest_detail_responses(responses: DataFrame) -> DataFrame:
     """Landed detail responses -> one row per app id from its latest valid response."""
-    return latest_valid_detail(parse_detail_responses(responses))
+    valid = parse_detail_responses(responses).where(F.col("valid")).select(*DETAIL_COLUMNS)
+    return keep_first(valid, -F.unix_micros("fetched_at"))
 
 
 def detail_attempts(parsed: DataFrame) -> DataFrame:

@@ -79,6 +79,7 @@ JOBS = {
     "variable_histograms": reports.variable_histograms,
     "price_histogram_under_60": reports.price_histogram_under_60,
     "describe_raw_prices": reports.describe_raw_prices,
+    "raw_preview": reports.raw_preview,
 }
 
 
