@@ -8,16 +8,19 @@ chained: a Fenwick tree finds, for every match, the best earlier one that preced
 texts, less a cost for the gap. Chains are then aligned word by word and kept if four words
 in five agree over at least ``PASSAGE`` words.
 
-The first place may hold only a part of what later ones share. So the word triples that a
-document has in or beside an alignment, and its partner has not, are seeds of the next round
-among the documents that met this partner. Each round is linear, and the rounds end when no
-two documents have such a triple in common.
+The first place may hold only a part of what later ones share. So word triples that a document
+has in or beside an alignment, and its partner has not, are seeds of the next round among the
+documents that met this partner: those next to an agreement, and of the rest again the
+smallest hashes of a sliding window. An alignment that reaches the end of the words looked at is
+resumed with more of them. Each round is linear, and the rounds end when no two documents have a
+seed in common.
 
 Words are compared with A-Z lower-cased and punctuation dropped. Edge cases: NULL, empty and
 short texts share nothing; exact copies share their whole text with the first copy; a
 passage repeated inside one document is shared with its own first place; words that come
-again within ``PASSAGE`` words, as in a list of one word, are one run and no repetition; an
-empty table gives an empty result; extra columns are ignored.
+again within ``PASSAGE`` words, as in a list of one word, are one run and no repetition; rows
+that repeat an id and its text are one document, further texts of an id are documents of their
+own under this id; an empty table gives an empty result; extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.llm.common import stage
 from ratecraft.llm.decontaminate import words_of
+from ratecraft.llm.simhash import with_row_ids
 
 SHINGLE = 5
 PASSAGE = 50  # least words of a passage
@@ -40,9 +44,11 @@ WINDOW = 8  # shingles of which the smallest is a seed; short, so that some seed
 SIMILARITY = 0.8
 GAP_COST = 0.01  # of a seed's worth, per word skipped in either text
 REACH = 12  # words that an alignment may skip at a difference
-MARGIN = 128  # words looked at beyond a chain's ends, where changes may have hidden the seeds
+MARGIN = 128  # least words looked at beyond a chain's ends, where changes may have hidden the seeds
 STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 
+LARGEST = np.uint64((1 << 64) - 1)
+
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     """``pick`` (minimum or maximum) over every window of ``width`` values."""
@@ -54,6 +60,13 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(values[:len(values) - rest], values[rest:]) if rest else values
 
 
+def _smallest(hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash is the smallest of a whole window that holds it."""
+    least, edge = _sliding(hashes, WINDOW, np.minimum), np.zeros(WINDOW - 1, np.uint64)
+    # A hash is the smallest of some window exactly if the largest of its windows' minima is its own.
+    return _sliding(np.concatenate([edge, least, edge]), WINDOW, np.maximum) == hashes
+
+
 def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Short word codes of a text, and its seeds with the word positions they begin at."""
     words = words_of(text)
@@ -64,10 +77,7 @@ def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return codes, np.zeros(0, np.int64), np.zeros(0, np.int32)
     shingles = sum(hashes[i:i + count] * step for i, step in enumerate(STEPS))
     shingles ^= shingles >> np.uint64(29)
-    least = _sliding(shingles, WINDOW, np.minimum)
-    # A shingle is the smallest of some window exactly if the largest of its windows' minima is its own.
-    edge = np.zeros(WINDOW - 1, np.uint64)
-    chosen = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), WINDOW, np.maximum) == shingles)
+    chosen = np.flatnonzero(_smallest(shingles))
     keys = shingles[chosen]
     order = np.lexsort((chosen, keys))
     keys, chosen = keys[order], chosen[order]
@@ -161,6 +171,11 @@ def unmatched(a: np.ndarray, b: np.ndarray, stretch: tuple[int, int, int, int],
     new = ~np.isin(own, triples(b[max(0, partner_start - REACH - 3):partner_end + REACH + 3].astype(np.uint64)))
     if not inside:
         new[max(0, start - low):max(0, end - low - 2)] = False
+    beside = np.concatenate([[True], new, [True]])
+    beside = ~(beside[:-2] & beside[2:])
+    hashes, edge = own * STEPS[2], np.full(WINDOW - 1, LARGEST)
+    hashes = np.where(new, hashes ^ hashes >> np.uint64(29), LARGEST)
+    new &= beside | _smallest(np.concatenate([edge, hashes, edge]))[WINDOW - 1:1 - WINDOW]
     return own[new], np.flatnonzero(new) + low
 
 
@@ -179,18 +194,42 @@ def shared_passages(docs: DataFrame) -> DataFrame:
             lists = (pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([f[part] for f in found]))) for part in (1, 2)) if found else ([], [])
             yield pa.record_batch([batch.column(0), pa.array([c.tobytes() for c, _, _ in found], pa.binary()), *lists], ["doc_id", "codes", "keys", "places"])
 
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary"))
+    texts, names = _documents(docs)
     table = stage(texts.mapInArrow(read, "doc_id long, codes binary, keys array<long>, places array<int>"), "passage-seeds")
 
     owned = table.select(F.col("doc_id").alias("owner"), "codes")
     seeded, found = table, []
     while True:
-        chains = stage(_chains(seeded), "passage-chains")
+        chains = _chains(seeded)
+        if found:
+            # The stretch so far is a chain of one match, and as many words again are looked at.
+            chains = chains.unionByName(seeded.where("unfinished").select(
+                "doc_id", "partner_id", F.col("start").alias("first"), (F.col("end") - 1).alias("last"),
+                F.col("partner_start").alias("partner_first"), (F.col("partner_end") - 1).alias("partner_last"), F.lit(1).cast("long").alias("more"),
+                F.array("start").alias("here"), F.array("partner_start").alias("there"),
+            ))
+        chains = stage(chains, "passage-chains")
         if found and chains.isEmpty():
             break
         seeded = stage(_aligned(chains, owned), "passage-alignments")
-        found.append(seeded.where("similarity is not null").select(*FOUND))
-    return reduce(DataFrame.unionByName, found).distinct()
+        found.append(seeded.where("similarity is not null and not unfinished").select(*FOUND))
+    passages = reduce(DataFrame.unionByName, found).distinct()
+    for column in ("doc_id", "partner_id") if names else ():
+        given = names.select(F.col("row_id").alias(column), F.col("doc_id").alias("given"))
+        passages = passages.join(given, column, "left").withColumn(column, F.coalesce("given", column)).select(*FOUND)
+    return passages
+
+
+def _documents(docs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``doc_id`` and ``text`` (binary) of every document, and the given ids of those that had to be
+    renamed because another text has the same, if there are any."""
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    repeated = texts.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return texts.withColumn("text", F.col("text").cast("binary")), None
+    rows = with_row_ids(texts.join(repeated, "doc_id", "left_anti").union(texts.join(repeated, "doc_id", "left_semi").distinct()), "row_id")
+    rows = stage(rows, "passage-texts")
+    return rows.select(F.col("row_id").alias("doc_id"), F.col("text").cast("binary").alias("text")), rows.where("row_id <> doc_id").select("row_id", "doc_id")
 
 
 def _chains(seeded: DataFrame) -> DataFrame:
@@ -225,32 +264,34 @@ def _chains(seeded: DataFrame) -> DataFrame:
 def _aligned(chains: DataFrame, owned: DataFrame) -> DataFrame:
     """Passages found along the chains, and the seeds that are left for the next round."""
     # Both sides' words come from one join; a partner shared by very many is split as skew.
+    margin = F.greatest(F.lit(MARGIN), F.col("last") - F.col("first"))
     side = lambda name, owner, lo, hi: chains.select(
-        *CHAIN, F.lit(name).alias("side"), F.col(name).alias("places"), F.col(owner).alias("owner"), F.greatest(F.lit(0), F.col(lo) - MARGIN).alias("lo"), (F.col(hi) + MARGIN).alias("hi")
+        *CHAIN, F.lit(name).alias("side"), F.col(name).alias("places"), F.col(owner).alias("owner"), F.greatest(F.lit(0), F.col(lo) - margin).alias("lo"), (F.col(hi) + margin).alias("hi")
     )
     wanted = side("here", "doc_id", "first", "last").unionByName(side("there", "partner_id", "partner_first", "partner_last"))
     cut = F.substring(F.col("codes"), (2 * F.col("lo") + 1).cast("int"), (2 * (F.col("hi") - F.col("lo"))).cast("int"))
-    sides = wanted.join(owned, "owner").select(*CHAIN, F.struct("side", "lo", cut.alias("words"), "places").alias("part"))
+    sides = wanted.join(owned, "owner").select(*CHAIN, F.struct("side", "lo", (F.octet_length("codes") > 2 * F.col("hi")).alias("more_words"), cut.alias("words"), "places").alias("part"))
     pairs = sides.groupBy(*CHAIN).agg(F.array_sort(F.collect_list("part")).alias("parts"))
-    pairs = pairs.select("doc_id", "partner_id", "more", *(F.col("parts")[i][f].alias(f"{f}_{i}") for i in (0, 1) for f in ("lo", "words", "places")))
+    pairs = pairs.select("doc_id", "partner_id", "more", *(F.col("parts")[i][f].alias(f"{f}_{i}") for i in (0, 1) for f in ("lo", "more_words", "words", "places")))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, partner, more, lo, words, here, partner_lo, partner_words, there in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc, partner, more, lo, further, words, here, partner_lo, partner_further, partner_words, there in zip(*(c.to_pylist() for c in batch.columns)):
                 a, b = np.frombuffer(words, np.uint16), np.frombuffer(partner_words, np.uint16)
                 for *stretch, share in agreeing(a, b, [(i - lo, j - partner_lo) for i, j in zip(here, there)]):
                     start, end, partner_start, partner_end = stretch
+                    unfinished = (lo and start < 3) or (partner_lo and partner_start < 3) or (further and end > len(a) - 3) or (partner_further and partner_end > len(b) - 3)
                     passed = min(end - start, partner_end - partner_start) >= PASSAGE and share >= SIMILARITY
-                    keys, places = unmatched(a, b, stretch, not passed) if more else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+                    keys, places = unmatched(a, b, stretch, not passed) if more and not unfinished else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
                     keys = (keys ^ np.array([partner]).view(np.uint64) * STEPS[1]) * STEPS[0]
-                    if passed or len(keys):
-                        rows.append((doc, start + lo, end + lo, partner, partner_start + partner_lo, partner_end + partner_lo, share if passed else None, keys.view(np.int64), places + lo))
-            columns = list(zip(*rows)) or [[]] * 9
-            kinds = [pa.int64()] * 6 + [pa.float64()] + [pa.list_(pa.int64())] * 2
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], [*FOUND, "keys", "places"])
+                    if passed or unfinished or len(keys):
+                        rows.append((doc, start + lo, end + lo, partner, partner_start + partner_lo, partner_end + partner_lo, share if passed else None, bool(unfinished), keys.view(np.int64), places + lo))
+            columns = list(zip(*rows)) or [[]] * 10
+            kinds = [pa.int64()] * 6 + [pa.float64(), pa.bool_()] + [pa.list_(pa.int64())] * 2
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], [*FOUND, "unfinished", "keys", "places"])
 
-    schema = ", ".join(f"{c} {'double' if c == 'similarity' else 'long'}" for c in FOUND) + ", keys array<long>, places array<long>"
+    schema = ", ".join(f"{c} {'double' if c == 'similarity' else 'long'}" for c in FOUND) + ", unfinished boolean, keys array<long>, places array<long>"
     return pairs.mapInArrow(align, schema)
 
 

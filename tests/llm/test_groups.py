@@ -131,6 +131,27 @@ def test_earlier_fragments_do_not_hide_a_passage(spark):
     assert {(r.doc_id, r.start, r.end, r.partner_id, r.partner_start, r.partner_end) for r in passages_of(spark, texts)} == expected
 
 
+def test_a_passage_runs_on_until_the_texts_differ(spark):
+    random.seed(11)
+    some = lambda n: [f"w{random.randrange(100000)}" for _ in range(n)]
+    shared = some(1500)
+    texts = {1: some(30) + shared[100:] + some(30), 2: some(20) + shared + some(40), 3: some(70) + shared + some(10)}
+    found = {(r.doc_id, r.start, r.end, r.partner_id, r.partner_start, r.partner_end) for r in passages_of(spark, texts)}
+    assert found == {(2, 120, 1520, 1, 30, 1430), (3, 170, 1570, 1, 30, 1430), (3, 70, 1570, 2, 20, 1520)}
+
+
+def test_repeated_rows_and_ids(spark):
+    random.seed(12)
+    some = lambda n: [f"w{random.randrange(100000)}" for _ in range(n)]
+    shared, other = some(80), some(90)
+    rows = [(1, some(30) + shared), (2, some(50) + shared + some(10)), (2, other), (4, some(5) + other)]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in rows * 2], "doc_id long, text string")
+    got = {(r.doc_id, r.partner_id): {(r.start, r.end), (r.partner_start, r.partner_end)} for r in passages.shared_passages(frame).collect()}
+    # Whichever text of id 2 is renamed, the pair's two places stay the same.
+    assert {tuple(sorted(k)): v for k, v in got.items()} == {(1, 2): {(30, 110), (50, 130)}, (2, 4): {(0, 90), (5, 95)}}
+    assert passages.shared_passages(frame.limit(0)).collect() == []
+
+
 def test_neighbours_recall_ties_and_odd_vectors(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD", 1500)
     rng = np.random.default_rng(0)
