@@ -45,6 +45,7 @@ SIMILARITY = 0.8
 GAP_COST = 0.01  # of a seed's worth, per word skipped in either text
 REACH = 12  # words that an alignment may skip at a difference
 MARGIN = 128  # least words looked at beyond a chain's ends, where changes may have hidden the seeds
+OWNERS = 1 << 20  # ids of documents that are broadcast to pick their words
 STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 
 LARGEST = np.uint64((1 << 64) - 1)
@@ -270,6 +271,9 @@ def _aligned(chains: DataFrame, owned: DataFrame) -> DataFrame:
     )
     wanted = side("here", "doc_id", "first", "last").unionByName(side("there", "partner_id", "partner_first", "partner_last"))
     cut = F.substring(F.col("codes"), (2 * F.col("lo") + 1).cast("int"), (2 * (F.col("hi") - F.col("lo"))).cast("int"))
+    owners = wanted.select("owner").distinct()
+    if owners.count() <= OWNERS:  # later rounds concern few documents, so the others' words are not shuffled
+        owned = owned.join(F.broadcast(owners), "owner", "left_semi")
     sides = wanted.join(owned, "owner").select(*CHAIN, F.struct("side", "lo", (F.octet_length("codes") > 2 * F.col("hi")).alias("more_words"), cut.alias("words"), "places").alias("part"))
     pairs = sides.groupBy(*CHAIN).agg(F.array_sort(F.collect_list("part")).alias("parts"))
     pairs = pairs.select("doc_id", "partner_id", "more", *(F.col("parts")[i][f].alias(f"{f}_{i}") for i in (0, 1) for f in ("lo", "more_words", "words", "places")))
