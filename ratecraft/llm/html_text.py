@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -47,11 +48,12 @@ BOILERPLATE_NAMES = re.compile(
     r"|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-# A comment, declaration or tag, up to the end of the page if it is never closed.
+# A comment, declaration or tag, up to the end of the page if it is never closed. A quote
+# encloses a value only after an equals sign; elsewhere it is a character like any other.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*(?:"|\Z)|=\s*'[^']*(?:'|\Z)|[^>])*+)(?:>|\Z)""", re.DOTALL
 )
-NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 HIDDEN_ATTRIBUTE = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)""", re.IGNORECASE)
 RAW = {"script", "style", "textarea", "title", "iframe", "noscript"}  # no tags inside
 FOLLOWS, SIBLINGS = 0.6, 0.3  # smoothness: next block, and next block under the same parent
@@ -79,6 +81,7 @@ class BlockReader:
         # Open elements: name, id, and counts of hidden, boilerplate, content and link ancestors,
         # and of boilerplate around the outermost content element, which starts anew inside.
         self.open: list[tuple[str, int, int, int, int, int, int]] = [("", 0, 0, 0, 0, 0, 0)]
+        self.named: Counter[str] = Counter()  # open elements by name
         self.seen = 0
         self.fresh = True
 
@@ -113,7 +116,7 @@ class BlockReader:
         if tag in VOID:
             return
         if tag == self.open[-1][0] and tag in ("p", "li", "td", "tr", "option", "dd", "dt"):
-            self.open.pop()
+            self.named[self.open.pop()[0]] -= 1
         self.seen += 1
         _, _, hidden, boilerplate, content, link, around = self.open[-1]
         if tag in HIDDEN:
@@ -126,17 +129,20 @@ class BlockReader:
                 around, boilerplate = boilerplate, 0
             content += 1
         if attributes and tag not in ("html", "body", "main"):
-            names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
+            # Headings of an article give their sections ids like "related-work".
+            names = " ".join(a or b or c for kind, a, b, c in NAMES.findall(attributes) if not content or kind.lower() != "id")
             boilerplate += bool(names) and BOILERPLATE_NAMES.search(names) is not None
             hidden += HIDDEN_ATTRIBUTE.search(attributes) is not None
+        self.named[tag] += 1
         self.open.append((tag, self.seen, hidden, boilerplate, content, link + (tag == "a"), around))
 
     def close(self, tag: str) -> None:
         if tag not in INLINE:
             self.fresh = True
-        for at in range(len(self.open) - 1, 0, -1):
+        for at in range(len(self.open) - 1, 0, -1) if self.named[tag] else ():
             name = self.open[at][0]
             if name == tag:
+                self.named.subtract(name for name, *_ in self.open[at:])
                 del self.open[at:]
                 return
             if tag in INLINE and name not in INLINE:
@@ -149,7 +155,7 @@ class BlockReader:
         if hidden:
             return
         if self.fresh and not text.isspace() and text:
-            parent = next((i for tag, i, *_ in reversed(self.open[:-1]) if tag not in INLINE), 0) if len(self.open) > 1 else 0
+            parent = next((self.open[at][1] for at in range(len(self.open) - 2, -1, -1) if self.open[at][0] not in INLINE), 0)
             self.blocks.append(Block(parent=parent, boilerplate=boilerplate > 0, content=content > 0, around=around))
             self.fresh = False
         if not self.fresh:

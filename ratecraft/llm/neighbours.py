@@ -1,6 +1,7 @@
 """Approximate nearest neighbours by inner product on sharded, pruned proximity graphs.
 
-Vectors are dealt by a hash of their id into shards of bounded size. In each shard, greedy
+Vectors of similar length are dealt into shards of bounded size, since a graph finds the largest
+inner products best among equally long vectors. In each shard, greedy
 beam searches over the growing graph propose neighbours for every vector, and relaxed
 distance pruning keeps a diverse few: a candidate goes if a kept neighbour is closer to it
 than the vector itself, by the factor ``RELAX``. One more coordinate makes all vectors
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 
 from ratecraft.llm.common import stage
 
-SHARD = 8192  # vectors per graph, on average
+SHARD, LEAST_SHARDS = 2048, 4  # vectors per graph, about, and least number of graphs
+RANGES = 1024  # ranges of length at most; larger tables split them by a hash of the id
+STRETCH = 1.25  # the longest vector of a shard is at most this many times as long as its shortest
 QUERY_BLOCK = 8192  # queries that search a shard in one task, on average
 SEARCH_ROWS = 1024  # queries that advance together
 DEGREE, BEAM, RELAX = 28, 64, 1.2
@@ -139,8 +142,8 @@ def build_index(vectors: DataFrame, id_name: str, vector_name: str, k: int) -> D
     """One row per shard: its distinct vectors, up to ``k + 1`` smallest ids of each, and its graph."""
     rows = vectors.select(F.col(id_name).cast("long").alias("id"), F.col(vector_name).cast("array<double>").alias("vector"))
     rows = rows.where(F.col("id").isNotNull() & usable(F.col("vector")))
-    shards = max(1, math.ceil(rows.count() / SHARD))
-    keyed = rows.withColumn("dimension", F.size("vector")).withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
+    shards = max(LEAST_SHARDS, math.ceil(rows.count() / SHARD))
+    keyed = rows.withColumn("dimension", F.size("vector")).withColumn("shard", _shard(rows, shards))
 
     def build(key: tuple, table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()
@@ -153,14 +156,28 @@ def build_index(vectors: DataFrame, id_name: str, vector_name: str, k: int) -> D
         graph = ProximityGraph(points[new])
         flat = lambda values, kind: pa.array([values.ravel()], pa.list_(kind))
         return pa.table(
-            [*(pa.array([part.as_py()], pa.int32()) for part in key), *members, flat(points[new], pa.float64()), flat(graph.edges, pa.int32())],
+            [*(pa.array([part.as_py()], kind) for part, kind in zip(key, (pa.int64(), pa.int32()))), *members, flat(points[new], pa.float64()), flat(graph.edges, pa.int32())],
             ["shard", "dimension", "ids", "places", "points", "edges"],
         )
 
-    schema = "shard int, dimension int, ids array<long>, places array<long>, points array<double>, edges array<int>"
+    schema = "shard long, dimension int, ids array<long>, places array<long>, points array<double>, edges array<int>"
     return stage(keyed.groupBy("shard", "dimension").applyInArrow(build, schema), "vector-index")
 
 
+def _shard(rows: DataFrame, shards: int) -> Column:
+    """Shard number of a vector: its range of lengths, a part of that, and its order of length."""
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, c: a + c * c))
+    length = F.greatest(F.least(length, F.lit(1e300)), F.lit(1e-300))
+    # A millionth of the length, taken from the id, spreads vectors of equal length.
+    spread = length * (1 + F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / float(1 << 40))
+    ranges = min(shards, RANGES)
+    edges = rows.agg(F.percentile_approx(spread, [i / ranges for i in range(1, ranges)], 10 * RANGES)).first()[0] or []
+    place = F.size(F.filter(F.array(*map(F.lit, edges)), lambda e: e < spread)) if edges else F.lit(0)
+    part = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(math.ceil(shards / ranges)))
+    order = F.floor(F.ln(length) / math.log(STRETCH)) + 4096
+    return ((place * F.lit(1 << 40) + part * F.lit(1 << 14)) + order).cast("long")
+
+
 def nearest(index: DataFrame, queries: DataFrame, id_name: str, vector_name: str, k: int) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest rows.
 
@@ -169,9 +186,9 @@ def nearest(index: DataFrame, queries: DataFrame, id_name: str, vector_name: str
     asked = queries.select(F.col(id_name).cast("long").alias("id"), F.col(vector_name).cast("array<double>").alias("vector"))
     asked = asked.where(F.col("id").isNotNull() & usable(F.col("vector"))).withColumn("dimension", F.size("vector"))
     blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))
-    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    shards = F.broadcast(index.select(*(F.col(c).alias(c) for c in ("shard", "dimension"))))  # one row per graph
     left = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    right = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    right = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).join(shards, "dimension")
     key = ["shard", "dimension", "block"]
 
     def search(shard: pa.Table, wanted: pa.Table) -> pa.Table:

@@ -190,15 +190,16 @@ def redact(docs: DataFrame, rate: float = 0.001, mask: str = "[secret]") -> Data
     spans = fresh_name(docs, "secret_spans")
     marked = docs.withColumn(spans, spans_of(text_or_empty(), limits)["spans"])
 
-    def piece(span: Column, i: Column) -> Column:
+    def step(seen: Column, span: Column) -> Column:
         # Spans may overlap: each piece starts where the furthest earlier span has ended.
-        done = F.aggregate(F.slice(F.col(spans), 1, i), F.lit(0), lambda a, s: F.greatest(a, s["end"]))
-        return F.when(span["start"] < done, "").otherwise(F.concat(F.substring(F.col("text"), done + 1, span["start"] - done), F.lit(mask)))
+        before = F.concat(F.substring(F.col("text"), seen["done"] + 1, span["start"] - seen["done"]), F.lit(mask))
+        pieces = F.when(span["start"] < seen["done"], seen["pieces"]).otherwise(F.concat(seen["pieces"], F.array(before)))
+        return F.struct(F.greatest(seen["done"], span["end"]).alias("done"), pieces.alias("pieces"))
 
-    last = F.aggregate(F.col(spans), F.lit(0), lambda a, s: F.greatest(a, s["end"]))
-    rest = F.substring(F.col("text"), last + 1, F.char_length("text"))
+    none = F.struct(F.lit(0).alias("done"), F.expr("cast(array() as array<string>)").alias("pieces"))
+    join = lambda seen: F.concat(F.array_join(seen["pieces"], ""), F.substring(F.col("text"), seen["done"] + 1, F.char_length("text")))
     hit = F.size(spans) > 0
-    out = marked.withColumn("text", F.when(hit, F.concat(F.array_join(F.transform(F.col(spans), piece), ""), rest)).otherwise(F.col("text")))
+    out = marked.withColumn("text", F.when(hit, F.aggregate(spans, none, step, join)).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(hit, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)

@@ -1,13 +1,15 @@
 """Allow or block web addresses by rules and, where none fits, by a learnt model.
 
-The addresses that rules decide are the labelled examples. Boosted trees learn from their
+The addresses that rules decide are the labelled examples, each once however often it occurs.
+Boosted trees learn from their
 lexical features: length, path depth, share of digits, character entropy, number of
 parameters and the blocked share of the host's suffix. Everything runs as Spark
 expressions and Spark ML; no Python touches a row.
 
 Edge cases: an address that is NULL or lacks ``://`` has an empty host and path and is
-judged by its other features; if the rules give examples of one verdict only, undecided
-addresses get that verdict, and "allow" if there are none; extra columns are ignored.
+judged by its other features; if the examples have one verdict only, undecided addresses get
+that verdict, and "allow" if there are none; repeated rows are judged each, and alike; an empty
+table gives an empty result; extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -71,14 +73,14 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], trees: int = 12) -
     urls = pages.select("page_id", url.alias("url"), host_of(url).alias("host"), path_of(url).alias("path"))
     urls = urls.withColumn("found", fitting_rule(F.col("host"), F.col("path"), rules))
 
-    known = urls.where("found is not null").withColumn("label", (F.col("found.verdict") == "block").cast("double"))
-    total, blocked = known.agg(F.count("*"), F.sum("label")).first()
-    prior = (blocked or 0.0) / total if total else 0.0
-    if not total or prior in (0.0, 1.0):
+    known = urls.where("found is not null").select("url", "host", "path", (F.col("found.verdict") == "block").cast("double").alias("label"))
+    share = TRAINING_ROWS / max(1, known.agg(F.approx_count_distinct("url")).first()[0])
+    drawn = known.where(F.pmod(F.xxhash64("url"), F.lit(BUCKETS)) < int(BUCKETS * min(1.0, share))).distinct()
+    drawn = stage(with_features(drawn).select("suffix", "label", *LEXICAL), "url-examples")
+    prior = drawn.agg(F.avg("label")).first()[0] or 0.0
+    if prior in (0.0, 1.0):
         scored = urls.withColumn("block_score", F.lit(prior))
     else:
-        drawn = with_features(known.where(F.pmod(F.xxhash64("url"), F.lit(BUCKETS)) < int(BUCKETS * min(1.0, TRAINING_ROWS / total))))
-        drawn = stage(drawn.select("suffix", "label", *LEXICAL), "url-examples")
         # Each suffix kept has SUFFIX_SUPPORT of the drawn examples, which bounds their number.
         suffixes = drawn.groupBy("suffix").agg(F.count("*").alias("n"), F.sum("label").alias("b")).where(F.col("n") >= SUFFIX_SUPPORT)
         suffixes = F.broadcast(suffixes.select("suffix", ((F.col("b") + prior) / (F.col("n") + 1)).alias("suffix_blocked")))

@@ -176,6 +176,27 @@ def test_neighbours_recall_ties_and_odd_vectors(spark, monkeypatch):
     assert [v for v, _ in got[1020]] == list(range(1000, 1010)) or scores[1020].max() > scores[1020, 1000] + 1e-9
 
 
+def recall(spark, points, k=10):
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, vector array<double>")
+    found = neighbours.nearest(neighbours.build_index(vectors, "id", "vector", k), vectors.where("id % 20 = 0"), "id", "vector", k)
+    got = {}
+    for r in found.collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = points @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    return np.mean([len(got[q] & set(np.argsort(-scores[q])[:k].tolist())) / k for q in range(0, len(points), 20)])
+
+
+def test_recall_for_vectors_of_any_length(spark):
+    rng = np.random.default_rng(3)
+    normal = rng.normal(size=(4000, 64))
+    extreme = rng.normal(size=(2000, 32))
+    extreme[7] *= 1e6
+    assert recall(spark, normal) >= 0.9
+    assert recall(spark, normal[:, :32] * rng.lognormal(0, 2, 4000)[:, None]) >= 0.9
+    assert recall(spark, extreme) >= 0.9
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     for name, function in corpus_pipeline.STAGES[:-1]:

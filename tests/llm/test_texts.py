@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -221,3 +222,42 @@ def test_url_rules_and_parts(spark):
         assert row.verdict == verdict if verdict else row.verdict in ("allow", "block")
     undecided = url_filter.judge(pages.where("page_id = 2"), jobs.URL_RULES).first()
     assert undecided.verdict == "allow"
+
+
+def test_few_addresses_in_many_copies_get_verdicts(spark):
+    copies = [("https://a.org/x", "allow"), ("https://example.org/es/1", "block"), ("https://b.net/y", None)]
+    for chosen in (copies[:1], copies[1:], copies):
+        pages = spark.range(30_000).select(F.col("id").alias("page_id"), F.get(F.array(*[F.lit(u) for u, _ in chosen]), (F.col("id") % len(chosen)).cast("int")).alias("url"))
+        verdicts = {(r.host, r.verdict) for r in url_filter.judge(pages, jobs.URL_RULES).select("host", "verdict").distinct().collect()}
+        assert len(verdicts) == len(chosen)
+        assert all((url_filter_host(u), v) in verdicts for u, v in chosen if v)
+    assert url_filter.judge(pages.limit(0), jobs.URL_RULES).collect() == []
+
+
+def url_filter_host(url):
+    return url.split("://")[1].split("/")[0]
+
+
+def test_masking_many_and_overlapping_spans(spark):
+    # Made-up credentials: an assignment whose value is also an access key id, many times.
+    text = " ".join(f"token=AKIA{'ABCDEFGH' * 2}{i:04d} word{i}" for i in range(2000))
+    row = secret_scan.redact(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert row[0].text == " ".join(f"[secret] word{i}" for i in range(2000)) and row[1].text is None
+
+
+def test_awkward_tags_keep_the_article():
+    text = "A sentence of the article, with commas, that is long enough to count as its text."
+    page = lambda inner: f"<html><body><nav><a href='/'>Home</a></nav><article><p>{text}</p>{inner}<p>{text}</p></article><footer>Imprint</footer></body></html>"
+    read = lambda html: html_text.main_text(html, html_text.UNTRAINED)
+    for inner, found in {
+        f'<section id="related-work"><p>{text}</p></section>': text, f'<p id="social-history">{text}</p>': text, '<p>See <a href="x"">this</a>.</p>': "See this.",
+        f"<p title=it's>{text}</p>": text, f'<p title = "a > b">{text}</p>': text, '<div class="related"><a href="y">Other</a></div>': None,
+    }.items():
+        assert read(page(inner)) == "\n".join([text, *([found] if found else []), text]), inner
+
+
+def test_stray_end_tags_cost_linear_time():
+    html = "<article>" + "<div>" * 20_000 + "text</section></i>" * 20_000
+    started = time.perf_counter()
+    assert html_text.read_blocks(html)[0].text.startswith("text")
+    assert time.perf_counter() - started < 5
