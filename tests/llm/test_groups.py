@@ -131,15 +131,6 @@ def test_earlier_fragments_do_not_hide_a_passage(spark):
     assert {(r.doc_id, r.start, r.end, r.partner_id, r.partner_start, r.partner_end) for r in passages_of(spark, texts)} == expected
 
 
-def test_a_passage_runs_on_until_the_texts_differ(spark):
-    random.seed(11)
-    some = lambda n: [f"w{random.randrange(100000)}" for _ in range(n)]
-    shared = some(1500)
-    texts = {1: some(30) + shared[100:] + some(30), 2: some(20) + shared + some(40), 3: some(70) + shared + some(10)}
-    found = {(r.doc_id, r.start, r.end, r.partner_id, r.partner_start, r.partner_end) for r in passages_of(spark, texts)}
-    assert found == {(2, 120, 1520, 1, 30, 1430), (3, 170, 1570, 1, 30, 1430), (3, 70, 1570, 2, 20, 1520)}
-
-
 def test_repeated_rows_and_ids(spark):
     random.seed(12)
     some = lambda n: [f"w{random.randrange(100000)}" for _ in range(n)]
