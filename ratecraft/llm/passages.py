@@ -43,6 +43,7 @@ SIMILARITY = 0.8
 GAP_COST = 0.01  # of a seed's worth, per word skipped in either text
 REACH = 12  # words that an alignment may skip at a difference
 MARGIN = 128  # words looked at beyond a chain's ends, where changes may have hidden the seeds
+BROADCAST_CHAINS = 1 << 20  # up to so many chains, the ids of their documents are broadcast (at most 16 MB)
 STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 
 
@@ -214,6 +215,7 @@ def _documents(docs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
 def _chains(seeded: DataFrame) -> DataFrame:
     """Chained matches of every document with the first places of its seeds."""
     each = seeded.select("doc_id", F.explode(F.arrays_zip("keys", "places")).alias("s")).select("doc_id", F.col("s.keys").alias("key"), F.col("s.places").alias("at"))
+    each = each.where("key is not null").repartition("key")  # shuffled once, for the first places and for the join with them
     first = each.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("p"), F.max(F.struct("doc_id", "at")).alias("last"), F.count("*").alias("n"))
     first = first.where("p < last").select("key", F.col("p.doc_id").alias("partner_id"), F.col("p.at").alias("partner_at"), (F.col("n") > 2).alias("more"))
     met = each.join(first, "key").where(f"doc_id > partner_id or at >= partner_at + {PASSAGE}")
@@ -242,15 +244,18 @@ def _chains(seeded: DataFrame) -> DataFrame:
 
 def _aligned(chains: DataFrame, owned: DataFrame) -> DataFrame:
     """Passages found along the chains, and the seeds that are left for the next round."""
-    # Both sides' words come from one join; a partner shared by very many is split as skew.
-    side = lambda name, owner, lo, hi: chains.select(
-        *CHAIN, F.lit(name).alias("side"), F.col(name).alias("places"), F.col(owner).alias("owner"), F.greatest(F.lit(0), F.col(lo) - MARGIN).alias("lo"), (F.col(hi) + MARGIN).alias("hi")
-    )
-    wanted = side("here", "doc_id", "first", "last").unionByName(side("there", "partner_id", "partner_first", "partner_last"))
-    cut = F.substring(F.col("codes"), (2 * F.col("lo") + 1).cast("int"), (2 * (F.col("hi") - F.col("lo"))).cast("int"))
-    sides = wanted.join(owned, "owner").select(*CHAIN, F.struct("side", "lo", cut.alias("words"), "places").alias("part"))
-    pairs = sides.groupBy(*CHAIN).agg(F.array_sort(F.collect_list("part")).alias("parts"))
-    pairs = pairs.select("doc_id", "partner_id", "more", *(F.col("parts")[i][f].alias(f"{f}_{i}") for i in (0, 1) for f in ("lo", "words", "places")))
+    ids = chains.select(F.explode(F.array("doc_id", "partner_id")).alias("owner")).distinct()
+    if chains.count() <= BROADCAST_CHAINS:  # later rounds concern few documents; the others' words stay where they are
+        owned = owned.join(F.broadcast(ids), "owner", "left_semi")
+
+    def with_words(rows: DataFrame, owner: str, first: str, last: str, side: str) -> DataFrame:
+        low = F.greatest(F.lit(0), F.col(first) - MARGIN)
+        cut = F.substring(F.col("codes"), (2 * low + 1).cast("int"), (2 * (F.col(last) + MARGIN - low)).cast("int"))
+        return rows.join(owned, F.col(owner) == F.col("owner")).select(*rows.columns, low.alias(f"{side}_low"), cut.alias(f"{side}_words"))
+
+    # Both joins read one shuffle of the words; a partner shared by very many is split as skew.
+    pairs = with_words(with_words(chains, "doc_id", "first", "last", "own"), "partner_id", "partner_first", "partner_last", "partner")
+    pairs = pairs.select("doc_id", "partner_id", "more", "own_low", "own_words", "here", "partner_low", "partner_words", "there")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
