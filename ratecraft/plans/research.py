@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ratecraft import presets
 from ratecraft.operators.catalog import carried_tags, indicator_columns, quoted, tag_name
+from ratecraft.operators.censored import typical_from_ranges
 from ratecraft.operators.regression import least_squares
 from ratecraft.plans.publishing import judge_rows
 from ratecraft.session import read_table, run_folder
@@ -165,6 +166,12 @@ def release_track_record(spark: SparkSession, base: str) -> DataFrame:
     return track_records(spark.read.parquet(f"{folder}/apps"))
 
 
+def censored_owner_estimates(spark: SparkSession, base: str) -> DataFrame:
+    """Typical owners per price band, the lowest owner range included."""
+    catalog = read_table(spark, base, "catalog_snapshot")
+    return typical_from_ranges(catalog, "price_group", F.col("owners_min"), F.col("owners_max"), "typical_owners")
+
+
 def tag_trend_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Yearly tag shares of releases and votes, extended to the next year."""
     return tag_trends(read_table(spark, base, "catalog_snapshot"))
