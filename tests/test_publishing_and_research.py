@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,8 +13,8 @@ from pyspark.sql import functions as F
 from ratecraft.operators import distributions
 from ratecraft.operators.quality import validate_catalog
 from ratecraft.operators.regression import least_squares
-from ratecraft.plans import publishing, reports, research
-from ratecraft.session import read_table
+from ratecraft.plans import integration, publishing, reports, research
+from ratecraft.session import read_table, shared_folder
 
 
 def test_published_rows_pass_every_rule(spark, sf0001, tmp_path):
@@ -23,6 +25,37 @@ def test_published_rows_pass_every_rule(spark, sf0001, tmp_path):
     assert judged.where("outcome = 'quarantined' and size(broken_rules) = 0").count() == 0
 
 
+def test_written_tables_hold_each_outcome(spark, odd_dir):
+    root = Path(shared_folder(spark).removeprefix("file:")) / "ratecraft"
+    before = set(root.glob("clean_catalog-*"))
+    judged = publishing.publish_clean_catalog(spark, odd_dir).collect()
+    (folder,) = set(root.glob("clean_catalog-*")) - before
+    catalog, quarantine = (spark.read.parquet(str(folder / name)) for name in ("catalog", "quarantine"))
+    stored = read_table(spark, odd_dir, "catalog_snapshot").columns
+    assert catalog.columns == stored and quarantine.columns == [*stored, "broken_rules"]
+    assert Counter(r.appid for r in catalog.collect()) == Counter(r.appid for r in judged if r.outcome == "published")
+    rules = lambda rows: Counter((r.appid, *r.broken_rules) for r in rows)
+    assert rules(quarantine.collect()) == rules(r for r in judged if r.outcome == "quarantined")
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd_dir"])
+def test_source_agreement_against_plain_python(spark, folder, request):
+    base = request.getfixturevalue(folder)
+    listing = {r.appid: r for r in integration.ingest_listing_job(spark, base).collect()}
+    pairs = [(listing[d.appid], d) for d in integration.ingest_detail_job(spark, base).collect() if d.appid in listing]
+
+    def kind(a, b):
+        if not a or not b:
+            return "listing_only" if a else "detail_only" if b else "neither"
+        return "same" if a == b else "case_only" if a.upper() == b.upper() else "different"
+
+    found = {r.field: r.asDict() for r in integration.source_agreement_job(spark, base).collect()}
+    for field, theirs in (("name", "store_name"), ("developer", "developer"), ("publisher", "publisher")):
+        counts = Counter(kind(a[field], b[theirs]) for a, b in pairs)
+        kinds = ("same", "case_only", "different", "listing_only", "detail_only", "neither")
+        assert found[field] == {"field": field, "apps": len(pairs), **{k: counts[k] for k in kinds}}
+
+
 def test_distributed_csv_keeps_every_value(spark, odd_dir):
     catalog = read_table(spark, odd_dir, "catalog_snapshot")
     text = [c for c, kind in catalog.dtypes if kind == "string"]
