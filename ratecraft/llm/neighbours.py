@@ -1,7 +1,9 @@
 """Approximate nearest neighbours by inner product on sharded, pruned proximity graphs.
 
 Vectors of similar length are dealt into shards of bounded size, since a graph finds the largest
-inner products best among equally long vectors. In each shard, greedy
+inner products best among equally long vectors. Shards are few and large, as every query searches
+each of them: the cost of a search grows with the square root of a graph's size, but in
+proportion to the number of graphs. In each shard, greedy
 beam searches over the growing graph propose neighbours for every vector, and relaxed
 distance pruning keeps a diverse few: a candidate goes if a kept neighbour is closer to it
 than the vector itself, by the factor ``RELAX``. One more coordinate makes all vectors
@@ -25,12 +27,14 @@ from pyspark.sql import functions as F
 
 from ratecraft.llm.common import stage
 
-SHARD, LEAST_SHARDS = 2048, 4  # vectors per graph, about, and least number of graphs
+SHARD, LEAST_SHARDS = 32768, 8  # most vectors per graph, about, and least number of graphs
+COMPONENTS = 1 << 22  # most vector components per graph, about: 32 MB in double precision
 RANGES = 1024  # ranges of length at most; larger tables split them by a hash of the id
 STRETCH = 1.25  # the longest vector of a shard is at most this many times as long as its shortest
 QUERY_BLOCK = 8192  # queries that search a shard in one task, on average
 SEARCH_ROWS = 1024  # queries that advance together
 DEGREE, BEAM, RELAX = 28, 64, 1.2
+BREADTH = 1.3  # results that a search keeps, per square root of the graph's size, and ``BEAM`` at least
 
 
 def usable(vector: Column) -> Column:
@@ -57,7 +61,7 @@ class ProximityGraph:
         while done < n:
             size = min(2 * size, SEARCH_ROWS)
             batch = order[done:done + size]
-            near, _ = self.search(self.points[batch], seen_too=True)
+            near, _ = self.search(self.points[batch])
             # Batch members cannot find each other in the graph yet, so they are offered directly.
             peers = np.argsort(self._apart(self.points[batch], self.points[batch]), axis=1)[:, 1:9]
             self._link(batch, np.column_stack([near, batch[peers]]))
@@ -65,6 +69,11 @@ class ProximityGraph:
         self._link(order, self.edges[order])
         return self.edges
 
+    @property
+    def width(self) -> int:
+        """Results that a search has to keep to find the nearest ones in a graph of this size."""
+        return min(len(self.points), max(BEAM, math.ceil(BREADTH * math.sqrt(len(self.points)))))
+
     @staticmethod
     def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return (a**2).sum(-1)[..., :, None] + (b**2).sum(-1)[..., None, :] - 2 * a @ np.swapaxes(b, -1, -2)
@@ -110,13 +119,13 @@ class ProximityGraph:
             away[(between[line, best] <= away) | (np.arange(away.shape[1]) == best[:, None])] = np.inf
         return kept
 
-    def search(self, queries: np.ndarray, seen_too: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """The ``BEAM`` nearest points found for each query (-1 where fewer), nearest first."""
+    def search(self, queries: np.ndarray, width: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
+        """The ``width`` nearest points found for each query (-1 where fewer), nearest first."""
         n, rows = len(queries), np.arange(len(queries))
-        beam = np.full((n, BEAM), -1, np.int64)
-        away = np.full((n, BEAM), np.inf, np.float32)
+        beam = np.full((n, width), -1, np.int64)
+        away = np.full((n, width), np.inf, np.float32)
         beam[:, 0], away[:, 0] = self.entry, ((queries - self.points[self.entry]) ** 2).sum(1)
-        open_ = np.ones((n, BEAM), bool)
+        open_ = np.ones((n, width), bool)
         seen = np.zeros((n, len(self.points) + 1), bool)
         seen[:, [self.entry, -1]] = True
         while True:
@@ -132,7 +141,7 @@ class ProximityGraph:
             gap = self.points[near] - queries[active][:, None, :]
             distance = np.where(fresh, np.einsum("ijk,ijk->ij", gap, gap), np.inf)
             all_away = np.column_stack([away[active], distance])
-            top = np.argsort(all_away, axis=1, kind="stable")[:, :BEAM]
+            top = np.argsort(all_away, axis=1, kind="stable")[:, :width]
             away[active] = np.take_along_axis(all_away, top, 1)
             beam[active] = np.take_along_axis(np.column_stack([beam[active], np.where(fresh, near, -1)]), top, 1)
             open_[active] = np.take_along_axis(np.column_stack([open_[active], fresh]), top, 1)
@@ -142,8 +151,7 @@ def build_index(vectors: DataFrame, id_name: str, vector_name: str, k: int) -> D
     """One row per shard: its distinct vectors, up to ``k + 1`` smallest ids of each, and its graph."""
     rows = vectors.select(F.col(id_name).cast("long").alias("id"), F.col(vector_name).cast("array<double>").alias("vector"))
     rows = rows.where(F.col("id").isNotNull() & usable(F.col("vector")))
-    shards = max(LEAST_SHARDS, math.ceil(rows.count() / SHARD))
-    keyed = rows.withColumn("dimension", F.size("vector")).withColumn("shard", _shard(rows, shards))
+    keyed = rows.withColumn("dimension", F.size("vector")).withColumn("shard", _shard(rows))
 
     def build(key: tuple, table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()
@@ -164,8 +172,10 @@ def build_index(vectors: DataFrame, id_name: str, vector_name: str, k: int) -> D
     return stage(keyed.groupBy("shard", "dimension").applyInArrow(build, schema), "vector-index")
 
 
-def _shard(rows: DataFrame, shards: int) -> Column:
+def _shard(rows: DataFrame) -> Column:
     """Shard number of a vector: its range of lengths, a part of that, and its order of length."""
+    count, components = rows.agg(F.count("*"), F.coalesce(F.sum(F.size("vector")), F.lit(0))).first()
+    shards = max(LEAST_SHARDS, math.ceil(count / SHARD), math.ceil(components / COMPONENTS))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, c: a + c * c))
     length = F.greatest(F.least(length, F.lit(1e300)), F.lit(1e-300))
     # A millionth of the length, taken from the id, spreads vectors of equal length.
@@ -174,7 +184,7 @@ def _shard(rows: DataFrame, shards: int) -> Column:
     edges = rows.agg(F.percentile_approx(spread, [i / ranges for i in range(1, ranges)], 10 * RANGES)).first()[0] or []
     place = F.size(F.filter(F.array(*map(F.lit, edges)), lambda e: e < spread)) if edges else F.lit(0)
     part = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(math.ceil(shards / ranges)))
-    order = F.floor(F.ln(length) / math.log(STRETCH)) + 4096
+    order = F.round(F.ln(length) / math.log(STRETCH)) + 4096  # vectors of length 1, give or take a rounding error, stay together
     return ((place * F.lit(1 << 40) + part * F.lit(1 << 14)) + order).cast("long")
 
 
@@ -202,7 +212,7 @@ def nearest(index: DataFrame, queries: DataFrame, id_name: str, vector_name: str
             first = np.searchsorted(places, np.arange(len(points) + 1))
             for start in range(0, len(asking), SEARCH_ROWS):
                 part = vectors[start:start + SEARCH_ROWS]
-                beam, _ = graph.search(np.column_stack([part, np.zeros(len(part))]).astype(np.float32))
+                beam, _ = graph.search(np.column_stack([part, np.zeros(len(part))]).astype(np.float32), graph.width)
                 for query, vector, near in zip(asking[start:start + SEARCH_ROWS], part, beam):
                     near = near[near >= 0]
                     own = np.concatenate([np.arange(first[p], first[p + 1]) for p in near])

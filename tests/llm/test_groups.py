@@ -188,6 +188,26 @@ def test_recall_for_vectors_of_any_length(spark):
     assert recall(spark, extreme) >= 0.9
 
 
+def test_more_vectors_make_larger_graphs_not_more(spark):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(20000, 4))
+    points /= np.linalg.norm(points, axis=1)[:, None]  # lengths of 1, some of them a rounding error less
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, vector array<double>")
+    shards = lambda some: some.select(neighbours._shard(some).alias("shard")).distinct().count()
+    assert shards(rows.where("id < 2000")) == shards(rows) == neighbours.LEAST_SHARDS
+
+
+def test_a_large_graph_finds_the_nearest():
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(6000, 64))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    graph, asked = neighbours.ProximityGraph(points), rng.normal(size=(200, 64))
+    asked /= np.linalg.norm(asked, axis=1)[:, None]
+    found, _ = graph.search(np.column_stack([asked, np.zeros(200)]).astype(np.float32), graph.width)
+    best = np.argsort(-(asked @ points.T), axis=1)[:, :20]
+    assert np.mean([len(set(f) & set(b)) / 20 for f, b in zip(found.tolist(), best.tolist())]) >= 0.9
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     for name, function in corpus_pipeline.STAGES[:-1]:
