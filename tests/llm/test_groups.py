@@ -188,6 +188,25 @@ def test_recall_for_vectors_of_any_length(spark):
     assert recall(spark, extreme) >= 0.9
 
 
+def test_alignments_take_the_smallest_skip_that_helps():
+    rng = np.random.default_rng(2)
+    for size in range(3, 120):
+        a, b = rng.integers(0, 5, size).astype(np.uint16), rng.integers(0, 5, 60).astype(np.uint16)
+        i = j = same = 0
+        while True:
+            while i < len(a) and j < len(b) and a[i] == b[j]:
+                i, j, same = i + 1, j + 1, same + 1
+            steps = range(passages.REACH + 1)
+            helps = [(max(x, y), x + y, x, y) for x in steps for y in steps if i + x + 3 <= len(a) and j + y + 3 <= len(b) and (a[i + x:i + x + 3] == b[j + y:j + y + 3]).all()]
+            if not helps:
+                break
+            *_, x, y = min(helps)
+            both = min(x, y)
+            same += max((a[i:i + both] == b[j:j + both]).sum(), (a[i + x - both:i + x] == b[j + y - both:j + y]).sum())
+            i, j = i + x, j + y
+        assert passages.extend(a, b) == (i, j, same)
+
+
 def test_more_vectors_make_larger_graphs_not_more(spark):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(20000, 4))
