@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import xxhash
 
 from ratecraft.llm import neighbours, passages, simhash
+from ratecraft.llm.common import SHUFFLE_CLEANUP, stage
 from ratecraft.llm.components import connected_components
+from ratecraft.session import shared_folder
 
 import corpus_pipeline
 
@@ -131,6 +134,39 @@ def test_earlier_fragments_do_not_hide_a_passage(spark):
     assert {(r.doc_id, r.start, r.end, r.partner_id, r.partner_start, r.partner_end) for r in passages_of(spark, texts)} == expected
 
 
+def test_chance_matches_are_aligned_alike_with_few_and_many_words(spark, monkeypatch):
+    random.seed(14)
+    some = lambda n: [f"w{random.randrange(100000)}" for _ in range(n)]
+    phrases, shared = [some(5 + i) for i in range(40)], [some(70) for _ in range(10)]
+    texts = {}
+    for i in range(80):
+        parts = [*random.sample(phrases, 4), random.choice(shared)[i % 7:], *random.sample(phrases, 2)]
+        texts[i] = [w for part in parts for w in [*some(random.randrange(40)), *part]]
+    at_once = {tuple(r) for r in passages_of(spark, texts)}
+    monkeypatch.setattr(passages, "FEW_CHAINS", 0)
+    assert {tuple(r) for r in passages_of(spark, texts)} == at_once and len(at_once) >= 70
+
+
+def test_little_more_than_the_words_is_stored(spark):
+    random.seed(15)
+    texts = {i: [f"w{random.randrange(100000)}" for _ in range(500)] for i in range(200)}
+    sizes = lambda: {p: p.stat().st_size for p in Path(shared_folder(spark).removeprefix("file:")).rglob("passage-*/*.parquet")}
+    before = sizes()
+    assert passages_of(spark, texts) == []
+    # Two bytes a word and what an empty table takes; seeds would add two bytes a word and more.
+    assert sum(size for p, size in sizes().items() if p not in before) < 3 * 200 * 500
+
+
+def test_tidy_tables_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {f for f in files.split("\n") if "/shuffle_" in f}
+
+    before, setting = shuffled(), spark.conf.get(SHUFFLE_CLEANUP)
+    table = stage(spark.range(10000).repartition(4, "id"), "tidy", tidy=True)
+    assert shuffled() <= before and spark.conf.get(SHUFFLE_CLEANUP) == setting and table.count() == 10000
+
+
 def test_repeated_rows_and_ids(spark):
     random.seed(12)
     some = lambda n: [f"w{random.randrange(100000)}" for _ in range(n)]
